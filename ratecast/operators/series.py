@@ -38,9 +38,9 @@ def input_slots(inputs: Sequence[str]) -> list[str]:
     return [f"x{position}" for position in range(len(inputs))]
 
 
-def restore_names(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Give ``item_id``, ``ts`` and ``value`` back the names that they have in the user's table."""
-    names = {"item_id": spec.item, "ts": spec.time, "value": spec.target}
+def restore_names(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = ()) -> DataFrame:
+    """Give the columns of ``bind_columns`` back the names that they have in the user's table."""
+    names = {"item_id": spec.item, "ts": spec.time, "value": spec.target, **dict(zip(input_slots(inputs), inputs))}
     return rows.toDF(*(names.get(column, column) for column in rows.columns))
 
 
@@ -51,28 +51,25 @@ def with_text_ids(table: DataFrame, spec: SeriesSpec) -> DataFrame:
 
 
 def to_series(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = ()) -> DataFrame:
-    """The mean finite target of each item and period, and the number ``n_rows`` of values behind it.
+    """The mean finite target of each item and period, and the number ``n_rows`` of rows behind it.
 
-    Each of the ``inputs`` is averaged over all of the period's rows in which it is finite.
+    Any ``inputs`` are averaged too, and then only rows in which they are all finite count.
     """
-    slots = input_slots(inputs)
-    rows = bind_columns(table, spec, inputs).where(HAS_KEYS if inputs else f"{HAS_KEYS} AND {is_finite('value')}")
-    means = {column: steady_mean(finite_or_null(column)) for column in ["value", *slots]}
-    series = rows.groupBy("item_id", "ts").agg(*named(**means, n_rows=f"count_if({is_finite('value')})"))
-    return series.where("value IS NOT NULL") if inputs else series
-
-
-def complete_periods(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str]) -> DataFrame:
-    """A series of means over only those rows in which the target and all ``inputs`` are finite."""
     numbers = ["value", *input_slots(inputs)]
     return (
         bind_columns(table, spec, inputs)
         .where(f"{HAS_KEYS} AND {is_finite(*numbers)}")
         .groupBy("item_id", "ts")
-        .agg(*named(**{column: steady_mean(column) for column in numbers}))
+        .agg(*named(**{column: steady_mean(column) for column in numbers}, n_rows="count(*)"))
     )
 
 
+def period_means(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str]) -> DataFrame:
+    """Like ``to_series``, but each column is averaged on its own, and is null where it is never finite."""
+    means = {column: steady_mean(finite_or_null(column)) for column in ["value", *input_slots(inputs)]}
+    return bind_columns(table, spec, inputs).where(HAS_KEYS).groupBy("item_id", "ts").agg(*named(**means))
+
+
 def fill_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row for the empty periods up to its group's next row, advancing its ``period``.
 

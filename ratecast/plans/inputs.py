@@ -7,7 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.functions.calendar import DAY
 from ratecast.operators import cohorts
+from ratecast.operators.decomposition import holiday_calendar
+from ratecast.operators.forecast_log import distinct_forecasts
 from ratecast.operators.series import to_series
 from ratecast.operators.trips import attribute_trips
 from ratecast.settings import CohortSettings, SeriesSpec
@@ -18,6 +21,9 @@ EXPERIMENT_TABLES = ("trips", "assignments", "eligible_users", "test_trips")
 # The covariates of the ``daily_series`` table.
 KNOWN_COVARIATES = ("promo_depth", "fare_index")
 PAST_COVARIATES = ("user_count",)
+COVARIATES = KNOWN_COVARIATES + PAST_COVARIATES
+
+HOLIDAY_REGION = "TW"
 
 
 @dataclass(frozen=True)
@@ -44,3 +50,15 @@ class ExperimentData:
 def read_series(spark: SparkSession, source: str, spec: SeriesSpec = SeriesSpec()) -> DataFrame:
     """The series held by the table that ``spec`` describes."""
     return to_series(read_table(spark, source, spec.table), spec)
+
+
+def read_holidays(spark: SparkSession, source: str, region: str, spec: SeriesSpec) -> DataFrame:
+    """The holiday calendar of a region, for the daily series that ``spec`` describes."""
+    if spec.grid != DAY:
+        raise ValueError(f"Holidays apply to daily series, not to the frequency {spec.frequency!r}")
+    return holiday_calendar(read_table(spark, source, "holidays"), region)
+
+
+def read_forecasts(spark: SparkSession, source: str) -> DataFrame:
+    """The forecasts received from outside models, each once."""
+    return distinct_forecasts(read_table(spark, source, "forecast_log"))
