@@ -20,6 +20,11 @@ def normal_quantiles(mean: str = "mean", std_error: str = "std_error") -> dict[s
     return {name: normal_quantile(mean, std_error, level) for name, level in LEVELS.items()}
 
 
+def normal_band(mean: str = "mean", std_error: str = "std_error") -> dict[str, str]:
+    """``q10`` and ``q90``, which bound the middle 80% of a normal distribution."""
+    return {name: normal_quantile(mean, std_error, LEVELS[name]) for name in ("q10", "q90")}
+
+
 def pinball(error: str, level: float) -> str:
     """The quantile loss of one error, which is the actual minus the forecast quantile."""
     return f"greatest({double(level)} * ({error}), {double(level - 1)} * ({error}))"

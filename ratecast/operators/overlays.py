@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import DAY, Frequency
@@ -9,16 +11,20 @@ from ratecast.functions.expressions import finite_or_null, is_finite, named
 from ratecast.operators.series import with_actuals
 
 
-def backtest_overlay(forecasts: DataFrame, series: DataFrame, history: int, frequency: Frequency = DAY) -> DataFrame:
-    """For each model, item and window: the actuals from ``history`` periods before the forecast to its end.
+def beside_history(
+    forecasts: DataFrame, series: DataFrame, chart: Sequence[str], history: int, frequency: Frequency = DAY
+) -> DataFrame:
+    """For each chart, the actuals from ``history`` periods before its forecast to the forecast's end.
 
-    Each forecast row also stands in for the periods since the row before it, and the first for the
-    history, so the forecasts need not be joined back to a calendar.
+    ``chart`` names the columns that identify one, ``item_id`` among them. The forecasts' other
+    columns are null on rows that have only an actual. Each forecast row also stands in for the
+    periods since the row before it, and the first for the history, so that the forecasts need not
+    be joined back to a calendar.
     """
-    in_time = "PARTITION BY model_name, item_id, window_no ORDER BY ts"
+    values = [column for column in forecasts.columns if column not in (*chart, "ts")]
+    in_time = f"PARTITION BY {', '.join(chart)} ORDER BY ts"
     whole = f"{in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     period = frequency.period("ts")
-    has_band = f"back = 0 AND {is_finite('q10', 'q90')}"
     frame = (
         forecasts.select(
             "*",
@@ -30,23 +36,26 @@ def backtest_overlay(forecasts: DataFrame, series: DataFrame, history: int, freq
         )
         .selectExpr("*", "explode(sequence(0, reach)) AS back")
         .select(
-            "model_name",
-            "item_id",
-            "window_no",
-            *named(ts=frequency.start(f"{period} - back")),
+            *chart,
             "forecast_start",
             "forecast_end",
-            *named(
-                is_forecast="back = 0",
-                mean=f"if(back = 0, {finite_or_null('mean')}, NULL)",
-                q10=f"if({has_band}, q10, NULL)",
-                q90=f"if({has_band}, q90, NULL)",
-            ),
+            *named(ts=frequency.start(f"{period} - back"), is_forecast="back = 0"),
+            *named(**{column: f"if(back = 0, {column}, NULL)" for column in values}),
         )
     )
-    values = ["actual", "mean", "q10", "q90"]
-    labels = [column for column in frame.columns if column not in values]
-    return with_actuals(frame, series).where("is_forecast OR actual IS NOT NULL").select(*labels, *values)
+    return (
+        with_actuals(frame, series)
+        .where("is_forecast OR actual IS NOT NULL")
+        .select(*chart, "ts", "forecast_start", "forecast_end", "is_forecast", "actual", *values)
+    )
+
+
+def backtest_overlay(forecasts: DataFrame, series: DataFrame, history: int) -> DataFrame:
+    """``beside_history`` for each model, item and window, with the finite means and complete 80% bands."""
+    chart = ["model_name", "item_id", "window_no"]
+    band = {bound: f"if({is_finite('q10', 'q90')}, {bound}, NULL)" for bound in ("q10", "q90")}
+    shown = forecasts.select(*chart, "ts", *named(mean=finite_or_null("mean"), **band))
+    return beside_history(shown, series, chart, history)
 
 
 def forecast_overlay(forecasts: DataFrame, series: DataFrame) -> DataFrame:

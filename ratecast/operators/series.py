@@ -70,6 +70,19 @@ def period_means(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str]) -> D
     return bind_columns(table, spec, inputs).where(HAS_KEYS).groupBy("item_id", "ts").agg(*named(**means))
 
 
+def model_panel(table: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
+    """``period_means`` of the target and all covariates, as a model may see them.
+
+    Past covariates are moved ``horizon`` periods later, so that they are known throughout a forecast.
+    """
+    periods = period_means(table, spec, spec.covariates)
+    past = input_slots(spec.covariates)[len(spec.known_covariates) :]
+    if not past:
+        return periods
+    later = spec.grid.start(f"{spec.grid.period('ts')} + {horizon}")
+    return periods.drop(*past).join(periods.select("item_id", *named(ts=later), *past), ["item_id", "ts"], "full")
+
+
 def fill_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row for the empty periods up to its group's next row, advancing its ``period``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ COVARIATES = KNOWN_COVARIATES + PAST_COVARIATES
 
 HOLIDAY_REGION = "TW"
 
+# Jobs that show forecasts beside actuals learn from the days through this one.
+HISTORY_END = date(2026, 1, 25)
+
 
 @dataclass(frozen=True)
 class ExperimentData:
@@ -62,3 +66,8 @@ def read_holidays(spark: SparkSession, source: str, region: str, spec: SeriesSpe
 def read_forecasts(spark: SparkSession, source: str) -> DataFrame:
     """The forecasts received from outside models, each once."""
     return distinct_forecasts(read_table(spark, source, "forecast_log"))
+
+
+def through(last_day: date) -> str:
+    """A SQL condition that a row's ``ts`` is on or before a day."""
+    return f"CAST(ts AS DATE) <= DATE '{last_day}'"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -63,3 +65,11 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` that sends the library code it needs along, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    return rows.mapInArrow(function, schema)

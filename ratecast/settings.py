@@ -102,3 +102,18 @@ class TrainingSettings:
     def __post_init__(self) -> None:
         if self.time_limit is not None:
             require_positive("time_limit", self.time_limit)
+
+
+@dataclass(frozen=True)
+class RunSettings:
+    """The names that a run is recorded under, and how many periods of actuals its charts show.
+
+    Without a ``run_id`` each run gets a new one.
+    """
+
+    experiment: str = "baseline"
+    run_id: str | None = None
+    chart_history: int = 30
+
+    def __post_init__(self) -> None:
+        require_positive("chart_history", self.chart_history)
