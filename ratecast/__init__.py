@@ -1,5 +1,5 @@
 """Cohort metrics and probabilistic forecasting of many time series on Apache Spark."""
 
-from ratecast.settings import BacktestSettings, CohortSettings, SeriesSpec, TrainingSettings
+from ratecast.settings import BacktestSettings, CohortSettings, RunSettings, SeriesSpec, TrainingSettings
 
-__all__ = ["BacktestSettings", "CohortSettings", "SeriesSpec", "TrainingSettings"]
+__all__ = ["BacktestSettings", "CohortSettings", "RunSettings", "SeriesSpec", "TrainingSettings"]

@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = all_jobs()[given.pop("job")]
     source, config, n_shown, result_dir = (given.pop(name) for name in ("source", "config", "show", "result_dir"))
     try:
-        keywords = job_keywords(job, {**_read_config(config), **given})
+        keywords = job_keywords(job, {**read_config(config), **given})
     except (OSError, ValueError) as problem:
         parser.error(str(problem))
 
@@ -122,7 +122,7 @@ def _options(job: Job) -> Iterator[tuple[str, type, object]]:
             yield name, kinds[name], default
 
 
-def _read_config(path: str | None) -> dict[str, object]:
+def read_config(path: str | None) -> dict[str, object]:
     """A file's options. Its sections only group them for the reader."""
     if path is None:
         return {}

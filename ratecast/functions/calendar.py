@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -11,8 +11,8 @@ class Frequency:
 
     name: str
     season: int
-    period_template: str
-    start_template: str
+    period_template: str = field(repr=False)
+    start_template: str = field(repr=False)
 
     def period(self, time: str) -> str:
         """The number of the period that holds a date, a timestamp or their text."""

@@ -9,27 +9,35 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import DAY, Frequency
+from ratecast.operators.series import input_slots
 
 
 @dataclass(frozen=True)
 class Task:
-    """What is forecast: at which frequency, how far ahead, and with which covariate columns."""
+    """What is forecast: at which frequency, how far ahead, and with which covariates."""
 
     frequency: Frequency = DAY
     horizon: int = 10
-    inputs: tuple[str, ...] = ()
+    covariates: tuple[str, ...] = ()
     seed: int = 42
 
+    @property
+    def inputs(self) -> list[str]:
+        """The columns in which a series table holds the covariates."""
+        return input_slots(self.covariates)
+
 
 class Forecaster(ABC):
     """A model whose forecast is a SQL expression over a row of ``history.steps_ahead``.
 
     The expressions may use the row's ``step`` and ``phase`` and the summary columns in ``needs``.
     Because they are only expressions, any number of models forecast in one pass over the same rows.
+    Under a time limit, models of equal ``effort`` train together.
     """
 
     name: ClassVar[str]
     needs: ClassVar[tuple[str, ...]] = ()
+    effort: ClassVar[int] = 0
 
     def __init__(self, task: Task):
         self.task = task

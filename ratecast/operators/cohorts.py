@@ -18,17 +18,22 @@ _DRAW = ["user_id", "experiment_date"]
 
 
 def draws(table: DataFrame, cohort: CohortSettings, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct users and dates in range of an assignment or eligibility table, or stream."""
+    """The complete rows in range of an assignment or eligibility table, repeats included."""
     keys = [*_DRAW, *by]
-    return table.where(f"{cohort.in_range('experiment_date')} AND {not_null(*keys)}").select(keys).distinct()
+    return table.where(f"{cohort.in_range('experiment_date')} AND {not_null(*keys)}").select(keys)
 
 
 def members(assignments: DataFrame, eligible: DataFrame, cohort: CohortSettings, by: Sequence[str] = ()) -> DataFrame:
     """The assigned users who were eligible on the same date.
 
-    Both sides drop their repeats first, so that copies of one row never meet in the join.
+    Repeats are dropped before anything is shuffled, so that copies of one row never gather in a task.
     """
-    return draws(assignments, cohort, by).join(draws(eligible, cohort), _DRAW, "left_semi")
+    if by:
+        return draws(assignments, cohort, by).distinct().join(draws(eligible, cohort).distinct(), _DRAW, "left_semi")
+    # With no column to carry along, one aggregation does the work of two and a join.
+    assigned = draws(assignments, cohort).selectExpr("*", "true AS is_assignment")
+    both = assigned.union(draws(eligible, cohort).selectExpr("*", "false"))
+    return both.groupBy(_DRAW).agg(*named(in_both="min(is_assignment) < max(is_assignment)")).where("in_both").select(_DRAW)
 
 
 def control_members(
@@ -94,9 +99,10 @@ def calendar_coverage(cohort_members: DataFrame, cohort: CohortSettings) -> Data
 
 def arm_sizes(assignments: DataFrame, eligible: DataFrame, cohort: CohortSettings) -> DataFrame:
     """For each date and arm: users assigned, those eligible, and those also drawn for another arm."""
-    passed = draws(eligible, cohort).withColumn("is_eligible", F.lit(True))
+    passed = draws(eligible, cohort).distinct().withColumn("is_eligible", F.lit(True))
     return (
         draws(assignments, cohort, ["treatment"])
+        .distinct()
         .selectExpr("*", "count(*) OVER (PARTITION BY user_id, experiment_date) AS n_arms")
         .join(passed, _DRAW, "left")
         .groupBy("experiment_date", "treatment")

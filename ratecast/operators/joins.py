@@ -23,7 +23,7 @@ def lookup_join(
     condition: str = "true",
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has few rows per key, keeping hot keys spread out.
+    """Join ``facts`` to a ``lookup`` that has few distinct rows per key, keeping hot keys spread out.
 
     A lookup within the session's broadcast limit is broadcast, and the facts stay where they are.
     Otherwise the rows of each hot key are salted by the partition they come from, and only those
@@ -39,6 +39,8 @@ def lookup_join(
     else:
         is_hot = _hot_key_test(facts if profile is None else profile, keys)
         salts = task_count(lookup.sparkSession)
+        if how in ("left_semi", "left_anti"):
+            lookup = lookup.distinct()
         facts = facts.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
         lookup = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
         keys.append("_salt")

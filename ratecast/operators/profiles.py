@@ -28,8 +28,10 @@ def training_rows(rows: DataFrame, max_rank: float) -> DataFrame:
 def profile_by_item(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
     """Counts, range, mean, exact median and spread of the finite values of each item's inputs."""
     keys = ["item_id", "input_name"]
+    pairs = [part for column, name in inputs.items() for part in (F.lit(name), F.expr(finite_or_null(column)))]
+    stacked = rows.select("item_id", F.stack(F.lit(len(inputs)), *pairs).alias("input_name", "number"))
     # Nulls are numbered apart, so that ``n_rows`` is the number of finite values where it matters.
-    values = _long_form(rows, ["item_id"], inputs).selectExpr("*", "number IS NULL AS is_missing")
+    values = stacked.selectExpr("*", "number IS NULL AS is_missing")
     in_middle = "row_position IN ((n_rows - 1) DIV 2, n_rows DIV 2)"
     return (
         number_rows(values, [*keys, "is_missing"], ["number"])
@@ -51,22 +53,22 @@ def profile_by_item(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
 def estimate_quantiles(rows: DataFrame, inputs: Mapping[str, str], percents: Sequence[int]) -> DataFrame:
     """Estimate each input's quantiles over all rows, in one pass that shuffles only summaries."""
     levels = ", ".join(double(percent / 100) for percent in percents)
-    # Each partition contributes a summary to the final merge, so their number is kept bounded.
-    return (
-        _long_form(rows.coalesce(task_count(rows.sparkSession)), [], inputs)
-        .groupBy("input_name")
-        .agg(
+    summaries = (
+        F.struct(
+            F.lit(name).alias("input_name"),
             *named(
-                n_values="count(number)",
-                null_count="count(*) - count(number)",
-                estimates=f"percentile_approx(number, array({levels}), {_QUANTILE_ACCURACY})",
-            )
+                n_values=f"count_if({is_finite(column)})",
+                null_count=f"count_if(NOT {is_finite(column)})",
+                estimates=f"percentile_approx({finite_or_null(column)}, array({levels}), {_QUANTILE_ACCURACY})",
+            ),
         )
+        for column, name in inputs.items()
+    )
+    # Each partition contributes a summary to the final merge, so their number is kept bounded.
+    return (
+        rows.coalesce(task_count(rows.sparkSession))
+        .agg(F.array(*summaries).alias("summaries"))
+        .selectExpr("inline(summaries)")
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "level_pct"))
         .selectExpr("input_name", "level_pct", "n_values", "null_count", "estimates[place] AS estimate")
     )
-
-
-def _long_form(rows: DataFrame, keys: list[str], inputs: Mapping[str, str]) -> DataFrame:
-    pairs = [part for column, name in inputs.items() for part in (F.lit(name), F.expr(finite_or_null(column)))]
-    return rows.select(*keys, F.stack(F.lit(len(inputs)), *pairs).alias("input_name", "number"))

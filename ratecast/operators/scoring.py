@@ -121,6 +121,22 @@ def errors_by_step(matched: DataFrame) -> DataFrame:
     )
 
 
+def interval_scores(matched: DataFrame) -> DataFrame:
+    """Each item's errors, and the share of its actuals between ``lower`` and ``upper``."""
+    return (
+        matched.where(HAS_POINT_ERROR)
+        .groupBy("item_id")
+        .agg(
+            *named(
+                n_scored="count(*)",
+                mae="avg(abs(mean - actual))",
+                rmse=f"sqrt(avg({_SQUARED_ERROR}))",
+                coverage="avg(int(actual BETWEEN lower AND upper))",
+            )
+        )
+    )
+
+
 def seasonal_scale(series: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each item's mean absolute change over a week, ``scale``, before any of its forecasts was made."""
     week_ago = "max(value) OVER (PARTITION BY item_id ORDER BY ts RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratecast.functions.calendar import HOUR
 from ratecast.functions.counting import distinct_sketch
@@ -78,7 +77,8 @@ def trace_attribution(attributed: DataFrame) -> DataFrame:
 def daily_counts(trips: DataFrame, test_trips: DataFrame) -> DataFrame:
     """Each day's raw rows, rows without an id, test rides, real trips and riders."""
     dated = trips.where("trip_date IS NOT NULL").select("trip_date", "trip_id", "user_id")
-    flagged = lookup_join(dated, _listed_ids(test_trips).withColumn("is_test", F.lit(True)), ["trip_id"], "left")
+    listed = _listed_ids(test_trips).distinct().selectExpr("*", "true AS is_test")
+    flagged = lookup_join(dated, listed, ["trip_id"], "left")
     is_real = "trip_id IS NOT NULL AND is_test IS NULL"
     trips_by_day = (
         flagged.groupBy("trip_date", "trip_id", "is_test")
@@ -159,4 +159,4 @@ def current_records(records: DataFrame) -> DataFrame:
 
 
 def _listed_ids(test_trips: DataFrame) -> DataFrame:
-    return test_trips.where("trip_id IS NOT NULL").select("trip_id").distinct()
+    return test_trips.where("trip_id IS NOT NULL").select("trip_id")

@@ -7,9 +7,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.models import arima
-from ratecast.operators.series import restore_names
+from ratecast.models.fitting import by_item
+from ratecast.operators.scoring import interval_scores
+from ratecast.operators.series import restore_names, with_actuals
 from ratecast.operators.splits import earliest_periods
 from ratecast.plans.inputs import HOLIDAY_REGION, read_holidays, read_series
+from ratecast.session import cached
 from ratecast.settings import SeriesSpec
 from ratecast.sources.store import StoredTable
 
@@ -71,10 +74,27 @@ def arima_explain(
     return restore_names(arima.explain(stored.read(), calendar, horizon, confidence), spec)
 
 
+def arima_holdout_scores(
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    model: ArimaSettings = ArimaSettings(),
+    horizon: int = 30,
+    confidence: float = 0.9,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Score each stored model's forecast on the days that it never saw, fitting the models if none are stored."""
+    stored = _stored(spark, source, spec, model, output_dir)
+    calendar = read_holidays(spark, source, stored.notes()["holiday_region"], spec)
+    forecast = arima.forecast(stored.read(), calendar, horizon, confidence)
+    return restore_names(interval_scores(with_actuals(forecast, read_series(spark, source, spec))), spec)
+
+
 def _fit(spark: SparkSession, source: str, spec: SeriesSpec, model: ArimaSettings, table: StoredTable) -> DataFrame:
-    train = earliest_periods(read_series(spark, source, spec), model.train_rank)
-    models = arima.fit_models(train, read_holidays(spark, source, model.holiday_region, spec))
-    return table.replace(models, notes={**asdict(model), "spec": asdict(spec)})
+    calendar = read_holidays(spark, source, model.holiday_region, spec)
+    with cached(earliest_periods(by_item(read_series(spark, source, spec).drop("n_rows")), model.train_rank)) as train:
+        return table.replace(arima.fit_models(train, calendar), notes={**asdict(model), "spec": asdict(spec)})
 
 
 def _stored(

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import string
+from dataclasses import asdict
+from importlib import resources
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.functions.counting import estimated_distinct
@@ -34,6 +39,27 @@ def control_daily_rate(
     return StoredTable(spark, output_dir, CONTROL_SERIES).replace(series)
 
 
+def sql_extract(
+    spark: SparkSession,
+    source: str,
+    *,
+    cohort: CohortSettings = CohortSettings(),
+    sql_file: str | None = None,
+    table_name: str = "sql_extract",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run a file of Spark SQL over the source's tables and store the result; by default, the control rate.
+
+    The SQL names a table as ``{trips}`` and a cohort setting as ``:first_day``. Settings are bound
+    as values, never pasted into the text.
+    """
+    file = Path(sql_file) if sql_file else resources.files(__package__) / "control_series.sql"
+    sql = file.read_text(encoding="utf-8")
+    names = {name for _, name, _, _ in string.Formatter().parse(sql) if name}
+    rows = spark.sql(sql, args=asdict(cohort), **{name: read_table(spark, source, name) for name in names})
+    return StoredTable(spark, output_dir, table_name).replace(rows)
+
+
 def approx_control_daily_rate(spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()) -> DataFrame:
     """Estimate the control group's daily rate from sketches, which spares shuffling the trip ids.
 

@@ -46,6 +46,8 @@ CONTROL_DAILY_RATE = f"""
 WITH {EXPERIMENT}
 SELECT ts, 1::BIGINT AS item_id, user_count, trip_per_user FROM control_rate"""
 
+SQL_EXTRACT = CONTROL_DAILY_RATE
+
 MARKET_DAILY_RATE = f"""
 WITH {EXPERIMENT},
 counts AS (

@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.functions.expressions import named, quoted
 from ratecast.models.base import Task
-from ratecast.models.forest import Forest, train_next_day_forest
+from ratecast.models.forest import Forest, TrainedForest, train_next_day_forest
 from ratecast.models.history import final_summary, steps_ahead
 from ratecast.operators.features import SCALED_NAMES
 from ratecast.operators.series import restore_names, with_actuals
@@ -45,20 +44,20 @@ def forest_train_evaluate(
     folder = output_folder(spark, output_dir)
     versions = Versions(spark, folder, model_name)
     saved = versions.new_folder()
-    train_next_day_forest(train, seed).save(f"{versions.path}/{saved}")
-    versions.publish({"folder": saved})
+    versions.publish({"folder": saved, **train_next_day_forest(train, seed).save(f"{versions.path}/{saved}")})
 
-    predicted = load_forest(spark, folder, model_name).transform(test).withColumnRenamed("value", "actual")
+    predicted = load_forest(spark, folder, model_name).predict(test).withColumnRenamed("value", "actual")
     result = materialize(predicted.select("item_id", "ts", "actual", "lag_1", "rolling_mean_7", "prediction"))
     rmse = result.selectExpr("sqrt(avg(pow(prediction - actual, 2)))").first()[0]
     log.info("Holdout RMSE of %s: %s", model_name, rmse)
     return restore_names(result, spec)
 
 
-def load_forest(spark: SparkSession, output_dir: str, model_name: str) -> PipelineModel:
+def load_forest(spark: SparkSession, output_dir: str, model_name: str) -> TrainedForest:
     """The model that ``forest_train_evaluate`` stored. It predicts from unscaled lag features."""
     versions = Versions(spark, output_dir, model_name)
-    return PipelineModel.load(f"{versions.path}/{versions.require_latest()['folder']}")
+    notes = versions.require_latest()
+    return TrainedForest.load(f"{versions.path}/{notes['folder']}", notes)
 
 
 def forest_multi_step_forecast(

@@ -26,14 +26,17 @@ def missing_dates_check(spark: SparkSession, source: str, *, spec: SeriesSpec =
     Only the time column is read, so one item can hide another's gap. The summary is logged whether
     or not anything is missing.
     """
-    table = read_table(spark, source, spec.table)
-    require_columns(table.columns, [spec.time], spec.table)
-    counts = materialize(gaps.rows_per_period(table.select(*named(ts=spec.grid.floor(quoted(spec.time))))))
-    summary = gaps.calendar_summary(counts, spec.grid).first()
-    log.info("Calendar of %s: %s", spec.table, ", ".join(f"{name}={value}" for name, value in summary.asDict().items()))
+    counts = materialize(_period_counts(spark, source, spec))
+    summary = gaps.calendar_summary(counts, spec.grid).first().asDict()
+    log.info("Calendar of %s: %s", spec.table, ", ".join(f"{name}={value}" for name, value in summary.items()))
     return gaps.missing_periods(counts, spec.grid)
 
 
+def calendar_summary(spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec()) -> DataFrame:
+    """Sum up a table's calendar in exactly one row, so that an alert can be set on ``n_missing``."""
+    return gaps.calendar_summary(_period_counts(spark, source, spec), spec.grid)
+
+
 def series_coverage_profile(spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec()) -> DataFrame:
     """Profile every series' span and its expected, present, missing, repeated and usable days."""
     rows = bind_columns(read_table(spark, source, spec.table), spec)
@@ -147,5 +150,11 @@ def approx_input_quantiles(
     return profiles.estimate_quantiles(rows, _input_names(spec, inputs), percents)
 
 
+def _period_counts(spark: SparkSession, source: str, spec: SeriesSpec) -> DataFrame:
+    table = read_table(spark, source, spec.table)
+    require_columns(table.columns, [spec.time], spec.table)
+    return gaps.rows_per_period(table.select(*named(ts=spec.grid.floor(quoted(spec.time)))))
+
+
 def _input_names(spec: SeriesSpec, inputs: tuple[str, ...]) -> dict[str, str]:
     return {"value": spec.target, **dict(zip(input_slots(inputs), inputs))}

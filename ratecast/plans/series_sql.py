@@ -44,12 +44,13 @@ effects AS (
     FROM baselines JOIN listed USING (ts) GROUP BY item_id, holiday_name
 )"""
 
-MISSING_DATES_CHECK = """
-WITH summary AS (
-    SELECT min(ts) AS first_day, max(ts) AS last_day, last_day - first_day + 1 AS n_expected, count(*) AS n_rows,
-        count(DISTINCT ts) AS n_distinct, n_expected - n_distinct AS n_missing
-    FROM daily_series
-),
+CALENDAR_SUMMARY = """
+SELECT min(ts) AS first_day, max(ts) AS last_day, coalesce(last_day - first_day + 1, 0) AS n_expected,
+    count(*) AS n_rows, count(DISTINCT ts) AS n_distinct, n_expected - n_distinct AS n_missing
+FROM daily_series"""
+
+MISSING_DATES_CHECK = f"""
+WITH summary AS ({CALENDAR_SUMMARY}),
 calendar AS (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS ts, * FROM summary)
 SELECT strftime(ts, '%Y-%m-%d') AS missing_day, * EXCLUDE (ts) FROM calendar ANTI JOIN daily_series USING (ts)"""
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -54,6 +55,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block runs. Lost partitions are recomputed.
+
+    Unlike ``materialize`` this preserves their partitioning, but nothing lazy should outlive the block.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many ways to split work whose cost lies in computing rather than in bytes."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

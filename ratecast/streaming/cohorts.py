@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecast.functions.expressions import named
-from ratecast.operators.cohorts import cohort_sizes, draws
+from ratecast.operators.cohorts import cohort_sizes, draws, members
 from ratecast.operators.rates import rate_per_cohort
 from ratecast.operators.trips import attribute_trips, current_records, real_trips
 from ratecast.plans.inputs import ExperimentData
@@ -37,15 +37,16 @@ def stream_control_daily_rate(
     The stream remembers the counted trips of the range, so a repeat changes nothing however late it is.
     """
     data = ExperimentData(spark, source, cohort)
-    members = materialize(data.control_members())
+    control = materialize(data.control_members())
     trips = stream_table(spark, source, "trips")
-    attributed = attribute_trips(trips, data.table("test_trips"), members, cohort, profile=data.table("trips"))
-    day_counts = attributed.select(_COUNTED).distinct().groupBy(*named(ts="trip_date")).agg(*named(trip_count="count(*)"))
+    attributed = attribute_trips(trips, data.table("test_trips"), control, cohort, profile=data.table("trips"))
+    counted = attributed.select(_COUNTED).distinct()
+    day_counts = counted.groupBy(*named(ts="trip_date")).agg(*named(trip_count="count(*)"))
     rates = StoredTable(spark, output_dir, "streamed_daily_rate")
 
     def store(changed_days: DataFrame, batch: int) -> None:
         # Every partition of a stateful batch must be computed exactly once, whatever the join decides.
-        rates.upsert(rate_per_cohort(materialize(changed_days), cohort_sizes(members), cohort), _RATE_KEY, batch=batch)
+        rates.upsert(rate_per_cohort(materialize(changed_days), cohort_sizes(control), cohort), _RATE_KEY, batch=batch)
 
     return keep_current(rates, day_counts, store, interval, output_mode="update")
 
@@ -61,20 +62,24 @@ def stream_cohort_sizes(
     """Keep each arm's cohort sizes current while assignments and eligibility arrive as separate streams.
 
     A user joins a cohort when the second of the two records arrives, however long after the first.
+    Since no record can ever be forgotten, they wait in a stored table rather than in the state of a
+    stream join. Each batch recounts only the dates that it touches.
     """
+    folder = output_folder(spark, output_dir)
+    sizes = StoredTable(spark, folder, "streamed_cohort_sizes")
+    received = StoredTable(spark, folder, "streamed_cohort_records")
     assigned = draws(stream_table(spark, source, "assignments"), cohort, ["treatment"])
     eligible = draws(stream_table(spark, source, "eligible_users"), cohort)
-    sizes = StoredTable(spark, output_dir, "streamed_cohort_sizes")
-    key = ["experiment_date", "treatment"]
 
-    def store(new_members: DataFrame, batch: int) -> None:
-        counts = new_members.selectExpr(*key, "1L AS user_count", "true AS is_new")
-        if sizes.exists():
-            counts = counts.unionByName(sizes.read().selectExpr("*", "false AS is_new"))
-        totals = counts.groupBy(key).agg(*named(user_count="sum(user_count)", has_grown="any(is_new)"))
-        sizes.upsert(materialize(totals).where("has_grown").drop("has_grown"), key, batch=batch)
+    def store(records: DataFrame, batch: int) -> None:
+        received.append(records.distinct().sortWithinPartitions("experiment_date"), batch=batch)
+        dates = records.agg(F.collect_set("experiment_date")).first()[0]
+        known = received.read().where(F.col("experiment_date").isin(dates))
+        joined = members(known, known.where("treatment IS NULL"), cohort, ["treatment"])
+        counts = cohort_sizes(joined, ["treatment"]).select("experiment_date", "treatment", "user_count")
+        sizes.upsert(counts, ["experiment_date", "treatment"], batch=batch)
 
-    return keep_current(sizes, assigned.join(eligible, ["user_id", "experiment_date"]), store, interval)
+    return keep_current(sizes, assigned.unionByName(eligible, allowMissingColumns=True), store, interval)
 
 
 def stream_trip_ingest(
@@ -126,12 +131,12 @@ def incremental_daily_rate(
 
 
 class RateLedger:
-    """The stored daily ``rates`` of some members, and the trips already counted towards them."""
+    """The stored daily ``rates`` of the control members, and the trips already counted towards them."""
 
-    def __init__(self, members: DataFrame, test_trips: DataFrame, cohort: CohortSettings, output_dir: str | None):
-        spark = members.sparkSession
+    def __init__(self, control: DataFrame, test_trips: DataFrame, cohort: CohortSettings, output_dir: str | None):
+        spark = control.sparkSession
         folder = output_folder(spark, output_dir)
-        self._members, self._test_trips, self._cohort = members, test_trips, cohort
+        self._members, self._test_trips, self._cohort = control, test_trips, cohort
         self._counted = StoredTable(spark, folder, "incremental_counted_trips")
         self.rates = StoredTable(spark, folder, "incremental_daily_rate")
 

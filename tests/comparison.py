@@ -6,9 +6,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ratecast.plans.series_sql import SERIES
+
 
 def run_sql(sql: str, source: str) -> pa.Table:
     """Run SQL over the Parquet tables of a folder, each a view under its own name."""
@@ -37,3 +40,23 @@ def _in_order(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The table's rows, or some of its columns, as sorted tuples with nulls first."""
+    rows = map(tuple, table.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def frame(table: DataFrame) -> pd.DataFrame:
+    """The table in pandas, sorted by its first columns."""
+    return table.toArrow().to_pandas().sort_values(table.columns[:2], ignore_index=True)
+
+
+def series_frame(source: str) -> pd.DataFrame:
+    """The daily series of a folder as DuckDB computes them: ``y`` at position ``pos`` of ``n``."""
+    return run_sql(f"WITH {SERIES} FROM series ORDER BY item_id, ts", source).to_pandas()
+
+
+def rms(errors: pd.Series) -> float:
+    return float(np.sqrt(np.mean(np.square(errors))))
