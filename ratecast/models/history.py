@@ -18,16 +18,12 @@ from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import Frequency
 from ratecast.functions.expressions import named
+from ratecast.operators.series import with_period
 from ratecast.settings import require_positive
 
 _IN_TIME = "PARTITION BY item_id ORDER BY period"
 
 
-def with_period(series: DataFrame, frequency: Frequency) -> DataFrame:
-    """The series with the number of each ``period``."""
-    return series.selectExpr("*", f"{frequency.period('ts')} AS period")
-
-
 def final_summary(series: DataFrame, frequency: Frequency) -> DataFrame:
     """The summary of each whole series."""
     return _with_lags(series, frequency).groupBy("item_id").agg(*named(**_summary(frequency, over="")))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import Frequency
 from ratecast.functions.expressions import is_finite, named, quoted
-from ratecast.models.history import steps_ahead, with_period
+from ratecast.models.history import steps_ahead
 from ratecast.operators.least_squares import fit_by_item, linear_part
-from ratecast.operators.series import input_slots
+from ratecast.operators.series import input_slots, with_period
 from ratecast.sources.tables import require_columns
 
 MIN_REGRESSION_PERIODS = 30

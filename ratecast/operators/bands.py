@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ratecast.functions.expressions import is_finite, named
+from ratecast.operators.joins import lookup_join, measured
 from ratecast.operators.ranking import number_rows
 from ratecast.operators.scoring import HAS_POINT_ERROR
 from ratecast.session import materialize
@@ -29,16 +30,6 @@ def error_deciles(matched: DataFrame) -> DataFrame:
 
 def with_error_band(forecasts: DataFrame, deciles: DataFrame) -> DataFrame:
     """Give each finite forecast an 80% band from ``error_deciles``; it is null where there are no errors."""
-    return (
-        forecasts.where(is_finite("mean"))
-        .selectExpr("*", _STEP)
-        .join(deciles, _GROUP, "left")
-        .select(
-            "model_name",
-            "item_id",
-            "ts",
-            "step",
-            "mean",
-            *named(n_errors="coalesce(n_errors, 0)", lower="mean + low_error", upper="mean + high_error"),
-        )
-    )
+    stepped = forecasts.where(is_finite("mean")).selectExpr("model_name", "item_id", "ts", _STEP, "mean")
+    band = named(n_errors="coalesce(n_errors, 0)", lower="mean + low_error", upper="mean + high_error")
+    return lookup_join(stepped, measured(deciles), _GROUP, "left").select(*stepped.columns, *band)

@@ -33,7 +33,8 @@ def members(assignments: DataFrame, eligible: DataFrame, cohort: CohortSettings,
     # With no column to carry along, one aggregation does the work of two and a join.
     assigned = draws(assignments, cohort).selectExpr("*", "true AS is_assignment")
     both = assigned.union(draws(eligible, cohort).selectExpr("*", "false"))
-    return both.groupBy(_DRAW).agg(*named(in_both="min(is_assignment) < max(is_assignment)")).where("in_both").select(_DRAW)
+    sides = both.groupBy(_DRAW).agg(*named(in_both="min(is_assignment) < max(is_assignment)"))
+    return sides.where("in_both").select(_DRAW)
 
 
 def control_members(

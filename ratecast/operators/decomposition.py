@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.functions.expressions import named
+from ratecast.functions.expressions import ALL_ROWS, named
 
 MIN_ORDINARY_DAYS = 14
 
@@ -27,7 +27,7 @@ def with_baseline(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``holiday_names``, ``trend`` and ``weekly`` to the items that have enough ordinary days."""
     ordinary = "if(holiday_names IS NULL, value, NULL)"
     # Ordering by weekday lets the weekday means reuse this sort.
-    item = "OVER (PARTITION BY item_id ORDER BY weekday ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    item = f"OVER (PARTITION BY item_id ORDER BY weekday {ALL_ROWS})"
     days_from_center = f"day - regr_avgx({ordinary}, day) {item}"
     return (
         series.join(calendar, "ts", "left")
@@ -72,5 +72,6 @@ def decompose(series: DataFrame, calendar: DataFrame) -> DataFrame:
         .selectExpr("*", "avg(value - trend - weekly) OVER (PARTITION BY item_id, holiday_name) AS effect")
         .selectExpr("*", "if(place IS NULL, 0, avg(effect) OVER (PARTITION BY item_id, ts)) AS holiday")
         .where("place IS NULL OR place = 0")
-        .selectExpr("item_id", "ts", "value", "trend", "weekly", "holiday", "value - trend - weekly - holiday AS remainder")
+        .select("item_id", "ts", "value", "trend", "weekly", "holiday")
+        .selectExpr("*", "value - trend - weekly - holiday AS remainder")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import DAY
 from ratecast.functions.expressions import double, named
-from ratecast.operators.series import fill_periods
+from ratecast.operators.series import IN_TIME, fill_periods, with_period
 
 WEEK = 7
 
@@ -22,11 +22,10 @@ SCALED_NAMES = {
 # The weekday encoding is defined with pi cut to five decimals.
 _WEEKDAY_ANGLE = f"2 * {double(3.14159)} * day_of_week / {WEEK}"
 
-_IN_TIME = "PARTITION BY item_id ORDER BY ts"
-_LAST_WEEK = f"{_IN_TIME} ROWS BETWEEN {WEEK} PRECEDING AND 1 PRECEDING"
+_LAST_WEEK = f"{IN_TIME} ROWS BETWEEN {WEEK} PRECEDING AND 1 PRECEDING"
 _LAGS = {
-    "lag_1": f"lag(value, 1) OVER ({_IN_TIME})",
-    "lag_7": f"lag(value, {WEEK}) OVER ({_IN_TIME})",
+    "lag_1": f"lag(value, 1) OVER ({IN_TIME})",
+    "lag_7": f"lag(value, {WEEK}) OVER ({IN_TIME})",
     "rolling_mean_7": f"avg(value) OVER ({_LAST_WEEK})",
     "rolling_std_7": f"stddev_samp(value) OVER ({_LAST_WEEK})",
 }
@@ -48,14 +47,15 @@ def calendar_lag_features(days: DataFrame, lagged_inputs: dict[str, tuple[str, i
     of the seven days behind a row were gaps. ``lagged_inputs`` maps further output names to a
     column and its lag in days; those columns are not carried across gaps.
     """
-    calendar = fill_periods(days.selectExpr("*", f"{DAY.period('ts')} AS period"), ["item_id"]).select(
+    longest_lag = max([WEEK, *(lag for _, lag in lagged_inputs.values())])
+    calendar = fill_periods(with_period(days, DAY), ["item_id"], longest_lag).select(
         "item_id",
         *named(ts=DAY.start("period"), observed="if(age = 0, value, NULL)"),
         *named(**{column: f"if(age = 0, {column}, NULL)" for column, _ in lagged_inputs.values()}),
     )
-    lagged = {name: f"lag({column}, {lag}) OVER ({_IN_TIME})" for name, (column, lag) in lagged_inputs.items()}
+    lagged = {name: f"lag({column}, {lag}) OVER ({IN_TIME})" for name, (column, lag) in lagged_inputs.items()}
     return (
-        calendar.selectExpr("*", f"last(observed, true) OVER ({_IN_TIME}) AS value")
+        calendar.selectExpr("*", f"last(observed, true) OVER ({IN_TIME}) AS value")
         .select(
             "item_id",
             "ts",

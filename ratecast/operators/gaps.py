@@ -53,21 +53,26 @@ def coverage_by_item(rows: DataFrame, frequency: Frequency = DAY) -> DataFrame:
 def gap_runs(rows: DataFrame, frequency: Frequency = DAY) -> DataFrame:
     """Each item's stretches of absent periods, and how many of those no item at all has."""
     present = rows.where("ts IS NOT NULL").selectExpr("item_id", f"{frequency.period('ts')} AS period")
-    absent = (
+    runs = (
         present.where("item_id IS NOT NULL")
         .distinct()
+        .selectExpr("item_id", "period AS before", "lead(period) OVER (PARTITION BY item_id ORDER BY period) AS after")
+        .where("after - before > 1")
+    )
+    # Along the table's calendar, a period's number outruns its rank by one for every outage.
+    outages = present.select("period").distinct().selectExpr("period", "period - row_number() OVER (ORDER BY period)")
+    return (
+        runs.join(outages.toDF("before", "outages_before"), "before")
+        .join(outages.toDF("after", "outages_after"), "after")
         .select(
             "item_id",
-            *named(first="period + 1", last="lead(period) OVER (PARTITION BY item_id ORDER BY period) - 1"),
+            *named(
+                gap_start=frequency.start("before + 1"),
+                gap_end=frequency.start("after - 1"),
+                n_days="bigint(after - before - 1)",
+                n_outage_days="bigint(outages_after - outages_before)",
+            ),
         )
-        .where("first <= last")
-        .selectExpr("*", "explode(sequence(first, last)) AS period")
-    )
-    covered = present.selectExpr("period", "true AS is_covered").distinct()
-    return (
-        absent.join(covered, "period", "left")
-        .groupBy("item_id", *named(gap_start=frequency.start("first"), gap_end=frequency.start("last")))
-        .agg(*named(n_days="count(*)", n_outage_days="count(*) - count(is_covered)"))
     )
 
 

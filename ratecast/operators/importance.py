@@ -60,7 +60,8 @@ def _test_errors(series: DataFrame, slots: list[str], test_size: float, frequenc
         .where(f"n_total >= {MIN_PERIODS}")
         .selectExpr("*", f"{frequency.phase(frequency.period('ts'))} AS phase", "n_total - n_train AS n_test")
     )
-    fits = fit_by_item(rows.where("is_train"), slots, intercept_by="phase", n_phases="bit_count(bit_or(shiftleft(1L, phase)))")
+    n_phases = "bit_count(bit_or(shiftleft(1L, phase)))"
+    fits = fit_by_item(rows.where("is_train"), slots, intercept_by="phase", n_phases=n_phases)
     unexplained = f"value - {linear_part(slots)}"
     intercept = f"avg(if(is_train, {unexplained}, NULL)) OVER (PARTITION BY item_id, phase)"
     return (

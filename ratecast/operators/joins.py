@@ -13,6 +13,8 @@ from ratecast.session import task_count
 # skew is left to adaptive execution.
 HOT_SHARE = 0.002
 
+_SUMMARY_ROWS = 5000
+
 
 def lookup_join(
     facts: DataFrame,
@@ -49,6 +51,18 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), F.expr(matches), how).drop("_salt", *renamed.values())
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate that is expected to be small, with its true size known to the planner if it is.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side of a
+    join for nothing. One that turns out larger than a few thousand rows is left as it is.
+    """
+    first_rows = summary.limit(_SUMMARY_ROWS + 1).toArrow()
+    if len(first_rows) > _SUMMARY_ROWS:
+        return summary
+    return summary.sparkSession.createDataFrame(first_rows, summary.schema)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size of the table, judged by its files, is within the session's broadcast limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -13,7 +13,9 @@ from ratecast.functions.expressions import double, named
 _COLLINEAR_SHARE = 1e-10
 
 
-def fit_by_item(rows: DataFrame, features: Sequence[str], *, intercept_by: str | None = None, **extra: str) -> DataFrame:
+def fit_by_item(
+    rows: DataFrame, features: Sequence[str], *, intercept_by: str | None = None, **extra: str
+) -> DataFrame:
     """Regress ``value`` on the features, giving ``<feature>_coef`` and the ``extra`` aggregates.
 
     There is one intercept, or one for each value of the column ``intercept_by``. A constant feature
@@ -24,20 +26,19 @@ def fit_by_item(rows: DataFrame, features: Sequence[str], *, intercept_by: str |
     centered = {column: f"{column}_centered" if intercept_by else column for column in columns}
     if intercept_by:
         group = f"OVER (PARTITION BY item_id, {intercept_by})"
-        rows = rows.select("*", *named(**{name: f"{column} - avg({column}) {group}" for column, name in centered.items()}))
+        deviations = {name: f"{column} - avg({column}) {group}" for column, name in centered.items()}
+        rows = rows.select("*", *named(**deviations))
 
-    def varies(i: int) -> str:
-        return f"min({columns[i]}) < max({columns[i]})"
+    def covariance(i: int, j: int) -> str:
+        """A cell of the normal equations. A constant feature's equation reads 1 * coef = 0."""
+        both_vary = " AND ".join(f"min({columns[k]}) < max({columns[k]})" for k in (i, j))
+        return f"if({both_vary}, covar_pop({centered[columns[i]]}, {centered[columns[j]]}), {int(i == j)})"
 
-    # The upper triangle of the normal equations; a constant feature's equation reads 1 * coef = 0.
-    cells = {
-        f"a_{i}_{j}": f"if({varies(i)} AND {varies(j)}, covar_pop({centered[columns[i]]}, {centered[columns[j]]}), {int(i == j)})"
-        for i in range(size)
-        for j in range(i, size + 1)
-    }
+    cells = {f"a_{i}_{j}": covariance(i, j) for i in range(size) for j in range(i, size + 1)}
     floors = {f"floor_{i}": f"{double(_COLLINEAR_SHARE)} * var_pop({features[i]})" for i in range(size)}
     system = rows.groupBy("item_id").agg(*named(**cells, **floors, **extra))
 
+    # Gaussian elimination on the upper triangle, then back substitution, for all items at once.
     for pivot in range(size - 1):
         system = system.withColumns(
             {

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import DAY, Frequency
-from ratecast.functions.expressions import finite_or_null, is_finite, named
+from ratecast.functions.expressions import ALL_ROWS, finite_or_null, is_finite, named
 from ratecast.operators.series import with_actuals
 
 
@@ -23,7 +23,7 @@ def beside_history(
     """
     values = [column for column in forecasts.columns if column not in (*chart, "ts")]
     in_time = f"PARTITION BY {', '.join(chart)} ORDER BY ts"
-    whole = f"{in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    whole = f"{in_time} {ALL_ROWS}"
     period = frequency.period("ts")
     frame = (
         forecasts.select(
@@ -71,4 +71,5 @@ def forecast_overlay(forecasts: DataFrame, series: DataFrame) -> DataFrame:
             *named(value=finite_or_null("mean"), q10=finite_or_null("q10"), q90=finite_or_null("q90")),
         )
     )
-    return latest.unionByName(series.selectExpr("item_id", "ts", "'history' AS kind", "value"), allowMissingColumns=True)
+    history = series.selectExpr("item_id", "ts", "'history' AS kind", "value")
+    return latest.unionByName(history, allowMissingColumns=True)

@@ -44,7 +44,8 @@ def _number_in_slices(rows: DataFrame, keys: list[str], ascending: list) -> Data
     """Sort into even ranges, number each range locally, and add the rows of the earlier ranges."""
     # The partition a row comes from breaks ties, so that even equal rows are spread over slices.
     ranges = rows.withColumn("_source", F.spark_partition_id()).orderBy(*keys, *ascending, "_source")
-    sliced = materialize(ranges.select("*", *named(_slice="spark_partition_id()", _serial="monotonically_increasing_id()")))
+    places = named(_slice="spark_partition_id()", _serial="monotonically_increasing_id()")
+    sliced = materialize(ranges.select("*", *places))
     group = f"PARTITION BY {', '.join(keys)}"
     offsets = (
         sliced.groupBy(*keys, "_slice")
@@ -58,4 +59,5 @@ def _number_in_slices(rows: DataFrame, keys: list[str], ascending: list) -> Data
             ),
         )
     )
-    return sliced.join(offsets, [*keys, "_slice"]).select(*rows.columns, *named(row_position="_serial + _shift"), "n_rows")
+    numbered = sliced.join(offsets, [*keys, "_slice"])
+    return numbered.selectExpr(*rows.columns, "_serial + _shift AS row_position", "n_rows")

@@ -14,6 +14,7 @@ from ratecast.functions.counting import exact_distinct
 from ratecast.functions.expressions import named
 from ratecast.operators.cohorts import cohort_days, cohort_sizes, day_coverage
 from ratecast.operators.joins import lookup_join
+from ratecast.operators.trips import real_trips
 from ratecast.settings import CohortSettings
 
 
@@ -24,7 +25,9 @@ def trips_per_day(
     return attributed.groupBy(*by, *named(ts="trip_date")).agg(*named(trip_count=count("trip_id")))
 
 
-def rate_per_cohort(day_counts: DataFrame, sizes: DataFrame, cohort: CohortSettings, by: Sequence[str] = ()) -> DataFrame:
+def rate_per_cohort(
+    day_counts: DataFrame, sizes: DataFrame, cohort: CohortSettings, by: Sequence[str] = ()
+) -> DataFrame:
     """Divide each day's pooled trips by the size of each cohort that covers the day.
 
     Overlapping cohorts repeat a day, and days without trips are absent.
@@ -34,7 +37,9 @@ def rate_per_cohort(day_counts: DataFrame, sizes: DataFrame, cohort: CohortSetti
     )
 
 
-def rate_per_day(attributed: DataFrame, members: DataFrame, cohort: CohortSettings, by: Sequence[str] = ()) -> DataFrame:
+def rate_per_day(
+    attributed: DataFrame, members: DataFrame, cohort: CohortSettings, by: Sequence[str] = ()
+) -> DataFrame:
     """Divide each day's trips by the distinct users covered that day: one row a day, zeros included."""
     users = day_coverage(members, cohort, by).selectExpr(*by, "ts", "distinct_users AS user_count")
     return (
@@ -125,8 +130,8 @@ def lift_over_control(outcomes: DataFrame, cohort: CohortSettings) -> DataFrame:
     )
 
 
-def calendar_activity(trips: DataFrame, members: DataFrame) -> DataFrame:
-    """The trips and riders of each cohort on every day, however far from the cohort's own week.
+def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFrame) -> DataFrame:
+    """The real trips and riders of each cohort on every day, however far from the cohort's own week.
 
     Trips of guests and of users in no cohort go to a null ``experiment_date``. A user can be in
     many cohorts, so trips are counted per rider and day before they are copied to the cohorts. Only
@@ -134,20 +139,23 @@ def calendar_activity(trips: DataFrame, members: DataFrame) -> DataFrame:
     """
     trip = ["trip_id", "trip_date"]
     cell = ["experiment_date", "trip_date"]
-    owners = trips.groupBy(trip).agg(
+    real = real_trips(trips, test_trips).select(*trip, "user_id")
+    owners = real.groupBy(trip).agg(
         *named(
             user_id="min(user_id)",
             is_shared="count(user_id) > 0 AND (min(user_id) < max(user_id) OR count(user_id) < count(*))",
         )
     )
-    shared = trips.join(owners.where("is_shared"), trip, "left_semi").select(*trip, "user_id").distinct()
+    shared = lookup_join(real, owners.where("is_shared").select(trip), trip, "left_semi", profile=trips).distinct()
     rider_days = (
         owners.selectExpr("user_id", "trip_date", "if(is_shared, 0, 1) AS trips")
         .unionByName(shared.selectExpr("user_id", "trip_date", "0 AS trips"))
         .groupBy("user_id", "trip_date")
         .agg(*named(trips="sum(trips)"))
     )
-    own_counts = rider_days.join(members, "user_id", "left").selectExpr(*cell, "trips", "user_id IS NOT NULL AS is_rider")
+    own_counts = rider_days.join(members, "user_id", "left").selectExpr(
+        *cell, "trips", "user_id IS NOT NULL AS is_rider"
+    )
     shared_counts = (
         lookup_join(shared, members, ["user_id"], "left", profile=trips)
         .groupBy(cell)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratecast.functions.expressions import finite_or_null, is_finite, named
+from ratecast.functions.expressions import ALL_ROWS, finite_or_null, is_finite, named
 from ratecast.functions.quantiles import LEVELS, QUANTILES, pinball, quantile_loss
 
 HAS_POINT_ERROR = f"actual IS NOT NULL AND {is_finite('mean')}"
@@ -70,7 +70,7 @@ def best_by_item(matched: DataFrame) -> DataFrame:
         weighted_quantile_loss(matched, ["item_id"])
         .select(
             "item_id",
-            *named(n_models=f"count(*) OVER ({field} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"),
+            *named(n_models=f"count(*) OVER ({field} {ALL_ROWS})"),
             "model_name",
             "wql",
             "n_points",
@@ -99,7 +99,8 @@ def calibration(matched: DataFrame) -> DataFrame:
         .agg(*named(levels=f"array({levels})"))
         .selectExpr("model_name", "inline(levels)")
         .where("n_points > 0")
-        .selectExpr("model_name", "level_pct", "n_points", "n_below", "n_below / n_points AS observed_share", "pinball_loss")
+        .selectExpr("*", "n_below / n_points AS observed_share")
+        .select("model_name", "level_pct", "n_points", "n_below", "observed_share", "pinball_loss")
     )
 
 

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.calendar import DAY, Frequency
-from ratecast.functions.expressions import finite_or_null, is_finite, named, not_null, quoted, steady_mean
+from ratecast.functions.expressions import ALL_ROWS, finite_or_null, is_finite, named, not_null, quoted, steady_mean
 from ratecast.settings import SeriesSpec
 from ratecast.sources.tables import require_columns
 
 HAS_KEYS = not_null("item_id", "ts")
 
+# Windows over one series. The second is ordered too, so that both are served by one sort.
+IN_TIME = "PARTITION BY item_id ORDER BY ts"
+WHOLE_ITEM = f"{IN_TIME} {ALL_ROWS}"
+
 
 def bind_columns(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = ()) -> DataFrame:
     """All rows as ``item_id``, ``ts`` and ``value``, plus the ``inputs`` as doubles ``x0``, ``x1``, ...
@@ -83,14 +87,20 @@ def model_panel(table: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
     return periods.drop(*past).join(periods.select("item_id", *named(ts=later), *past), ["item_id", "ts"], "full")
 
 
-def fill_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_period(series: DataFrame, frequency: Frequency) -> DataFrame:
+    """The series with the number of each ``period``."""
+    return series.selectExpr("*", f"{frequency.period('ts')} AS period")
+
+
+def fill_periods(rows: DataFrame, keys: Sequence[str], longest_lag: int | None = None) -> DataFrame:
     """Repeat each row for the empty periods up to its group's next row, advancing its ``period``.
 
-    ``age`` is 0 on the original rows and counts up through a gap.
+    ``age`` is 0 on the original rows and counts up through a gap. Where the filling only serves
+    lags up to ``longest_lag``, longer gaps look the same to those, and get just that many rows.
     """
-    following = f"lead(period) OVER (PARTITION BY {', '.join(keys)} ORDER BY period)"
+    gap = f"coalesce(lead(period) OVER (PARTITION BY {', '.join(keys)} ORDER BY period) - period - 1, 0)"
     return (
-        rows.selectExpr("*", f"coalesce({following} - period - 1, 0) AS gap")
+        rows.select("*", *named(gap=f"least({gap}, {longest_lag})" if longest_lag else gap))
         .selectExpr("*", "explode(sequence(0, gap)) AS age")
         .withColumn("period", F.expr("period + age"))
         .drop("gap")
@@ -99,7 +109,7 @@ def fill_periods(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def regularize(series: DataFrame, frequency: Frequency = DAY) -> DataFrame:
     """One row per period between an item's first and last; gaps carry the last value forward."""
-    return fill_periods(series.selectExpr("*", f"{frequency.period('ts')} AS period"), ["item_id"]).select(
+    return fill_periods(with_period(series, frequency), ["item_id"]).select(
         "item_id",
         *named(ts=frequency.start("period"), value="value", n_rows="if(age = 0, n_rows, 0)", is_filled="age > 0"),
         "age",

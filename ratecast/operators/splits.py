@@ -11,12 +11,9 @@ from ratecast.functions.expressions import double, named
 from ratecast.operators.gaps import rows_per_period
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ranking import number_rows
-from ratecast.operators.series import HAS_KEYS
+from ratecast.operators.series import HAS_KEYS, IN_TIME, WHOLE_ITEM
 from ratecast.settings import require_fraction
 
-_IN_TIME = "PARTITION BY item_id ORDER BY ts"
-_WHOLE_ITEM = f"{_IN_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
 
 class Split(NamedTuple):
     """The two sides of a split, as separate tables."""
@@ -55,7 +52,8 @@ def split_sizes(rows: DataFrame, test_size: float) -> DataFrame:
 
 def number_series(series: DataFrame) -> DataFrame:
     """Add ``n_history``, the item's values up to and including the row, and ``n_total``, all of them."""
-    return series.select("*", *named(n_history=f"row_number() OVER ({_IN_TIME})", n_total=f"count(*) OVER ({_WHOLE_ITEM})"))
+    counts = named(n_history=f"row_number() OVER ({IN_TIME})", n_total=f"count(*) OVER ({WHOLE_ITEM})")
+    return series.select("*", *counts)
 
 
 def split_series(series: DataFrame, test_size: float) -> DataFrame:
@@ -71,7 +69,7 @@ def earliest_rows(rows: DataFrame, max_rank: float) -> DataFrame:
     item's rows are ever sorted.
     """
     keyed = _keyed_rows(rows)
-    rank = f"(sum(n) OVER ({_IN_TIME}) - n) / greatest(sum(n) OVER ({_WHOLE_ITEM}) - 1, 1)"
+    rank = f"(sum(n) OVER ({IN_TIME}) - n) / greatest(sum(n) OVER ({WHOLE_ITEM}) - 1, 1)"
     ranks = (
         keyed.groupBy("item_id", "ts")
         .agg(*named(n="count(*)"))
@@ -83,7 +81,7 @@ def earliest_rows(rows: DataFrame, max_rank: float) -> DataFrame:
 
 def earliest_periods(series: DataFrame, max_rank: float) -> DataFrame:
     """The part of each series whose percent rank by time is at most ``max_rank``."""
-    ranked = series.selectExpr("*", f"percent_rank() OVER ({_IN_TIME}) AS time_rank")
+    ranked = series.selectExpr("*", f"percent_rank() OVER ({IN_TIME}) AS time_rank")
     return ranked.where(f"time_rank <= {double(max_rank)}").drop("time_rank")
 
 

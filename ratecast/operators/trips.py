@@ -154,7 +154,8 @@ def current_records(records: DataFrame) -> DataFrame:
                 first_loaded_at="min(first_loaded_at)",
             )
         )
-        .select("trip_id", "latest.user_id", "latest.trip_date", "latest.rider_note", "latest.loaded_at", "first_loaded_at")
+        .select("trip_id", "latest.*", "first_loaded_at")
+        .select("trip_id", "user_id", "trip_date", "rider_note", "loaded_at", "first_loaded_at")
     )
 
 

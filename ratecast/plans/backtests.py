@@ -35,7 +35,11 @@ _MIN_HISTORY = 3
 
 
 def backtest_windows(
-    spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), backtest: BacktestSettings = BacktestSettings()
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    backtest: BacktestSettings = BacktestSettings(),
 ) -> DataFrame:
     """Describe each backtest window of each series: its expanding history and the test days after it."""
     layout = lay_out(read_series(spark, source, spec), backtest)
@@ -60,7 +64,11 @@ def backtest_future_covariates(
 
 
 def baseline_backtest(
-    spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), backtest: BacktestSettings = BacktestSettings()
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    backtest: BacktestSettings = BacktestSettings(),
 ) -> DataFrame:
     """Backtest four baselines, log their RMSE by window and on average, and return every forecast."""
     models = [Naive, SeasonalNaive, Average, Drift]
@@ -89,7 +97,11 @@ def backtest_settings_comparison(
 
 
 def baseline_leaderboard(
-    spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), backtest: BacktestSettings = BacktestSettings()
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    backtest: BacktestSettings = BacktestSettings(),
 ) -> DataFrame:
     """Rank three baselines by weighted quantile loss on the last training values of every series.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import asdict
+from functools import partial
 from importlib import resources
 from pathlib import Path
 
@@ -60,7 +61,9 @@ def sql_extract(
     return StoredTable(spark, output_dir, table_name).replace(rows)
 
 
-def approx_control_daily_rate(spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()) -> DataFrame:
+def approx_control_daily_rate(
+    spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()
+) -> DataFrame:
     """Estimate the control group's daily rate from sketches, which spares shuffling the trip ids.
 
     Cohort sizes are exact, because crediting the trips needs the distinct members anyway.
@@ -93,7 +96,8 @@ def arm_daily_rate(spark: SparkSession, source: str, *, cohort: CohortSettings =
 
 def cohort_sizes_by_arm(spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()) -> DataFrame:
     """Count the assigned and the eligible users of every date and arm, and those drawn for two arms."""
-    return cohorts.arm_sizes(read_table(spark, source, "assignments"), read_table(spark, source, "eligible_users"), cohort)
+    data = ExperimentData(spark, source, cohort)
+    return cohorts.arm_sizes(data.table("assignments"), data.table("eligible_users"), cohort)
 
 
 def cohort_day_coverage(spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()) -> DataFrame:
@@ -114,11 +118,13 @@ def cohort_response_curve(spark: SparkSession, source: str, *, cohort: CohortSet
     return rates.response_curve(data.trips_of(members), members, cohort)
 
 
-def cohort_calendar_activity(spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()) -> DataFrame:
+def cohort_calendar_activity(
+    spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()
+) -> DataFrame:
     """Follow each control cohort's riding over the whole range, beside riders who were never in one."""
     data = ExperimentData(spark, source, cohort)
     in_range = data.table("trips").where(cohort.in_range("trip_date"))
-    return rates.calendar_activity(trips.real_trips(in_range, data.table("test_trips")), data.control_members())
+    return rates.calendar_activity(in_range, data.table("test_trips"), data.control_members())
 
 
 def treatment_lift(spark: SparkSession, source: str, *, cohort: CohortSettings = CohortSettings()) -> DataFrame:
@@ -153,6 +159,7 @@ def approx_rolling_riders(
 
 def source_quality_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check the raw experiment tables for repeats, null keys, conflicts and ids that match nothing."""
-    of_trips = audit.audit_trips(read_table(spark, source, "trips"), read_table(spark, source, "test_trips"))
-    of_users = audit.audit_assignments(read_table(spark, source, "assignments"), read_table(spark, source, "eligible_users"))
+    table = partial(read_table, spark, source)
+    of_trips = audit.audit_trips(table("trips"), table("test_trips"))
+    of_users = audit.audit_assignments(table("assignments"), table("eligible_users"))
     return of_trips.unionByName(of_users)

@@ -47,7 +47,7 @@ def quantile_loss_leaderboard(spark: SparkSession, source: str, *, output_dir: s
     board = materialize(scoring.leaderboard(_matched(spark, source)))
     if board.isEmpty():
         raise ValueError("The leaderboard is empty: no forecast has nine quantiles and a non-zero actual")
-    return StoredTable(spark, output_dir, "leaderboard").replace(board.sortWithinPartitions("model_rank"), file_format="json")
+    return StoredTable(spark, output_dir, "leaderboard").replace(board.orderBy("model_rank"), file_format="json")
 
 
 def run_metrics_log(
@@ -102,7 +102,8 @@ def ensemble_weight_search(spark: SparkSession, source: str, *, picks: int = ens
     points, names = ensemble.side_by_side(read_table(spark, source, "forecast_log"), read_series(spark, source))
     found = ensemble.select_greedily(points, names, ensemble.METRICS["WQL"], picks)
     rows = [(name, found.weights[name], found.own_losses[name], found.loss, found.n_points) for name in names if found]
-    return local_table(spark, rows, "model_name string, weight double, own_loss double, ensemble_loss double, n_points bigint")
+    schema = "model_name string, weight double, own_loss double, ensemble_loss double, n_points bigint"
+    return local_table(spark, rows, schema)
 
 
 def ensemble_forecast(spark: SparkSession, source: str, *, first_window: int = 2) -> DataFrame:
@@ -114,7 +115,9 @@ def ensemble_forecast(spark: SparkSession, source: str, *, first_window: int = 2
     return ensemble.combine(read_forecasts(spark, source).where(F.col("window_no") >= first_window), weights)
 
 
-def backtest_overlay(spark: SparkSession, source: str, *, history: int = 30, output_dir: str | None = None) -> DataFrame:
+def backtest_overlay(
+    spark: SparkSession, source: str, *, history: int = 30, output_dir: str | None = None
+) -> DataFrame:
     """Store the data of the backtest charts: ``history`` days of actuals, then each forecast and its band."""
     overlay = overlays.backtest_overlay(read_forecasts(spark, source), read_series(spark, source), history)
     return store_charts(StoredTable(spark, output_dir, "backtest_charts"), overlay)

@@ -42,7 +42,8 @@ SELECT item_id, model_name, window_no, ts, status, {_finite("mean")} AS mean, {S
 WINDOW_RMSE = f"""
 WITH {SCORED}
 FROM window_errors
-JOIN (SELECT model_name, count(*) AS n_windows, avg(rmse) AS avg_rmse FROM window_errors GROUP BY ALL) USING (model_name)"""
+JOIN (SELECT model_name, count(*) AS n_windows, avg(rmse) AS avg_rmse FROM window_errors GROUP BY ALL)
+    USING (model_name)"""
 
 QUANTILE_LOSS_LEADERBOARD = f"WITH {SCORED} SELECT *, model_rank = 1 AS is_best FROM ranking"
 
@@ -83,7 +84,8 @@ FROM matched WHERE isfinite(mean) GROUP BY ALL"""
 SCALED_ERROR_METRICS = f"""
 WITH {SCORED},
 scales AS (
-    SELECT a.item_id, avg(abs(a.y - b.y)) AS scale FROM series a JOIN series b ON a.item_id = b.item_id AND a.ts = b.ts + 7
+    SELECT a.item_id, avg(abs(a.y - b.y)) AS scale
+    FROM series a JOIN series b ON a.item_id = b.item_id AND a.ts = b.ts + 7
     WHERE a.ts <= (SELECT min(origin_date) FROM forecast_log f WHERE f.item_id = a.item_id) GROUP BY ALL
 )
 SELECT model_name, item_id, count(*) AS n_scored, avg(abs(mean - y)) AS mae,
@@ -117,7 +119,8 @@ SELECT * EXCLUDE (sorted), {SORTED_NINE} FROM combined"""
 BACKTEST_OVERLAY = f"""
 WITH {SCORED},
 charts AS (
-    SELECT model_name, item_id, window_no, min(ts) AS forecast_start, max(ts) AS forecast_end FROM forecasts GROUP BY ALL
+    SELECT model_name, item_id, window_no, min(ts) AS forecast_start, max(ts) AS forecast_end
+    FROM forecasts GROUP BY ALL
 ),
 days AS (
     SELECT *, unnest(generate_series(forecast_start - 30, forecast_end, INTERVAL 1 DAY))::DATE AS ts FROM charts

@@ -132,14 +132,21 @@ def exp_smoothing_forecast(
     return restore_names(forecast.select(*_STEP, "state.alpha", "state.sse", "mean", "std_error"), spec)
 
 
-def theta_forecast(spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), horizon: int = 10) -> DataFrame:
+def theta_forecast(
+    spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), horizon: int = 10
+) -> DataFrame:
     """Forecast every series by the Theta method: smoothing plus half the trend, adjusted for weekdays."""
     forecast = fit_and_forecast(read_series(spark, source, spec), Theta(Task(spec.grid, horizon)))
     return restore_names(forecast.select(*_STEP, "state.alpha", "state.slope", "mean"), spec)
 
 
 def seasonal_smoothing_forecast(
-    spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), horizon: int = 10, history_end: date = HISTORY_END
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    horizon: int = 10,
+    history_end: date = HISTORY_END,
 ) -> DataFrame:
     """Forecast the days after ``history_end`` by seasonal smoothing, with an 80% band, beside the actuals.
 

@@ -44,7 +44,8 @@ def forest_train_evaluate(
     folder = output_folder(spark, output_dir)
     versions = Versions(spark, folder, model_name)
     saved = versions.new_folder()
-    versions.publish({"folder": saved, **train_next_day_forest(train, seed).save(f"{versions.path}/{saved}")})
+    notes = train_next_day_forest(train, seed).save(f"{versions.path}/{saved}")
+    versions.publish({"attachments": [saved], "notes": notes})
 
     predicted = load_forest(spark, folder, model_name).predict(test).withColumnRenamed("value", "actual")
     result = materialize(predicted.select("item_id", "ts", "actual", "lag_1", "rolling_mean_7", "prediction"))
@@ -56,8 +57,8 @@ def forest_train_evaluate(
 def load_forest(spark: SparkSession, output_dir: str, model_name: str) -> TrainedForest:
     """The model that ``forest_train_evaluate`` stored. It predicts from unscaled lag features."""
     versions = Versions(spark, output_dir, model_name)
-    notes = versions.require_latest()
-    return TrainedForest.load(f"{versions.path}/{notes['folder']}", notes)
+    record = versions.require_latest()
+    return TrainedForest.load(f"{versions.path}/{record['attachments'][0]}", record["notes"])
 
 
 def forest_multi_step_forecast(

@@ -56,7 +56,11 @@ def regularize_daily(spark: SparkSession, source: str, *, spec: SeriesSpec = Ser
 
 
 def resample_week_month(
-    spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), frequencies: tuple[str, ...] = ("week", "month")
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    frequencies: tuple[str, ...] = ("week", "month"),
 ) -> DataFrame:
     """Average every series into weeks and into months, with no holes in either grid."""
     series = read_series(spark, source, spec)

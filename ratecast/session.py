@@ -74,10 +74,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of rows as a DataFrame, handed over through Arrow so that no Python worker starts."""
+    """A handful of rows as a DataFrame that keeps their order. Arrow spares starting a Python worker."""
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
 def map_batches(

@@ -3,7 +3,8 @@
 Spark writes the rows of each change to a new folder below ``<name>/data``. The change takes effect
 when a small numbered file in ``<name>/versions`` lists that folder. A job that stops half-way thus
 leaves the previous version readable, and a job may read the table that it is replacing. Nothing is
-ever deleted; ``live_folders`` tells a retention job what to keep. A name has one writer at a time.
+ever deleted; ``Versions.live_folders`` tells a retention job what to keep. A name has one writer at
+a time.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ class Versions:
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
         return record
 
+    def live_folders(self) -> list[str]:
+        """The folders that the current record lists, as ``parts`` or as ``attachments``."""
+        record = self.require_latest()
+        return [f"{self.path}/{folder}" for folder in record.get("parts", []) + record.get("attachments", [])]
+
     def publish(self, record: dict) -> None:
         self._records.create_text(f"{self._count() + 1}.json", json.dumps(record, default=str))
 
@@ -81,10 +87,6 @@ class StoredTable:
     def has_batch(self, batch: int) -> bool:
         return batch <= (self.versions.latest() or {}).get("batch", -1)
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current rows."""
-        return [self._path(part) for part in self.versions.require_latest()["parts"]]
-
     def read(self) -> DataFrame:
         record = self.versions.require_latest()
         return self._combine(record, record["parts"])
@@ -96,11 +98,15 @@ class StoredTable:
         notes: dict | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        attachments: Sequence[str] = (),
     ) -> DataFrame:
-        """Make the rows the whole table, and return them as read back."""
+        """Make the rows the whole table, and return them as read back.
+
+        ``attachments`` are folders from ``Versions.new_folder`` with other files that belong to the rows.
+        """
         part = self._write(rows, file_format, partition_by)
-        record = {"schema": rows.schema.jsonValue(), "format": file_format, "parts": [part], "notes": notes or {}}
-        self.versions.publish(record)
+        record = {"schema": rows.schema.jsonValue(), "format": file_format, "parts": [part]}
+        self.versions.publish({**record, "notes": notes or {}, "attachments": list(attachments)})
         return self._scan(record, part)
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> None:

@@ -22,7 +22,7 @@ def run_sql(sql: str, source: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-12) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree; doubles may differ by rounding."""
     actual, expected = (_in_order(table) for table in (actual, expected))
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
@@ -31,7 +31,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {field.name}"
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=tolerance, err_msg=field.name)
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=field.name)
         else:
             assert ours.equals(theirs), f"values differ in {field.name}"
 

@@ -36,7 +36,9 @@ def planted_rows():
 def planted(spark, tmp_path_factory):
     """Runs a job on one planted series and several degenerate ones, all with the same stored models."""
     folder = tmp_path_factory.mktemp("planted")
-    degenerate = [[0.1] * 60, [5], range(33), [np.nan] * 40, range(60), np.resize(WEEKLY_PATTERN, 70), [0] * 40 + [1] * 20]
+    unfittable = [[0.1] * 60, [5], range(33), [np.nan] * 40]
+    noiseless = [range(60), np.resize(WEEKLY_PATTERN, 70), [0] * 40 + [1] * 20, np.arange(60) == HOLIDAYS[0]]
+    degenerate = unfittable + noiseless
     rows = planted_rows() + [row for item, values in enumerate(degenerate, 2) for row in series_rows(item, values)]
     source = write_tables(folder, daily_series=rows, holidays=[("TW", day(n), "feast") for n in HOLIDAYS])
     return lambda job, **settings: frame(job(spark, source, output_dir=source, **settings))
@@ -69,7 +71,7 @@ def test_the_one_step_errors_are_those_of_the_plain_recursion():
     fit = fit_arima(values)
     signal, errors = np.diff(values, fit.d) - fit.mean, []
     for t, value in enumerate(signal):
-        expected = sum(w * x for w, x in zip(fit.ar, signal[:t][::-1])) + sum(w * e for w, e in zip(fit.ma, errors[::-1]))
+        expected = sum(w * x for w, x in [*zip(fit.ar, signal[:t][::-1]), *zip(fit.ma, errors[::-1])])
         errors.append(value - expected)
     np.testing.assert_allclose(fit.errors[fit.d :], errors, atol=1e-8)
 
@@ -81,7 +83,11 @@ def test_both_forms_of_the_stationarity_statistic_agree(spark):
 
 
 def test_forecasts_follow_the_recursion_of_the_stored_state(spark):
-    shapes = [simulate(7, 200, ar=0.5, ma=0.6), np.cumsum(simulate(8, 200, ma=-0.6) + 0.3), np.arange(80) ** 2 + simulate(9, 80)]
+    shapes = [
+        simulate(7, 200, ar=0.5, ma=0.6),
+        np.cumsum(simulate(8, 200, ma=-0.6) + 0.3),
+        np.arange(80) ** 2 + simulate(9, 80),
+    ]
     rows = [row for item, values in enumerate(shapes) for row in series_rows(item, values)]
     steps = fit_and_forecast(as_series(spark, rows), arima.Arima(Task(horizon=8))).orderBy("item_id", "step").collect()
     assert {row.state.d for row in steps} == {0, 1, 2}
@@ -106,13 +112,14 @@ def test_trend_weekdays_and_holidays_are_recovered(planted):
 def test_degenerate_series_fall_back_or_fit_without_failing(planted):
     forecast = planted(jobs.arima_forecast, horizon=3, confidence=0.5)
     assert np.isfinite(forecast[["mean", "std_error", "lower", "upper"]]).all(axis=None)
-    assert forecast.query("status == 'fallback'").groupby("item_id")["mean"].agg(set).to_dict() == {2: {0.1}, 3: {5}, 4: {25}}
+    fallbacks = forecast.query("status == 'fallback'").groupby("item_id")["mean"].agg(set)
+    assert fallbacks.to_dict() == {2: {0.1}, 3: {5}, 4: {25}}
     assert list(forecast.query("item_id == 6")["mean"]) == pytest.approx([48, 49, 50], abs=0.5)
     assert list(forecast.upper - forecast["mean"]) == pytest.approx(list(0.67449 * forecast.std_error), abs=1e-5)
     models = planted(jobs.arima_diagnostics).set_index("item_id")
-    assert list(models.index) == [1, 2, 3, 4, 6, 7, 8]
+    assert list(models.index) == [1, 2, 3, 4, 6, 7, 8, 9]
     assert models.loc[[2, 3, 4], "p":].isna().all(axis=None)
-    assert np.isfinite(models.aic[[1, 6, 7, 8]]).all()
+    assert np.isfinite(models.aic[[1, 6, 7, 8, 9]]).all()
 
 
 def test_neither_other_items_nor_held_out_values_affect_a_model(spark, planted, tmp_path):

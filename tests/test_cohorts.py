@@ -17,7 +17,7 @@ TWO_WEEKS = CohortSettings(first_day=day(1), last_day=day(14))
 OVERLAPPING = {
     "assignments": [
         (user, day(start), arm)
-        for user, start, arm in [(1, 1, CONTROL)] * 2 + [(2, 1, CONTROL), (3, 1, "offer"), (4, 1, CONTROL), (1, 5, CONTROL)]
+        for user, start, arm in zip([1, 1, 2, 3, 4, 1], [1, 1, 1, 1, 1, 5], [CONTROL] * 3 + ["offer"] + [CONTROL] * 2)
     ],
     "eligible_users": [(user, day(start)) for user, start in [(1, 1), (1, 1), (2, 1), (3, 1), (1, 5)]],
     "trips": [

@@ -42,7 +42,7 @@ def test_the_leaderboard_is_json_in_rank_order_and_an_empty_one_does_not_replace
     evaluation.quantile_loss_leaderboard(spark, flat_forecasts(tmp_path / "a", 4, z=4, b=5, B=5), output_dir=output)
     with pytest.raises(ValueError, match="empty"):
         evaluation.quantile_loss_leaderboard(spark, flat_forecasts(tmp_path / "b", 0, z=4), output_dir=output)
-    (folder,) = StoredTable(spark, output, "leaderboard").live_folders()
+    (folder,) = StoredTable(spark, output, "leaderboard").versions.live_folders()
     (file,) = Path(folder).glob("*.json")
     assert [json.loads(line)["model_name"] for line in file.read_text().splitlines()] == ["z", "B", "b"]
 
@@ -52,15 +52,18 @@ def test_logging_a_run_again_replaces_only_that_run(spark, tmp_path):
     two_models, one_model = flat_forecasts(tmp_path / "a", 4, near=5, far=7), flat_forecasts(tmp_path / "b", 4, far=6)
     for source, run_id in [(two_models, "first"), (two_models, "second"), (one_model, "first")]:
         logged = evaluation.run_metrics_log(spark, source, experiment="trial", run_id=run_id, output_dir=output)
-    assert rows_of(logged, "metric_key", "metric_value") == [("ag_best_score", -0.5), ("far_avg_rmse", 2), ("far_window_rmse", 2)]
+    metrics = dict(rows_of(logged, "metric_key", "metric_value"))
+    assert (logged.count(), metrics) == (3, {"ag_best_score": -0.5, "far_avg_rmse": 2, "far_window_rmse": 2})
     runs = RunLog(spark, output)
     assert runs.metrics_of("trial", "second").count() == 5
-    assert rows_of(runs.tags().where("tag = 'ag_best_model'"), "run_id", "tag_value") == [("first", "far"), ("second", "near")]
+    winners = runs.tags().where("tag = 'ag_best_model'")
+    assert rows_of(winners, "run_id", "tag_value") == [("first", "far"), ("second", "near")]
 
 
 def test_validation_stores_every_forecast_in_exactly_one_table(spark, odd_tables, tmp_path):
     checked = evaluation.forecast_log_validation(spark, odd_tables, output_dir=str(tmp_path))
-    usable, quarantine = (StoredTable(spark, str(tmp_path), name).read() for name in ("usable_forecasts", "forecasts_quarantine"))
+    usable = StoredTable(spark, str(tmp_path), "usable_forecasts").read()
+    quarantine = StoredTable(spark, str(tmp_path), "forecasts_quarantine").read()
     assert usable.count() + quarantine.count() == checked.count()
     assert rows_of(quarantine.select("reason").distinct()) == [("incomplete",), ("no_mean",)]
     assert not quarantine.where("isnan(mean)").isEmpty()

@@ -14,7 +14,7 @@ def sql_of(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-each_job = pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)], ids=lambda job: job.__name__)
+each_job = pytest.mark.parametrize("job", list(filter(sql_of, all_jobs().values())), ids=lambda job: job.__name__)
 
 
 @each_job

@@ -65,7 +65,8 @@ def test_past_covariates_reach_a_model_only_after_the_horizon(spark):
     rows = series_rows(1, [1, 2], [10, 20], [100, 200])
     table = local_table(spark, rows, "item_id int, ts date, trip_per_user double, known double, past double")
     panel = model_panel(table, SeriesSpec(known_covariates=("known",), past_covariates=("past",)), horizon=1)
-    assert rows_of(panel, "ts", "value", "x0", "x1") == [(day(0), 1, 10, None), (day(1), 2, 20, 100), (day(2), None, None, 200)]
+    expected = [(day(0), 1, 10, None), (day(1), 2, 20, 100), (day(2), None, None, 200)]
+    assert rows_of(panel, "ts", "value", "x0", "x1") == expected
 
 
 def test_one_item_hides_the_gap_of_another_only_in_the_table_wide_check(spark, tmp_path):
@@ -97,7 +98,11 @@ def test_times_are_read_strictly(spark):
 
 def test_bad_deliveries_are_quarantined_with_their_raw_values(spark, tmp_path):
     good = (1, 7, "2026-02-16", 10, 0.5, moment(0))
-    bad = [(2, None, "soon", 10, 0.5, moment(0)), (3, 7, "soon", 10, None, moment(0)), (4, *good[1:4], math.inf, moment(0))]
+    bad = [
+        (2, None, "soon", 10, 0.5, moment(0)),
+        (3, 7, "soon", 10, None, moment(0)),
+        (4, 7, "2026-02-16", 10, math.inf, moment(0)),
+    ]
     series.series_feed_load(spark, write_tables(tmp_path, series_feed=[good, *bad] * 2), output_dir=str(tmp_path))
     assert rows_of(StoredTable(spark, str(tmp_path), "deliveries").read()) == [(1, "7", datetime(2026, 2, 16), 10, 0.5)]
     assert rows_of(StoredTable(spark, str(tmp_path), "deliveries_quarantine").read()) == [
@@ -115,5 +120,6 @@ def test_merging_is_the_same_in_any_order_and_when_repeated(spark, tmp_path):
     for number, feed in enumerate([newer, older, newer + older]):
         source = write_tables(tmp_path / str(number), daily_series=series_rows(1, [1, 2]), series_feed=feed)
         merged = series.series_upsert(spark, source, output_dir=output)
-    assert rows_of(merged) == [(1, day(0), 1, None, "kept"), (1, day(1), 20, 1, "updated"), (1, day(2), 31, 4, "inserted")]
+    expected = [(1, day(0), 1, None, "kept"), (1, day(1), 20, 1, "updated"), (1, day(2), 31, 4, "inserted")]
+    assert rows_of(merged) == expected
     assert rows_of(StoredTable(spark, output, "merged_series_quarantine").read(), "delivery_id") == [(9,)]

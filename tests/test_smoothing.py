@@ -29,7 +29,8 @@ def test_gaps_do_not_shift_weekdays_later_values_are_unseen_and_odd_series_fall_
     source = write_tables(tmp_path, daily_series=rows)
     forecast = frame(seasonal_smoothing_forecast(spark, source, horizon=7, history_end=day(69)))
     assert list(forecast.query("status == 'fitted'")["mean"]) == pytest.approx(50 + WEEKLY_PATTERN, abs=0.2)
-    assert forecast.query("status == 'fallback'").groupby("item_id")["mean"].agg(set).to_dict() == {2: {26}, 3: {0.1}, 4: {7}}
+    fallbacks = forecast.query("status == 'fallback'").groupby("item_id")["mean"].agg(set)
+    assert fallbacks.to_dict() == {2: {26}, 3: {0.1}, 4: {7}}
     assert forecast["mean"].between(forecast.q10, forecast.q90).all()
 
 
@@ -54,7 +55,8 @@ def test_results_do_not_depend_on_how_series_are_batched(spark, configure, monke
 def test_a_state_at_an_earlier_origin_is_that_of_the_shorter_series(spark):
     series = as_series(spark, series_rows(1, weekly_values(np.random.default_rng(3), 80, slope=0.1)))
     models = [Theta(Task()), SeasonalSmoothing(Task())]
-    earlier = fitting.fit_states(series, models, f"ts IN (DATE '{day(50)}', DATE '{day(79)}')").orderBy("origin").limit(1)
+    both = fitting.fit_states(series, models, f"ts IN (DATE '{day(50)}', DATE '{day(79)}')")
+    earlier = both.orderBy("origin").limit(1)
     shorter = fitting.fit_states(series.where(f"ts <= DATE '{day(50)}'"), models)
     figures = ["origin", "theta_state.slope", "theta_state.sse", "seasonal_smoothing_state.level"]
     assert_same_rows(earlier.select(figures), shorter.select(figures))

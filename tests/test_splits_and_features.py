@@ -14,7 +14,9 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import as_series, day, series_rows, write_tables
 
 
-@pytest.mark.parametrize(("n_rows", "test_size", "n_train"), [(182, 0.1, 163), (11, 0.2, 8), (1, 0.1, 0), (90, 0.3, 62), (10, 0.9, 0)])
+@pytest.mark.parametrize(
+    ("n_rows", "test_size", "n_train"), [(182, 0.1, 163), (11, 0.2, 8), (1, 0.1, 0), (90, 0.3, 62), (10, 0.9, 0)]
+)
 def test_the_training_size_is_a_truncated_double(spark, n_rows, test_size, n_train):
     flagged = splits.split_rows_by_item(as_series(spark, series_rows(1, range(n_rows))), test_size)
     assert rows_of(flagged, "ts", "is_train") == [(day(n), n < n_train) for n in range(n_rows)]
@@ -58,7 +60,8 @@ def test_the_feature_view_drops_its_warm_up_rows(spark, tmp_path):
     source = write_tables(tmp_path, daily_series=series_rows(1, range(1, 11)) + series_rows(2, range(7)))
     features.lag_feature_view(spark, source, view_name="ten_days")
     spread = pytest.approx(2.160247)
-    assert rows_of(spark.table("ten_days")) == [(1, day(n - 1), n, n - 6, n - 1, n - 7, n - 4, spread) for n in (8, 9, 10)]
+    expected = [(1, day(n - 1), n, n - 6, n - 1, n - 7, n - 4, spread) for n in (8, 9, 10)]
+    assert rows_of(spark.table("ten_days")) == expected
 
 
 def test_the_stored_scaler_repeats_the_transform(spark, odd_tables, tmp_path):

@@ -35,7 +35,12 @@ def stop_at(monkeypatch):
     ("job", "sql", "streamed", "result_table"),
     [
         (cohorts.stream_control_daily_rate, cohorts_sql.STREAM_CONTROL_DAILY_RATE, ["trips"], "streamed_daily_rate"),
-        (cohorts.stream_cohort_sizes, cohorts_sql.STREAM_COHORT_SIZES, ["assignments", "eligible_users"], "streamed_cohort_sizes"),
+        (
+            cohorts.stream_cohort_sizes,
+            cohorts_sql.STREAM_COHORT_SIZES,
+            ["assignments", "eligible_users"],
+            "streamed_cohort_sizes",
+        ),
         (cohorts.stream_trip_ingest, cohorts_sql.STREAM_TRIP_INGEST, ["trips"], "clean_trips"),
         (series.stream_latest_features, series_sql.STREAM_LATEST_FEATURES, ["series_feed"], "latest_features"),
         (series.stream_forecast_monitor, series_sql.STREAM_FORECAST_MONITOR, ["series_feed"], "forecast_monitor"),
@@ -83,7 +88,7 @@ def test_loads_resume_after_a_stop_and_are_applied_once(spark, odd_tables, tmp_p
 
     expected = run_sql(cohorts_sql.INCREMENTAL_DAILY_RATE, odd_tables)
     assert_same_rows(run(), expected)
-    written = rates.live_folders()
+    written = rates.versions.live_folders()
     assert spark.read.parquet(written[-1]).count() == expected["last_load"].to_pylist().count(3) < expected.num_rows
     assert_same_rows(run(), expected)
-    assert rates.live_folders() == written
+    assert rates.versions.live_folders() == written
