@@ -74,10 +74,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def job_keywords(job: Job, options: dict[str, object]) -> dict[str, object]:
     """The job's keyword arguments for flat options; whatever is not named keeps the job's default."""
-    unknown = set(options) - {name for name, _, _ in _options(job)}
+    kinds = {name: kind for name, kind, _ in _options(job)}
+    unknown = options.keys() - kinds
     if unknown:
         raise ValueError(f"{job.__name__} has no settings {sorted(unknown)}")
-    values = {name: tuple(value) if isinstance(value, list) else value for name, value in options.items()}
+    values = {name: _convert(value, kinds[name]) for name, value in options.items()}
     keywords = {}
     for name, default in (job.__kwdefaults__ or {}).items():
         if dataclasses.is_dataclass(default):
@@ -100,10 +101,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result-dir", help="store the whole result in this folder, under the job's name")
         for option, kind, default in _options(job):
             is_list = typing.get_origin(kind) is tuple
-            single = (typing.get_args(kind) or [kind])[0]
             command.add_argument(
                 f"--{option.replace('_', '-')}",
-                type=date.fromisoformat if single is date else single,
                 nargs="*" if is_list else None,
                 default=argparse.SUPPRESS,
                 help=f"default: {(' '.join(map(str, default)) or None) if is_list else default}",
@@ -111,6 +110,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _convert(value: object, kind: type) -> object:
+    """An option's value, from the command line or a file, as the type that its job declares."""
+    single = (typing.get_args(kind) or [kind])[0]
+    parse = date.fromisoformat if single is date else single
+    if typing.get_origin(kind) is tuple:
+        return tuple(parse(str(entry)) for entry in (value if isinstance(value, list) else [value]))
+    return parse(str(value))
+
+
 def _options(job: Job) -> Iterator[tuple[str, type, object]]:
     """The name, type and default of each of a job's settings that can be written as text."""
     kinds = typing.get_type_hints(job)

@@ -80,7 +80,7 @@ def day_coverage(cohort_members: DataFrame, cohort: CohortSettings, by: Sequence
         .groupBy(*by, "ts")
         .agg(
             *named(
-                n_cohorts="count(DISTINCT experiment_date)",
+                n_cohorts="bigint(size(collect_set(day_offset)))",
                 summed_size="sum(users)",
                 distinct_users="sum(if(day_offset < owned_days, users, 0))",
                 latest_cohort="max(experiment_date)",

@@ -11,7 +11,8 @@ WITH members AS (
     HAVING min(is_assignment) < max(is_assignment)
 ),
 
--- Joining on the day as well as the user spreads a heavy rider's trips over many tasks.
+-- Joining on the day as well as the user spreads a heavy rider's trips over many tasks, and adaptive
+-- execution splits any single day that is still too large.
 member_days AS (
     SELECT *, explode(sequence(experiment_date, date_add(experiment_date, :cohort_days - 1))) AS trip_date
     FROM members

@@ -1,4 +1,4 @@
-"""What the library needs from a Spark session: shared storage and a measure of parallelism."""
+"""Working with a Spark session: its settings, shared storage, parallelism and Python workers."""
 
 from __future__ import annotations
 
@@ -16,15 +16,19 @@ from pyspark.sql.types import StructType
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Settings that suit the jobs. Results are the same in a session without them.
+SESSION_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and micro-batches repeat many stages; these two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(name: str = "ratecast") -> SparkSession:
     """A session for running jobs. The master and the resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,8 +72,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many ways to split work whose cost lies in computing rather than in bytes."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many ways to split heavy work: over all cores, or the shuffle partitions if set higher."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

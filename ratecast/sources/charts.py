@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratecast.session import task_count
 from ratecast.sources.store import StoredTable
 
 
 def store_charts(table: StoredTable, overlay: DataFrame) -> DataFrame:
-    """Replace the table with the overlay: a folder for each model, its files sorted by item.
+    """Replace the table with the overlay: a folder for each model and bucket of items, sorted by item.
 
-    Folders are named by a hash, because a model's name may hold characters that paths cannot.
+    Buckets follow Spark's own hash partitioning, so that each task writes one file for each model.
     """
-    keyed = overlay.withColumn("model_key", F.xxhash64("model_name"))
-    ordered = keyed.repartition("model_key", "item_id").sortWithinPartitions("model_key", "item_id", "window_no", "ts")
-    return table.replace(ordered, partition_by=["model_key"]).drop("model_key")
+    n_buckets = task_count(overlay.sparkSession)
+    folders = _folders(F.col("model_name"), F.col("item_id"), n_buckets)
+    placed = overlay.repartition(n_buckets, "item_id").withColumns(folders)
+    ordered = placed.sortWithinPartitions(*folders, "item_id", "window_no", "ts")
+    return table.replace(ordered, partition_by=list(folders), notes={"n_buckets": n_buckets}).drop(*folders)
 
 
 def fetch_chart(table: StoredTable, model_name: str, item_id: object) -> DataFrame:
-    """The rows of one chart. Other models' folders are skipped, and other items' pages within files."""
-    return (
-        table.read()
-        .where(F.col("model_key") == F.xxhash64(F.lit(model_name)))
-        .where((F.col("model_name") == model_name) & (F.col("item_id") == item_id))
-        .drop("model_key")
-    )
+    """The rows of one chart, read from the one folder that holds them."""
+    rows = table.read()
+    model, item = F.lit(model_name), F.lit(item_id).cast(rows.schema["item_id"].dataType)
+    folders = _folders(model, item, table.notes()["n_buckets"])
+    for column, value in {**folders, "model_name": model, "item_id": item}.items():
+        rows = rows.where(F.col(column) == value)
+    return rows.drop(*folders)
+
+
+def _folders(model: Column, item: Column, n_buckets: int) -> dict[str, Column]:
+    """A model's folder is named by a hash, because its name may hold characters that paths cannot."""
+    return {"model_key": F.xxhash64(model), "item_bucket": F.pmod(F.hash(item), F.lit(n_buckets))}

@@ -88,10 +88,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     location = Location(spark, path)
     if not location.exists():
         return _conform(StoredTable(spark, source, name).read(), name)
-    # Without a modification time nothing would tell that a remembered schema is stale.
-    stamp = location.modified_at()
-    reader = spark.read.schema(_file_schema(spark, path, stamp)) if stamp else spark.read
-    return _conform(reader.parquet(path), name)
+    modified_at = location.modified_at()
+    if not modified_at:
+        return _conform(spark.read.parquet(path), name)
+    table = _first_read(spark, path, modified_at)
+    # A folder's time does not show files added to its subfolders, so only its schema is reused.
+    return _conform(table if location.is_file() else spark.read.schema(table.schema).parquet(path), name)
 
 
 def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -126,9 +128,9 @@ def _parquet_path(source: str, name: str) -> str:
 
 
 @lru_cache(maxsize=64)
-def _file_schema(spark: SparkSession, path: str, modified_at: int):
+def _first_read(spark: SparkSession, path: str, modified_at: int) -> DataFrame:
     """Reading a footer takes a Spark job, so it is done once for each version of a table."""
-    return spark.read.parquet(path).schema
+    return spark.read.parquet(path)
 
 
 def _conform(table: DataFrame, name: str) -> DataFrame:

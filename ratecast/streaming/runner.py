@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratecast.session import task_count
+from ratecast.sources.files import Location
 from ratecast.sources.store import StoredTable
 
 # No row is dropped for being late, so state is never evicted and must be free to outgrow the heap.
@@ -32,14 +34,17 @@ def keep_current(
     keeps looking for new files. Progress is kept with the table. After a stop Spark repeats the
     unfinished batch under the same number, so ``apply_batch`` must pass that number to its writes.
     """
+    spark, progress = rows.sparkSession, f"{table.versions.path}/progress"
+    if table.exists() and not Location(spark, progress).exists():
+        raise FileNotFoundError(f"{progress} is gone, so batches would be numbered anew; use a new output folder")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{table.versions.path}/progress")
+        .option("checkpointLocation", progress)
         .foreachBatch(apply_batch)
         .trigger(**trigger)
     )
-    with _defaults(rows.sparkSession, _STATE_ON_DISK):
+    with _defaults(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         query = writer.start()
     try:
         query.awaitTermination()

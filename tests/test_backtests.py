@@ -1,6 +1,7 @@
 """Sliding windows over series of uneven length."""
 
 import logging
+import random
 
 import pytest
 
@@ -31,6 +32,22 @@ def test_an_item_out_of_test_days_keeps_its_place_in_later_windows(spark, uneven
     assert rows_of(windows) == [(0, 2, 0, 2, day(1), 2, day(2), day(3), 2), (1, 2, 2, 4, day(3), 0, None, None, 0)]
 
 
+@pytest.mark.parametrize(("test_size", "horizon", "stride"), [(0.3, 1, 1), (0.5, 4, 3), (0.9, 3, 7), (0.25, 6, 2)])
+def test_windows_agree_with_slicing_each_series(spark, tmp_path, test_size, horizon, stride):
+    rng = random.Random(1)
+    days = {length: sorted(map(day, rng.sample(range(60), length))) for length in (1, 2, 3, 9, 20, 41)}
+    cuts = {item: int(len(own) * (1 - test_size)) for item, own in days.items()}
+    expected = []
+    for item, own in days.items():
+        for offset in range(0, 41 - cuts[41] - horizon + 1, stride):
+            history, future = own[: cuts[item] + offset], own[cuts[item] + offset :][:horizon]
+            scorable = [ts for ts in future if history and (ts - history[-1]).days <= horizon]
+            expected.append((item, offset, len(history), max(history, default=None), len(future), len(scorable)))
+    source = write_tables(tmp_path, daily_series=[(item, ts, 1.0) for item, own in days.items() for ts in own])
+    windows = backtests.backtest_windows(spark, source, backtest=BacktestSettings(test_size, horizon, stride))
+    assert rows_of(windows, "item_id", "start_offset", "n_history", "history_end", "n_future", "n_scorable") == expected
+
+
 def test_a_stride_longer_than_the_horizon_skips_days(spark, uneven):
     sparse = BacktestSettings(test_size=0.5, horizon=1, stride=3)
     future = backtests.backtest_future_covariates(spark, uneven, backtest=sparse)

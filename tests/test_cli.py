@@ -48,7 +48,10 @@ def test_the_example_configuration_is_valid():
     assert settings["training"].time_limit == 300
 
 
-@pytest.mark.parametrize(("text", "complaint"), [("horizont = 3", "horizont"), ('frequency = "Q"', "frequency 'Q'")])
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("horizont = 3", "horizont"), ("horizon = 2.5", "2.5"), ('frequency = "Q"', "frequency 'Q'")],
+)
 def test_bad_settings_are_reported_before_any_work(tmp_path, capsys, text, complaint):
     config = tmp_path / "job.toml"
     config.write_text(text)

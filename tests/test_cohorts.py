@@ -10,7 +10,7 @@ from ratecast.session import local_table
 from ratecast.sources.store import StoredTable
 from ratecast.sources.tables import read_table
 from tests.comparison import rows_of
-from tests.made_up import CONTROL, day, write_tables
+from tests.made_up import CONTROL, day, odd_rows, write_tables
 
 TWO_WEEKS = CohortSettings(first_day=day(1), last_day=day(14))
 
@@ -48,6 +48,22 @@ def test_overlapping_cohorts_repeat_a_day_and_days_without_trips_are_absent(spar
     assert [row.ts for row in result.collect()] == [ts for ts, _, _ in RATES]
 
 
+@pytest.mark.parametrize("cohort_days", [1, 3, 30])
+def test_attribution_agrees_with_checking_every_pair(spark, odd_tables, cohort_days):
+    rows, cohort = odd_rows(), CohortSettings(first_day=day(2), last_day=day(170), cohort_days=cohort_days)
+    in_range = set(map(day, range(2, 171)))
+    members = {row[:2] for row in rows["assignments"] if row[2] == CONTROL} & set(rows["eligible_users"])
+    expected = {
+        (trip, user, ts, start)
+        for trip, user, ts, *_ in rows["trips"]
+        if trip and user and ts in in_range and (trip,) not in rows["test_trips"]
+        for member, start in members
+        if member == user and start in in_range and 0 <= (ts - start).days < cohort_days
+    }
+    attributed = cohorts.attributed_trips(spark, odd_tables, cohort=cohort)
+    assert rows_of(attributed, "trip_id", "user_id", "trip_date", "experiment_date") == sorted(expected)
+
+
 def test_a_second_extract_replaces_the_first(spark, source, tmp_path):
     cohorts.control_daily_rate(spark, source, cohort=TWO_WEEKS, output_dir=str(tmp_path))
     other = CohortSettings(first_day=day(1), last_day=day(2), control_arm="offer", cohort_days=2)

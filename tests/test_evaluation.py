@@ -56,7 +56,7 @@ def test_logging_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert (logged.count(), metrics) == (3, {"ag_best_score": -0.5, "far_avg_rmse": 2, "far_window_rmse": 2})
     runs = RunLog(spark, output)
     assert runs.metrics_of("trial", "second").count() == 5
-    winners = runs.tags().where("tag = 'ag_best_model'")
+    winners = runs.tags().where("tag = 'best_model'")
     assert rows_of(winners, "run_id", "tag_value") == [("first", "far"), ("second", "near")]
 
 

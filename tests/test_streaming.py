@@ -65,6 +65,12 @@ def test_a_stream_survives_stops_on_either_side_of_a_write(spark, tmp_path, stop
     assert_same_rows(job(spark, source, output_dir=output), run_sql(sql, source))
 
 
+def test_a_table_that_has_lost_its_progress_is_not_silently_left_stale(spark, odd_tables, tmp_path):
+    StoredTable(spark, str(tmp_path), "clean_trips").append(spark.range(1), batch=5)
+    with pytest.raises(FileNotFoundError, match="progress"):
+        cohorts.stream_trip_ingest(spark, odd_tables, output_dir=str(tmp_path))
+
+
 def test_unusable_rows_are_quarantined(spark, odd_tables, tmp_path):
     cohorts.stream_trip_ingest(spark, odd_tables, output_dir=str(tmp_path))
     without_id = run_sql("SELECT *, 'null_trip_id' AS reason FROM trips WHERE trip_id IS NULL", odd_tables)
