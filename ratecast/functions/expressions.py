@@ -19,7 +19,7 @@ def named(**expressions: str) -> list[Column]:
 
 
 def double(number: float) -> str:
-    """A double literal. A bare ``0.1`` is a decimal in SQL, and rounds differently."""
+    """A double literal. A bare ``0.1`` is a decimal in SQL, which changes some results."""
     return f"{float(number)!r}D"
 
 

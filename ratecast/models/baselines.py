@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from ratecast.functions.calendar import Frequency
 from ratecast.functions.expressions import named
 from ratecast.models.base import Forecaster
-from ratecast.models.history import steps_ahead, with_period
+from ratecast.models.history import steps_ahead
+from ratecast.operators.series import by_item, with_period
 
 RECENT_SEASONS = 4
 
@@ -91,8 +92,7 @@ def recent_seasons(series: DataFrame, frequency: Frequency) -> DataFrame:
     recency = f"row_number() OVER (PARTITION BY item_id, {phase} ORDER BY period DESC)"
     by_phase = ", ".join(basis(f"if(recent_phase = {number}, value, NULL)") for number in range(frequency.season))
     return (
-        with_period(series, frequency)
-        .repartition("item_id")
+        with_period(by_item(series), frequency)
         .selectExpr("*", f"if({recency} <= {RECENT_SEASONS}, {phase}, NULL) AS recent_phase")
         .groupBy("item_id")
         .agg(*named(origin="max(period)", by_phase=f"array({by_phase})", overall=basis("value")))

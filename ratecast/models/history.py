@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import Frequency
 from ratecast.functions.expressions import named
-from ratecast.operators.series import with_period
+from ratecast.operators.series import by_item, with_period
 from ratecast.settings import require_positive
 
 _IN_TIME = "PARTITION BY item_id ORDER BY period"
@@ -47,7 +47,7 @@ def steps_ahead(origins: DataFrame, horizon: int, frequency: Frequency) -> DataF
 def _with_lags(series: DataFrame, frequency: Frequency) -> DataFrame:
     season = frequency.season
     season_ago = f"max(value) OVER ({_IN_TIME} RANGE BETWEEN {season} PRECEDING AND {season} PRECEDING)"
-    return with_period(series, frequency).select(
+    return with_period(by_item(series), frequency).select(
         "*",
         *named(
             change=f"value - lag(value) OVER ({_IN_TIME})",

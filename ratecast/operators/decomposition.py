@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratecast.functions.expressions import ALL_ROWS, named
+from ratecast.operators.series import by_item
 
 MIN_ORDINARY_DAYS = 14
 
@@ -30,7 +31,7 @@ def with_baseline(series: DataFrame, calendar: DataFrame) -> DataFrame:
     item = f"OVER (PARTITION BY item_id ORDER BY weekday {ALL_ROWS})"
     days_from_center = f"day - regr_avgx({ordinary}, day) {item}"
     return (
-        series.join(calendar, "ts", "left")
+        by_item(series.join(calendar, "ts", "left"))
         .selectExpr("item_id", "ts", "value", "holiday_names", "unix_date(ts) AS day", "dayofweek(ts) AS weekday")
         .select(
             "*",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import DAY
 from ratecast.functions.expressions import double, named
-from ratecast.operators.series import IN_TIME, fill_periods, with_period
+from ratecast.operators.series import IN_TIME, by_item, fill_periods, with_period
 
 WEEK = 7
 
@@ -36,7 +36,7 @@ def lag_features(series: DataFrame) -> DataFrame:
 
     Lags count rows, so they reach across gaps. No feature sees the row's own value.
     """
-    features = series.select("item_id", "ts", "value", *named(day_of_week="dayofweek(ts)", **_LAGS))
+    features = by_item(series).select("item_id", "ts", "value", *named(day_of_week="dayofweek(ts)", **_LAGS))
     return features.where("lag_7 IS NOT NULL")
 
 
@@ -48,7 +48,7 @@ def calendar_lag_features(days: DataFrame, lagged_inputs: dict[str, tuple[str, i
     column and its lag in days; those columns are not carried across gaps.
     """
     longest_lag = max([WEEK, *(lag for _, lag in lagged_inputs.values())])
-    calendar = fill_periods(with_period(days, DAY), ["item_id"], longest_lag).select(
+    calendar = fill_periods(with_period(by_item(days), DAY), ["item_id"], longest_lag).select(
         "item_id",
         *named(ts=DAY.start("period"), observed="if(age = 0, value, NULL)"),
         *named(**{column: f"if(age = 0, {column}, NULL)" for column, _ in lagged_inputs.values()}),

@@ -140,11 +140,10 @@ def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFram
     trip = ["trip_id", "trip_date"]
     cell = ["experiment_date", "trip_date"]
     real = real_trips(trips, test_trips).select(*trip, "user_id")
-    owners = real.groupBy(trip).agg(
-        *named(
-            user_id="min(user_id)",
-            is_shared="count(user_id) > 0 AND (min(user_id) < max(user_id) OR count(user_id) < count(*))",
-        )
+    owners = (
+        real.groupBy(trip)
+        .agg(*named(user_id="min(user_id)", other_id="max(user_id)", has_guest="any(user_id IS NULL)"))
+        .selectExpr(*trip, "user_id", "user_id IS NOT NULL AND (user_id < other_id OR has_guest) AS is_shared")
     )
     shared = lookup_join(real, owners.where("is_shared").select(trip), trip, "left_semi", profile=trips).distinct()
     rider_days = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.calendar import DAY, Frequency
 from ratecast.functions.expressions import ALL_ROWS, finite_or_null, is_finite, named, not_null, quoted, steady_mean
+from ratecast.session import task_count
 from ratecast.settings import SeriesSpec
 from ratecast.sources.tables import require_columns
 
@@ -87,6 +88,15 @@ def model_panel(table: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
     return periods.drop(*past).join(periods.select("item_id", *named(ts=later), *past), ["item_id", "ts"], "full")
 
 
+def by_item(series: DataFrame) -> DataFrame:
+    """Spread whole series over all cores, ahead of work within each series.
+
+    This takes the place of the shuffle that a window would cause, which adaptive execution sizes by
+    bytes alone. Spark drops it where the rows are spread that way already.
+    """
+    return series.repartition(task_count(series.sparkSession), "item_id")
+
+
 def with_period(series: DataFrame, frequency: Frequency) -> DataFrame:
     """The series with the number of each ``period``."""
     return series.selectExpr("*", f"{frequency.period('ts')} AS period")
@@ -109,7 +119,7 @@ def fill_periods(rows: DataFrame, keys: Sequence[str], longest_lag: int | None =
 
 def regularize(series: DataFrame, frequency: Frequency = DAY) -> DataFrame:
     """One row per period between an item's first and last; gaps carry the last value forward."""
-    return fill_periods(with_period(series, frequency), ["item_id"]).select(
+    return fill_periods(with_period(by_item(series), frequency), ["item_id"]).select(
         "item_id",
         *named(ts=frequency.start("period"), value="value", n_rows="if(age = 0, n_rows, 0)", is_filled="age > 0"),
         "age",
@@ -118,10 +128,8 @@ def regularize(series: DataFrame, frequency: Frequency = DAY) -> DataFrame:
 
 def resample(series: DataFrame, frequency: Frequency) -> DataFrame:
     """Average a series into longer periods, without holes. ``n_rows`` counts the values in each."""
-    coarse = series.groupBy("item_id", *named(ts=frequency.floor("ts"))).agg(
-        *named(value="avg(value)", n_rows="count(*)")
-    )
-    return regularize(coarse, frequency)
+    periods = by_item(series).groupBy("item_id", *named(ts=frequency.floor("ts")))
+    return regularize(periods.agg(*named(value="avg(value)", n_rows="count(*)")), frequency)
 
 
 def with_actuals(forecasts: DataFrame, series: DataFrame, how: str = "left") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Three ways to split by time. They round differently, and each model family keeps its own."""
+"""Three ways to split by time. They cut at slightly different rows, and each model family keeps its own."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from ratecast.functions.expressions import double, named
 from ratecast.operators.gaps import rows_per_period
 from ratecast.operators.joins import lookup_join
 from ratecast.operators.ranking import number_rows
-from ratecast.operators.series import HAS_KEYS, IN_TIME, WHOLE_ITEM
+from ratecast.operators.series import HAS_KEYS, IN_TIME, WHOLE_ITEM, by_item
 from ratecast.settings import require_fraction
 
 
@@ -53,7 +53,7 @@ def split_sizes(rows: DataFrame, test_size: float) -> DataFrame:
 def number_series(series: DataFrame) -> DataFrame:
     """Add ``n_history``, the item's values up to and including the row, and ``n_total``, all of them."""
     counts = named(n_history=f"row_number() OVER ({IN_TIME})", n_total=f"count(*) OVER ({WHOLE_ITEM})")
-    return series.select("*", *counts)
+    return by_item(series).select("*", *counts)
 
 
 def split_series(series: DataFrame, test_size: float) -> DataFrame:
@@ -81,7 +81,7 @@ def earliest_rows(rows: DataFrame, max_rank: float) -> DataFrame:
 
 def earliest_periods(series: DataFrame, max_rank: float) -> DataFrame:
     """The part of each series whose percent rank by time is at most ``max_rank``."""
-    ranked = series.selectExpr("*", f"percent_rank() OVER ({IN_TIME}) AS time_rank")
+    ranked = by_item(series).selectExpr("*", f"percent_rank() OVER ({IN_TIME}) AS time_rank")
     return ranked.where(f"time_rank <= {double(max_rank)}").drop("time_rank")
 
 

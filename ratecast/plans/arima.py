@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.models import arima
-from ratecast.models.fitting import by_item
 from ratecast.operators.scoring import interval_scores
 from ratecast.operators.series import restore_names, with_actuals
 from ratecast.operators.splits import earliest_periods
@@ -93,7 +92,7 @@ def arima_holdout_scores(
 
 def _fit(spark: SparkSession, source: str, spec: SeriesSpec, model: ArimaSettings, table: StoredTable) -> DataFrame:
     calendar = read_holidays(spark, source, model.holiday_region, spec)
-    with cached(earliest_periods(by_item(read_series(spark, source, spec).drop("n_rows")), model.train_rank)) as train:
+    with cached(earliest_periods(read_series(spark, source, spec).drop("n_rows"), model.train_rank)) as train:
         return table.replace(arima.fit_models(train, calendar), notes={**asdict(model), "spec": asdict(spec)})
 
 

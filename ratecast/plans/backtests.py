@@ -1,4 +1,4 @@
-"""Jobs that lay out sliding backtests and judge the baseline forecasters."""
+"""Jobs that lay out sliding backtests and score the baseline forecasters."""
 
 from __future__ import annotations
 

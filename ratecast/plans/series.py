@@ -102,7 +102,7 @@ def series_upsert(spark: SparkSession, source: str, *, output_dir: str | None =
 def series_autocorrelation(
     spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), max_lag: int = 14
 ) -> DataFrame:
-    """Measure each series' autocorrelation, to judge lag features, seasonality and ARIMA orders."""
+    """Measure each series' autocorrelation, to help choose lag features, seasonality and ARIMA orders."""
     return restore_names(diagnostics.autocorrelation(read_series(spark, source, spec), max_lag, spec.grid), spec)
 
 

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,16 +18,41 @@ def sql_of(job) -> str | None:
 each_job = pytest.mark.parametrize("job", list(filter(sql_of, all_jobs().values())), ids=lambda job: job.__name__)
 
 
+def run_side_by_side(request, spark, source):
+    """Run the jobs whose selected tests use a fixture. On small tables each leaves most cores idle."""
+
+    def run(job):
+        result = job(spark, source)
+        return result, result.toArrow()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_tables):
+    return run_side_by_side(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_tables):
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return run_side_by_side(request, without_broadcasts, odd_tables)
+
+
 @each_job
-def test_on_sample_tables(spark, sample_tables, job):
-    assert_same_rows(job(spark, sample_tables), run_sql(sql_of(job), sample_tables))
+def test_on_sample_tables(sample_runs, sample_tables, job):
+    _, rows = sample_runs[job].result()
+    assert_same_rows(rows, run_sql(sql_of(job), sample_tables))
 
 
 @each_job
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_tables, no_broadcast, job, capsys):
-    result, expected = job(spark, odd_tables), run_sql(sql_of(job), odd_tables)
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+def test_on_odd_rows_with_the_plans_of_large_tables(odd_runs, odd_tables, job, capsys):
+    result, rows = odd_runs[job].result()
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(sql_of(job), odd_tables))
     result.explain()
     plan = capsys.readouterr().out
     assert not [node for node in ("CartesianProduct", "Broadcast", "BatchEvalPython") if node in plan]
