@@ -8,7 +8,6 @@ from ratecast.functions.expressions import finite_or_null, is_finite, named
 from ratecast.functions.quantiles import QUANTILES
 
 FORECAST_KEY = ["item_id", "model_name", "window_no", "ts"]
-IS_UNUSABLE = "status IN ('no_mean', 'incomplete')"
 
 _STATUS = f"""CASE
     WHEN NOT {is_finite("mean")} THEN 'no_mean'

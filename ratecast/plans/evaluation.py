@@ -16,6 +16,8 @@ from ratecast.sources.runs import RunLog
 from ratecast.sources.store import StoredTable
 from ratecast.sources.tables import read_table
 
+_UNUSABLE = "status IN ('no_mean', 'incomplete')"
+
 
 def forecast_log_validation(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the usable forecasts with crossing quantiles repaired, and quarantine the others.
@@ -23,12 +25,13 @@ def forecast_log_validation(spark: SparkSession, source: str, *, output_dir: str
     Returns every forecast with its status.
     """
     folder = output_folder(spark, output_dir)
-    checked = materialize(forecast_log.check_forecasts(read_forecasts(spark, source)))
-    repaired = forecast_log.repair_forecasts(checked)
-    unusable = checked.where(forecast_log.IS_UNUSABLE).withColumnRenamed("status", "reason")
-    StoredTable(spark, folder, "usable_forecasts").replace(repaired.where(f"NOT {forecast_log.IS_UNUSABLE}"))
-    StoredTable(spark, folder, "forecasts_quarantine").replace(unusable)
-    return repaired.drop("origin_date")
+    # Checking before repeats are dropped lets each write shuffle only its own rows.
+    checked = forecast_log.check_forecasts(read_table(spark, source, "forecast_log"))
+    good, bad = (forecast_log.distinct_forecasts(checked.where(test)) for test in (f"NOT {_UNUSABLE}", _UNUSABLE))
+    usable = StoredTable(spark, folder, "usable_forecasts").replace(forecast_log.repair_forecasts(good))
+    rejected = StoredTable(spark, folder, "forecasts_quarantine").replace(bad.withColumnRenamed("status", "reason"))
+    flagged = forecast_log.repair_forecasts(rejected.withColumnRenamed("reason", "status"))
+    return usable.unionByName(flagged).drop("origin_date")
 
 
 def window_rmse(spark: SparkSession, source: str) -> DataFrame:

@@ -86,13 +86,13 @@ def scaled_features(
     """Standardize the lag features by their training dates, and store the scaler for later predictions."""
     rows = splits.split_at_shared_date(materialize(features.lag_features(read_series(spark, source, spec))), holdout)
     scaler = features.FeatureScaler.fit(rows.where("is_train"))
-    Versions(spark, output_dir, "feature_scaler").publish(asdict(scaler))
+    Versions(spark, output_dir, "feature_scaler").publish({"notes": asdict(scaler)})
     return restore_names(rows.select("item_id", "ts", "is_train", *named(**scaler.inputs()), "value"), spec)
 
 
 def load_scaler(spark: SparkSession, output_dir: str) -> features.FeatureScaler:
     """The scaler that ``scaled_features`` last stored in a folder."""
-    return features.FeatureScaler(**Versions(spark, output_dir, "feature_scaler").require_latest())
+    return features.FeatureScaler(**Versions(spark, output_dir, "feature_scaler").require_latest()["notes"])
 
 
 def calendar_lag_features(

@@ -76,11 +76,12 @@ def resample_week_month(
 def series_feed_load(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the good deliveries as a typed table and quarantine the rest; return every delivery's status."""
     folder = output_folder(spark, output_dir)
-    checked = materialize(feed.check_deliveries(read_table(spark, source, "series_feed").distinct()))
-    typed = feed.typed_deliveries(checked)
-    StoredTable(spark, folder, "deliveries").replace(typed.where("status = 'ok'").drop("status"))
-    StoredTable(spark, folder, "deliveries_quarantine").replace(feed.rejected_deliveries(checked))
-    return typed
+    checked = feed.check_deliveries(read_table(spark, source, "series_feed"))
+    good = feed.typed_deliveries(checked.where("status = 'ok'")).drop("status").distinct()
+    accepted = StoredTable(spark, folder, "deliveries").replace(good)
+    rejected = StoredTable(spark, folder, "deliveries_quarantine").replace(feed.rejected_deliveries(checked))
+    flagged = feed.typed_deliveries(feed.check_deliveries(rejected))
+    return accepted.selectExpr("*", "'ok' AS status").unionByName(flagged)
 
 
 def series_upsert(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ class Versions:
     def latest(self) -> dict | None:
         """The current record, if there is one."""
         count = self._count()
-        return json.loads(self._records.read_text(f"{count}.json")) if count else None
+        return {**json.loads(self._records.read_text(f"{count}.json")), "follows": count} if count else None
 
     def require_latest(self) -> dict:
         record = self.latest()
@@ -53,7 +53,9 @@ class Versions:
         return [f"{self.path}/{folder}" for folder in record.get("parts", []) + record.get("attachments", [])]
 
     def publish(self, record: dict) -> None:
-        self._records.create_text(f"{self._count() + 1}.json", json.dumps(record, default=str))
+        """Make a record the current one. One derived from ``latest`` fails if another has come between."""
+        previous = record["follows"] if "follows" in record else self._count()
+        self._records.create_text(f"{previous + 1}.json", json.dumps(record, default=str))
 
     def _count(self) -> int:
         """Records are numbered without holes, so bisection spares listing a long history."""
@@ -114,17 +116,20 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> None:
         """Put the rows in place of all stored rows with the same key. Other rows are not rewritten."""
-        record = self.versions.latest() or {"schema": rows.schema.jsonValue(), "format": "parquet", "parts": []}
-        if batch is not None:
-            if batch <= record.get("batch", -1):
-                return
-            record["batch"] = batch
+        if batch is not None and self.has_batch(batch):
+            return
+        # Writing comes first, so that what other jobs add in the meantime is built upon and not lost.
+        part = self._write(rows, "parquet")
+        empty = {"schema": rows.schema.jsonValue(), "format": "parquet", "parts": [], "follows": 0}
+        record = self.versions.latest() or empty
         if record.setdefault("key", list(key)) != list(key):
             raise ValueError(f"{self.versions.path} is keyed by {record['key']}, not by {list(key)}")
         stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(record["schema"])}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self.versions.path} holds {stored}, not {dict(rows.dtypes)}")
-        record["parts"].append(self._write(rows, record["format"]))
+        if (record["format"], stored) != ("parquet", dict(rows.dtypes)):
+            raise ValueError(f"{self.versions.path} holds {record['format']} of {stored}, not of {dict(rows.dtypes)}")
+        record["parts"].append(part)
+        if batch is not None:
+            record["batch"] = batch
         if len(record["parts"]) > _MAX_PARTS:
             record["parts"] = self._merge_small_parts(record)
         self.versions.publish(record)

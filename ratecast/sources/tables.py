@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,6 +67,9 @@ SCHEMAS = {
     "holidays": {"region_code": "string", "holiday_date": "date", "holiday_name": "string"},
 }
 
+# The daily rate needs none of these, so only the jobs that use one fail without it.
+_OPTIONAL_COLUMNS = {"market_id", "started_at", "loaded_at", "rider_note"}
+
 
 def require_columns(present: Iterable[str], required: Iterable[str], table: str = "The table") -> None:
     """Fail, naming every required column that is not present."""
@@ -78,16 +82,19 @@ def require_columns(present: Iterable[str], required: Iterable[str], table: str
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read a table by name.
 
-    A table of ``SCHEMAS`` must have all its columns, and comes with their declared types, except
-    that ids stored as text stay text. Any other table, including one that a job has stored in the
-    source folder, comes as it is.
+    A table of ``SCHEMAS`` must have all but its optional columns, and comes with their declared types,
+    except that ids stored as text stay text. Any other table, including one that a job has stored in
+    the source folder, comes as it is.
     """
     if source.startswith(_CATALOG):
         return _conform(spark.table(_catalog_name(source, name)), name)
     path = _parquet_path(source, name)
     location = Location(spark, path)
     if not location.exists():
-        return _conform(StoredTable(spark, source, name).read(), name)
+        stored = StoredTable(spark, source, name)
+        if not stored.exists():
+            raise FileNotFoundError(f"{source} has neither {name}.parquet nor a stored table {name}")
+        return _conform(stored.read(), name)
     modified_at = location.modified_at()
     if not modified_at:
         return _conform(spark.read.parquet(path), name)
@@ -114,7 +121,7 @@ def fingerprint(*tables: DataFrame) -> str | None:
     files = [table.inputFiles() for table in tables]
     if not all(files):
         return None
-    listing = tables[0].sparkSession.read.format("binaryFile").load([path for paths in files for path in paths])
+    listing = tables[0].sparkSession.read.format("binaryFile").load([unquote(uri) for uris in files for uri in uris])
     digest = "concat(count(*), '-', hex(bit_xor(xxhash64(path, length, modificationTime))))"
     return listing.selectExpr(digest).first()[0]
 
@@ -137,11 +144,11 @@ def _conform(table: DataFrame, name: str) -> DataFrame:
     if name not in SCHEMAS:
         return table
     stored = dict(table.dtypes)
-    require_columns(stored, SCHEMAS[name], name)
-    if stored == SCHEMAS[name]:
+    absent = _OPTIONAL_COLUMNS - stored.keys()
+    declared = {column: kind for column, kind in SCHEMAS[name].items() if column not in absent}
+    require_columns(stored, declared, name)
+    if stored == declared:
         return table
-    text_ids = {column for column, kind in stored.items() if column.endswith("_id") and kind == "string"}
-    typed = {
-        column: column if column in text_ids else f"CAST({column} AS {kind})" for column, kind in SCHEMAS[name].items()
-    }
-    return table.select(*named(**typed))
+    text_ids = {column: "string" for column in declared if column.endswith("_id") and stored[column] == "string"}
+    casts = {column: f"CAST({column} AS {kind})" for column, kind in (declared | text_ids).items()}
+    return table.select(*named(**casts))

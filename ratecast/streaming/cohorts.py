@@ -148,7 +148,8 @@ class RateLedger:
         if self.rates.has_batch(load):
             return
         # Days before the load's earliest cannot change, so their files are skipped.
-        is_affected = F.col("trip_date") >= F.lit(trips.agg(F.min("trip_date")).first()[0])
+        earliest = trips.where(self._cohort.in_range("trip_date")).agg(F.min("trip_date")).first()[0]
+        is_affected = F.col("trip_date") >= F.lit(earliest)
         new = attribute_trips(trips, self._test_trips, self._members, self._cohort).select(_COUNTED).distinct()
         if self._counted.exists():
             new = new.join(self._counted.read().where(is_affected), _COUNTED, "left_anti")

@@ -103,7 +103,7 @@ def _odd_experiment(rng: random.Random) -> dict[str, list[tuple]]:
     ]
     assignments.append((31, day(181), CONTROL, 4))
     eligible = [row[:2] for row in assignments if row[0] in (1, 31) or rng.random() < 0.7] + [(99, day(0))]
-    trips = [(1, 1, day(3), 1, moment(3, 9), moment(3, 10), None)]
+    trips = [(1, 1, day(3), 1, moment(3, 9), moment(3, 10), None), (2, 1, date.min, 1, None, moment(3), "long" * 9000)]
     for _ in range(1500):
         number = rng.choice(starts) + rng.randint(-1, 8)
         # Ids cluster by day, so that many trips are recorded with several riders or dates.

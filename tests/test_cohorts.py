@@ -83,10 +83,10 @@ def test_real_trips(spark, listed, kept):
     assert rows_of(real_trips(trips, test_trips)) == [(n,) for n in kept]
 
 
-def test_tables_may_come_from_the_catalog_and_hold_ids_as_text(spark, source):
+def test_tables_may_come_from_the_catalog_with_text_ids_and_without_optional_columns(spark, source):
     spark.sql("CREATE DATABASE rides")
     for name in EXPERIMENT_TABLES:
-        table = read_table(spark, source, name)
+        table = read_table(spark, source, name).drop("market_id", "started_at", "loaded_at", "rider_note")
         as_text = [f"concat('id-', {column}) AS {column}" if "_id" in column else column for column in table.columns]
         table.selectExpr(as_text).write.saveAsTable(f"rides.{name}")
     assert rates_of(cohorts.control_daily_rate(spark, "catalog:rides", cohort=TWO_WEEKS)) == RATES
