@@ -54,7 +54,7 @@ def _with_lags(series: DataFrame, frequency: Frequency) -> DataFrame:
             season_change=f"value - {season_ago}",
             short_mean=f"avg(value) OVER ({_IN_TIME} ROWS {season - 1} PRECEDING)",
             short_spread=f"stddev_samp(value) OVER ({_IN_TIME} ROWS {season - 1} PRECEDING)",
-            long_mean=f"avg(value) OVER ({_IN_TIME} ROWS {4 * season - 1} PRECEDING)",
+            long_change=f"value - lag(value, {4 * season}, 0) OVER ({_IN_TIME})",
         ),
     )
 
@@ -74,5 +74,6 @@ def _summary(frequency: Frequency, over: str) -> dict[str, str]:
         "season_periods": f"array({', '.join(f'max({period}) {over}' for period in in_phase)})",
         "recent_mean": f"max_by(short_mean, period) {over}",
         "recent_spread": f"coalesce(max_by(short_spread, period) {over}, 0)",
-        "longer_mean": f"max_by(long_mean, period) {over}",
+        # Changes over four seasons add up to the sum of the last four seasons' values.
+        "longer_mean": f"sum(long_change) {over} / least(count(*) {over}, {4 * frequency.season})",
     }

@@ -72,5 +72,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def _hot_key_test(table: DataFrame, keys: list[str]) -> str:
     """A condition that holds for every hot key, found in one pass that shuffles no rows."""
     digest = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-    hot = table.selectExpr(f"{digest} AS digest").freqItems(["digest"], HOT_SHARE).first()[0]
+    # Each partition contributes its candidates to the final merge, so their number is kept bounded.
+    digests = table.selectExpr(f"{digest} AS digest").coalesce(task_count(table.sparkSession))
+    hot = digests.freqItems(["digest"], HOT_SHARE).first()[0]
     return f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratecast.operators import feed, scoring
 from ratecast.operators.features import next_day_features
@@ -28,7 +29,9 @@ def stream_latest_features(
 
     def store(checked: DataFrame, batch: int) -> None:
         quarantine.upsert(feed.rejected_deliveries(checked), ["delivery_id"], batch=batch)
-        features.upsert(next_day_features(_merge(values, checked, batch, "item_id")), ["item_id"], batch=batch)
+        touched = checked.where("status = 'ok'").select("item_id").distinct()
+        series = _merge(values, checked, batch).join(touched, "item_id", "left_semi")
+        features.upsert(next_day_features(series), ["item_id"], batch=batch)
 
     return keep_current(features, feed.check_deliveries(stream_table(spark, source, "series_feed")), store, interval)
 
@@ -38,7 +41,8 @@ def stream_forecast_monitor(
 ) -> DataFrame:
     """Keep each model's RMSE and band misses by window current while actuals stream in.
 
-    The days that a batch touches are scored afresh, so a corrected value leaves no trace.
+    The days that a batch spans are scored afresh, so a corrected value leaves no trace. The forecasts
+    and values of other days are not read.
     """
     folder = output_folder(spark, output_dir)
     scores = StoredTable(spark, folder, "forecast_monitor")
@@ -47,17 +51,17 @@ def stream_forecast_monitor(
     forecasts = read_forecasts(spark, source)
 
     def store(checked: DataFrame, batch: int) -> None:
-        matched = with_actuals(forecasts, _merge(values, checked, batch, "ts"), "inner")
+        first, last = checked.where("status = 'ok'").selectExpr("string(min(ts))", "string(max(ts))").first()
+        touched = F.col("ts").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+        matched = with_actuals(forecasts.where(touched), _merge(values, checked, batch).where(touched), "inner")
         daily_sums.upsert(scoring.daily_error_sums(matched), ["model_name", "window_no", "ts"], batch=batch)
         scores.replace(scoring.totals_by_window(daily_sums.read()))
 
     return keep_current(scores, feed.check_deliveries(stream_table(spark, source, "series_feed")), store, interval)
 
 
-def _merge(values: StoredTable, checked: DataFrame, batch: int, touched_by: str) -> DataFrame:
-    """Merge a batch of deliveries, and return all current values that share a column with one of them."""
-    winners = feed.winning_deliveries(checked)
-    is_first = not values.exists()
-    values.upsert(feed.merge_changes(None if is_first else values.read(), winners), feed.DAY_KEY, batch=batch)
-    current = values.read()
-    return current if is_first else current.join(winners.select(touched_by).distinct(), touched_by, "left_semi")
+def _merge(values: StoredTable, checked: DataFrame, batch: int) -> DataFrame:
+    """Merge a batch of deliveries into the stored values, and return those."""
+    changes = feed.merge_changes(values.read() if values.exists() else None, feed.winning_deliveries(checked))
+    values.upsert(changes, feed.DAY_KEY, batch=batch)
+    return values.read()

@@ -116,6 +116,17 @@ def test_the_range_reaches_the_scan_and_unused_columns_are_not_read(spark, sourc
     assert "NestedLoop" not in plan
 
 
+def test_salting_keeps_filters_and_pruning_at_the_scan(spark, source, no_broadcast, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    cohorts.hourly_market_series(spark, source).explain()
+    cohorts.cohort_calendar_activity(spark, source).explain()
+    plans = capsys.readouterr().out
+    assert "SPARK_PARTITION_ID" in plans
+    assert "GreaterThanOrEqual(started_at" in plans
+    assert "GreaterThanOrEqual(trip_date" in plans
+    assert "rider_note" not in plans
+
+
 @pytest.mark.parametrize("settings", [{"first_day": day(2), "last_day": day(1)}, {"cohort_days": 0}])
 def test_impossible_settings_are_rejected(settings):
     with pytest.raises(ValueError):

@@ -34,6 +34,15 @@ def test_gaps_do_not_shift_weekdays_later_values_are_unseen_and_odd_series_fall_
     assert forecast["mean"].between(forecast.q10, forecast.q90).all()
 
 
+@pytest.mark.parametrize("model", [SeasonalSmoothing, Theta])
+def test_one_spike_does_not_spoil_the_band(spark, model):
+    rng = np.random.default_rng(5)
+    spike = 6 * (np.arange(400) == 150)
+    rows = [row for item in range(20) for row in series_rows(item, weekly_values(rng, 400, noise=0.3) + spike)]
+    errors = frame(fitting.fit_and_forecast(as_series(spark, rows), model(Task(horizon=1)))).std_error
+    assert errors.mean() == pytest.approx(0.3, rel=0.15)
+
+
 def test_an_empty_table_gives_an_empty_forecast(spark, tmp_path):
     assert seasonal_smoothing_forecast(spark, write_tables(tmp_path, daily_series=[])).isEmpty()
 

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from ratecast.sources.store import StoredTable, Versions
 from ratecast.streaming import cohorts, cohorts_sql, series, series_sql
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.made_up import odd_rows, write_tables
+from tests.made_up import day, moment, odd_rows, write_tables
 
 
 class Stop(Exception):
@@ -65,6 +65,19 @@ def test_a_stream_survives_stops_on_either_side_of_a_write(spark, tmp_path, stop
     assert_same_rows(job(spark, source, output_dir=output), run_sql(sql, source))
 
 
+def test_a_corrected_actual_leaves_no_trace_and_other_days_keep_their_scores(spark, tmp_path):
+    source = write_tables(tmp_path, forecast_log=[(1, "model", 0, day(0), day(n), 10.0) for n in (1, 2)])
+
+    def deliver(number, *values):
+        rows = [(number + n, 1, f"{day(n)} 23:30:00", None, value, moment(number)) for n, value in enumerate(values, 1)]
+        write_tables(tmp_path, series_feed=rows)
+        return rows_of(series.stream_forecast_monitor(spark, source, output_dir=f"{source}/output"), "n_scored", "rmse")
+
+    assert deliver(10, None) == []
+    deliver(20, 1e15, 13.0)
+    assert deliver(30, 7.0) == [(2, 3.0)]
+
+
 def test_a_table_that_has_lost_its_progress_is_not_silently_left_stale(spark, odd_tables, tmp_path):
     StoredTable(spark, str(tmp_path), "clean_trips").append(spark.range(1), batch=5)
     with pytest.raises(FileNotFoundError, match="progress"):
