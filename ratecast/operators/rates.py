@@ -1,6 +1,7 @@
 """Trips per user: by day, along a cohort's week, and between the arms of an experiment.
 
-``attributed`` is the result of ``trips.attribute_trips`` for the same ``members``.
+``attributed`` is the result of ``trips.attribute_trips`` for the distinct users and dates of the
+``members``. A user may be in any number of arms or markets, so those are joined only to counts.
 """
 
 from __future__ import annotations
@@ -14,15 +15,33 @@ from ratecast.functions.counting import exact_distinct
 from ratecast.functions.expressions import named
 from ratecast.operators.cohorts import cohort_days, cohort_sizes, day_coverage
 from ratecast.operators.joins import lookup_join
-from ratecast.operators.trips import real_trips
+from ratecast.operators.trips import join_memberships, real_trips
+from ratecast.session import materialize
 from ratecast.settings import CohortSettings
 
+_TRIP = ["trip_id", "trip_date"]
 
-def trips_per_day(
-    attributed: DataFrame, by: Sequence[str] = (), count: Callable[[str], str] = exact_distinct
-) -> DataFrame:
+
+def trips_per_day(attributed: DataFrame, count: Callable[[str], str] = exact_distinct) -> DataFrame:
     """The ``trip_count`` of each day ``ts``, pooled over the cohorts that cover it."""
-    return attributed.groupBy(*by, *named(ts="trip_date")).agg(*named(trip_count=count("trip_id")))
+    return attributed.groupBy(*named(ts="trip_date")).agg(*named(trip_count=count("trip_id")))
+
+
+def trips_per_group(attributed: DataFrame, members: DataFrame, cohort: CohortSettings, by: Sequence[str]) -> DataFrame:
+    """``trips_per_day`` for each arm, market or other group of the members.
+
+    A rider's own trips of one day travel to the groups as one row, under the least of their ids.
+    """
+    rides = materialize(attributed.select(*_TRIP, "user_id"))
+    own, shared = _by_owner(rides, profile=rides)
+    bundles = own.groupBy("user_id", "trip_date").agg(*named(trip_id="min(trip_id)", trips="count(*)"))
+    return (
+        join_memberships(bundles.unionByName(shared.selectExpr("*", "1L AS trips")), members, cohort, profile=rides)
+        .select(*by, *_TRIP, "trips")
+        .distinct()
+        .groupBy(*by, *named(ts="trip_date"))
+        .agg(*named(trip_count="sum(trips)"))
+    )
 
 
 def rate_per_cohort(
@@ -43,7 +62,7 @@ def rate_per_day(
     """Divide each day's trips by the distinct users covered that day: one row a day, zeros included."""
     users = day_coverage(members, cohort, by).selectExpr(*by, "ts", "distinct_users AS user_count")
     return (
-        users.join(trips_per_day(attributed, by), [*by, "ts"], "left")
+        users.join(trips_per_group(attributed, members, cohort, by), [*by, "ts"], "left")
         .fillna(0, ["trip_count"])
         .selectExpr("*", "trip_count / user_count AS trip_per_user")
     )
@@ -85,8 +104,9 @@ def arm_outcomes(attributed: DataFrame, members: DataFrame) -> DataFrame:
     """
     arm = ["experiment_date", "treatment"]
     riders = (
-        attributed.groupBy(*arm, "user_id")
+        attributed.groupBy("user_id", "experiment_date")
         .agg(*named(trips="count(DISTINCT trip_id)"))
+        .join(members, ["user_id", "experiment_date"])
         .groupBy(arm)
         .agg(*named(riders="count(*)", trips="sum(trips)", rider_mean="avg(trips)", rider_variance="var_pop(trips)"))
     )
@@ -134,20 +154,12 @@ def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFram
     """The real trips and riders of each cohort on every day, however far from the cohort's own week.
 
     Trips of guests and of users in no cohort go to a null ``experiment_date``. A user can be in
-    many cohorts, so trips are counted per rider and day before they are copied to the cohorts. Only
-    trips recorded under several riders cannot be added up that way, and keep their ids.
+    many cohorts, so trips are counted per rider and day before they are copied to the cohorts.
     """
-    trip = ["trip_id", "trip_date"]
     cell = ["experiment_date", "trip_date"]
-    real = real_trips(trips, test_trips).select(*trip, "user_id")
-    owners = (
-        real.groupBy(trip)
-        .agg(*named(user_id="min(user_id)", other_id="max(user_id)", has_guest="any(user_id IS NULL)"))
-        .selectExpr(*trip, "user_id", "user_id IS NOT NULL AND (user_id < other_id OR has_guest) AS is_shared")
-    )
-    shared = lookup_join(real, owners.where("is_shared").select(trip), trip, "left_semi", profile=trips).distinct()
+    own, shared = _by_owner(real_trips(trips, test_trips).select(*_TRIP, "user_id"), profile=trips)
     rider_days = (
-        owners.selectExpr("user_id", "trip_date", "if(is_shared, 0, 1) AS trips")
+        own.selectExpr("user_id", "trip_date", "1 AS trips")
         .unionByName(shared.selectExpr("user_id", "trip_date", "0 AS trips"))
         .groupBy("user_id", "trip_date")
         .agg(*named(trips="sum(trips)"))
@@ -171,3 +183,17 @@ def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFram
             )
         )
     )
+
+
+def _by_owner(rides: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of trips with one rider or guest, and those of trips recorded under several.
+
+    Counts of the first kind can be added up across riders. The second kind must keep their ids.
+    """
+    owners = (
+        rides.groupBy(_TRIP)
+        .agg(*named(user_id="min(user_id)", other_id="max(user_id)", has_guest="any(user_id IS NULL)"))
+        .selectExpr(*_TRIP, "user_id", "user_id IS NOT NULL AND (user_id < other_id OR has_guest) AS is_shared")
+    )
+    shared = lookup_join(rides, owners.where("is_shared").select(_TRIP), _TRIP, "left_semi", profile=profile)
+    return owners.where("NOT is_shared").drop("is_shared"), shared.distinct()

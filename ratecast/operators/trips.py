@@ -37,30 +37,37 @@ def attribute_trips(
 ) -> DataFrame:
     """Pair each real trip in range with every membership of its user that covers its date.
 
-    Repeated trips stay repeated. The calendar is cut into blocks as long as a cohort, so that a
-    membership touches at most two, and a trip meets only the memberships of its own block. For a
-    stream of trips, ``profile`` is a table of past trips in which to find the heaviest riders.
+    Repeated trips stay repeated. For a stream of trips, ``profile`` is a table of past trips in which
+    to find the heaviest riders.
+    """
+
+    def usable(rows: DataFrame) -> DataFrame:
+        dated = rows.where(f"{cohort.in_range('trip_date')} AND {not_null('trip_id', 'user_id')}")
+        return dated.select("trip_id", "user_id", "trip_date")
+
+    profile = usable(trips if profile is None else profile)
+    return real_trips(join_memberships(usable(trips), members, cohort, profile), test_trips, profile=profile)
+
+
+def join_memberships(rides: DataFrame, members: DataFrame, cohort: CohortSettings, profile: DataFrame) -> DataFrame:
+    """Join rows to the memberships of their ``user_id`` that cover their ``trip_date``.
+
+    The calendar is cut into blocks as long as a cohort, so that a membership touches at most two,
+    and a row meets only the memberships of its own block.
     """
 
     def block(day: str) -> str:
         return f"datediff({day}, DATE '{cohort.first_day}') DIV {cohort.cohort_days}"
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        usable = rows.where(f"{cohort.in_range('trip_date')} AND {not_null('trip_id', 'user_id')}")
-        return usable.selectExpr("trip_id", "user_id", "trip_date", f"{block('trip_date')} AS block")
-
+    own_block = f"{block('trip_date')} AS block"
     last_covered = f"date_add(experiment_date, {cohort.cohort_days - 1})"
-    touched = f"sequence({block('experiment_date')}, {block(last_covered)})"
-    candidates = in_blocks(trips)
-    profile = candidates if profile is None else in_blocks(profile)
-    credited = lookup_join(
-        candidates,
-        members.selectExpr("*", f"explode({touched}) AS block"),
+    return lookup_join(
+        rides.selectExpr("*", own_block),
+        members.selectExpr("*", f"explode(sequence({block('experiment_date')}, {block(last_covered)})) AS block"),
         ["user_id", "block"],
         condition=f"trip_date BETWEEN experiment_date AND {last_covered}",
-        profile=profile,
-    )
-    return real_trips(credited.drop("block"), test_trips, profile=profile)
+        profile=profile.selectExpr("*", own_block),
+    ).drop("block")
 
 
 def trace_attribution(attributed: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def market_daily_rate(
     data = ExperimentData(spark, source, cohort)
     by = ["market_id"]
     members = data.control_members(by)
-    day_counts = rates.trips_per_day(data.trips_of(members), by)
+    day_counts = rates.trips_per_group(data.trips_of(members), members, cohort, by)
     panel = rates.rate_per_cohort(day_counts, cohorts.cohort_sizes(members, by), cohort, by)
     return StoredTable(spark, output_dir, "market_daily_rate").replace(panel)
 

@@ -48,7 +48,9 @@ class ExperimentData:
         return cohorts.members(self.table("assignments"), self.table("eligible_users"), self.cohort, ["treatment"])
 
     def trips_of(self, members: DataFrame) -> DataFrame:
-        return attribute_trips(self.table("trips"), self.table("test_trips"), members, self.cohort)
+        """The trips credited to the members' users and dates, whatever their arms and markets."""
+        draws = members.select("user_id", "experiment_date").distinct()
+        return attribute_trips(self.table("trips"), self.table("test_trips"), draws, self.cohort)
 
 
 def read_series(spark: SparkSession, source: str, spec: SeriesSpec = SeriesSpec()) -> DataFrame:

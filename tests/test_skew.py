@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ratecast.operators.joins import fits_broadcast, lookup_join
 from ratecast.operators.ranking import number_rows
-from tests.comparison import assert_same_rows
+from ratecast.plans.cohorts import market_daily_rate
+from tests.comparison import assert_same_rows, rows_of
+from tests.made_up import CONTROL, day, write_tables
 
 N_ROWS = 24_000
 
@@ -46,6 +48,19 @@ def test_salting_spreads_a_hot_key(facts, lookup, no_broadcast, fixed_partitions
     assert largest_share(lookup_join(facts, lookup, ["key"], "left")) < 0.4
 
 
+def test_a_heavy_rider_in_every_market_is_counted_without_pairing_trips_and_markets(spark, tmp_path):
+    size = 30_000
+    source = write_tables(
+        tmp_path,
+        trips=[(trip, 1, day(0)) for trip in range(size)] + [(0, 2, day(0)), (size, 2, day(0))],
+        assignments=[(1, day(0), CONTROL, market) for market in range(size)] + [(2, day(0), CONTROL, 0)],
+        eligible_users=[(1, day(0)), (2, day(0))],
+        test_trips=[],
+    )
+    counts = market_daily_rate(spark, source).groupBy("user_count", "trip_count").count()
+    assert rows_of(counts) == [(1, size, size - 1), (2, size + 1, 1)]
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, lookup):
     assert fits_broadcast(lookup)
     assert not fits_broadcast(spark.range(10**10))
