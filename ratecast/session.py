@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Settings that suit the jobs. Results are the same in a session without them.
 SESSION_SETTINGS = {
@@ -39,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {_SHARED_FOLDER} to a folder that the whole cluster shares")
     folder = tempfile.mkdtemp(prefix="ratecast-")
     spark.conf.set(_SHARED_FOLDER, folder)
@@ -72,9 +73,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many ways to split heavy work: over all cores, or the shuffle partitions if set higher."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many ways to split heavy work: the shuffle partitions, or all cores if there are more.
+
+    A cluster may gain executors at any time, so it never gets fewer tasks than Spark's own shuffles
+    have. Only a single-process session that leaves the option unset is sized by its cores alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if is_single_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), int(adaptive_start or 0), cores)
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the master is ``local`` or ``local[...]``, where tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -88,5 +101,10 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` that sends the library code it needs along, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    ship_library()
     return rows.mapInArrow(function, schema)
+
+
+def ship_library() -> None:
+    """Have functions that go to the executors take along the library code that they use."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
