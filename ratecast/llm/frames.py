@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.session import ship_library
+from ratecast.session import materialize, ship_library
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -57,3 +57,16 @@ def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Calla
     """A column function over Arrow arrays that sends the library code it needs to the executors."""
     ship_library()
     return F.arrow_udf(lambda *arrays: function(*arrays), result_type)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. Used directly in a lambda, it would be computed again for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize``, and free the shuffle files behind the rows now instead of at some later garbage collection."""
+    own_plan = rows.select("*")
+    stored = materialize(own_plan)
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratecast.llm.frames import WORD, doc_id, text_of
+from ratecast.llm.frames import WORD, doc_id, let, text_of
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -102,7 +102,7 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return _let(F.struct(words.alias("words"), lines.alias("lines")), counts)
+    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
 
 
 def _verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
@@ -118,7 +118,7 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) ->
             failed_rules.alias("failed_rules"),
         )
 
-    return _let(text_counts(text, stop_words), judge)
+    return let(text_counts(text, stop_words), judge)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -137,9 +137,4 @@ def _repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
 
     phrases = F.sort_array(F.transform(F.sequence(F.lit(0), n_phrases - 1), phrase))
-    return F.when(n_phrases > 1, _let(phrases, covered)).otherwise(0)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Used directly in a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), body)[0]
+    return F.when(n_phrases > 1, let(phrases, covered)).otherwise(0)
