@@ -7,20 +7,54 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.llm.chat import format_conversations
+from ratecast.llm.decontamination import find_benchmark_items
 from ratecast.llm.frames import doc_id, text_of
+from ratecast.llm.main_text import extract_main_text
 from ratecast.llm.mixing import plan_mixture
+from ratecast.llm.near_duplicates import near_duplicate_groups
+from ratecast.llm.quality_classifier import QualityClassifier
 from ratecast.llm.quality_rules import apply_rules
+from ratecast.llm.repeated_spans import remove_repeated_spans
 from ratecast.llm.sharding import assign_shards
 from ratecast.llm.token_store import TokenStore
 from ratecast.session import output_folder
 from ratecast.sources.tables import read_table
 
 
+def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, source, "documents"))
+
+
+def contamination_report(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and which one with the fewest edits."""
+    found = find_benchmark_items(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "size(matches) > 0 AS contaminated",
+        "bigint(size(matches)) AS n_matches",
+        "get(matches, 0).item_id AS item_id",
+        "get(matches, 0).n_edits AS n_edits",
+    )
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = extract_main_text(read_table(spark, source, "pages"))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def quality_rule_report(spark: SparkSession, source: str) -> DataFrame:
     """Every document's word, symbol and line counts, and whether it passes the quality rules."""
     return apply_rules(read_table(spark, source, "documents"))
 
 
+def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss covers."""
+    return format_conversations(read_table(spark, source, "conversations"))
+
+
 def shard_assignment(spark: SparkSession, source: str, *, n_shards: int = 40) -> DataFrame:
     """Every document's shard and slot when the corpus is cut into shards of nearly equal bytes."""
     docs = read_table(spark, source, "documents").select(doc_id(), "text", F.crc32(text_of()).alias("text_crc32"))
@@ -29,6 +63,26 @@ def shard_assignment(spark: SparkSession, source: str, *, n_shards: int = 40) ->
     )
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's learned quality. The labels of a third of the ids are held out, to judge the model by."""
+    held_out = F.expr("coalesce(crc32(string(doc_id)) % 3 = 1, false)")
+    docs = read_table(spark, source, "documents")
+    labels = read_table(spark, source, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
+    scored = docs.select(doc_id(), held_out.alias("held_out"), QualityClassifier.fit(docs, labels).score().alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+
+
+def repeated_span_report(spark: SparkSession, source: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and a digest of what remains."""
+    return remove_repeated_spans(read_table(spark, source, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def token_files(
     spark: SparkSession, source: str, *, output_dir: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
