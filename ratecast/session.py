@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 import tempfile
 import uuid
@@ -14,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_OUTPUT_FOLDER = "spark.ratecast.outputDir"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Settings that suit the jobs. Results are the same in a session without them.
@@ -48,8 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its results: the given folder, or a new one on shared storage."""
-    return output_dir or f"{shared_folder(spark).rstrip('/')}/ratecast-{uuid.uuid4().hex}"
+    """Where a job stores its results: the given folder, the session's, or else a new one, which is logged."""
+    folder = output_dir or spark.conf.get(_OUTPUT_FOLDER, None)
+    if not folder:
+        folder = f"{shared_folder(spark).rstrip('/')}/ratecast-{uuid.uuid4().hex}"
+        log.info("Results go to %s; name that as the output folder to resume or replace them", folder)
+    return folder.rstrip("/")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

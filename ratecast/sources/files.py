@@ -15,6 +15,10 @@ class Location:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, as it must be stored to mean the same from elsewhere."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,3 +53,8 @@ class Location:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._new_path(self._path, name)):
             raise FileExistsError(f"{self._path.toString()}/{name} was written by another job")
+
+    def move_to(self, target: Location) -> None:
+        """Rename the folder. Nothing is overwritten: the target must not exist."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path.toString()} to {target._path.toString()}")

@@ -1,10 +1,13 @@
 """Results stored under a name, and changed only in whole steps.
 
-Spark writes the rows of each change to a new folder below ``<name>/data``. The change takes effect
-when a small numbered file in ``<name>/versions`` lists that folder. A job that stops half-way thus
-leaves the previous version readable, and a job may read the table that it is replacing. Nothing is
-ever deleted; ``Versions.live_folders`` tells a retention job what to keep. A name has one writer at
-a time.
+A table that is written whole lies at ``<name>.parquet`` or ``<name>.json`` as plain files, which any
+tool can read. Everything else is kept below ``_store/<name>``: Spark writes the rows of each change to
+a new folder there, and the change takes effect when a small numbered record lists that folder. A job
+that stops half-way thus leaves the previous version readable, and a job may read the table that it is
+replacing.
+
+A replaced table leaves its name and is kept in ``_store`` as an earlier version. Nothing is ever
+deleted; ``Versions.live_folders`` tells a retention job what to keep. A name has one writer at a time.
 """
 
 from __future__ import annotations
@@ -24,12 +27,15 @@ from ratecast.sources.files import Location
 # A table with more parts than this has its smaller ones merged, to keep reads cheap.
 _MAX_PARTS = 8
 
+# A file among the plain ones that names their folder in the store. Without it they are someone else's.
+_ORIGIN = "_stored_as"
+
 
 class Versions:
     """The numbered records of what a name refers to."""
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str):
-        self.path = f"{output_folder(spark, folder).rstrip('/')}/{name}"
+        self.path = f"{output_folder(spark, folder)}/_store/{name}"
         self._records = Location(spark, f"{self.path}/versions")
 
     def new_folder(self) -> str:
@@ -76,8 +82,12 @@ class StoredTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, name: str):
-        self._spark = spark
-        self.versions = Versions(spark, folder, name)
+        self._spark, self._folder, self._name = spark, output_folder(spark, folder), name
+        self.versions = Versions(spark, self._folder, name)
+
+    def plain_path(self, file_format: str = "parquet") -> str:
+        """Where any reader finds the rows after ``replace``, and only those."""
+        return f"{self._folder}/{self._name}.{file_format}"
 
     def exists(self) -> bool:
         return self.versions.latest() is not None
@@ -93,7 +103,11 @@ class StoredTable:
         record = self.versions.require_latest()
         return self._combine(record, record["parts"])
 
-    def replace(
+    def replace(self, rows: DataFrame, **options) -> DataFrame:
+        """Make the rows the whole table, and return them as read back. The options are those of ``stage``."""
+        return self.commit(self.stage(rows, **options))
+
+    def stage(
         self,
         rows: DataFrame,
         *,
@@ -101,25 +115,49 @@ class StoredTable:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         attachments: Sequence[str] = (),
-    ) -> DataFrame:
-        """Make the rows the whole table, and return them as read back.
+    ) -> dict:
+        """Write a replacement that nobody sees until its record is passed to ``commit``.
 
         ``attachments`` are folders from ``Versions.new_folder`` with other files that belong to the rows.
         """
+        plain = Location(self._spark, self.plain_path(file_format))
+        if plain.exists() and (plain.is_file() or not plain.has(_ORIGIN)):
+            raise FileExistsError(f"{self.plain_path(file_format)} is not a stored result, so it is not replaced")
         part = self._write(rows, file_format, partition_by)
+        Location(self._spark, self._path(part)).create_text(_ORIGIN, part)
         record = {"schema": rows.schema.jsonValue(), "format": file_format, "parts": [part]}
-        self.versions.publish({**record, "notes": notes or {}, "attachments": list(attachments)})
+        return {**record, "notes": notes or {}, "attachments": list(attachments)}
+
+    def commit(self, record: dict) -> DataFrame:
+        """Put a staged replacement in place, and return its rows. If this stops, ``read`` gives the earlier ones."""
+        (part,) = record["parts"]
+        self._withdraw_plain_files(record["format"])
+        Location(self._spark, self._path(part)).move_to(Location(self._spark, self.plain_path(record["format"])))
+        self.versions.publish(record)
         return self._scan(record, part)
 
-    def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
-        self.upsert(rows, key=(), batch=batch)
+    def append(self, rows: DataFrame, **options) -> None:
+        self.upsert(rows, key=(), **options)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], *, batch: int | None = None) -> None:
-        """Put the rows in place of all stored rows with the same key. Other rows are not rewritten."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        *,
+        batch: int | None = None,
+        notes: dict | None = None,
+        partition_by: Sequence[str] = (),
+        fold: str | None = None,
+    ) -> None:
+        """Put the rows in place of all stored rows with the same key. Other rows are neither read nor rewritten.
+
+        ``fold`` is SQL over ``{rows}`` that instead reduces old and new rows whenever they are read
+        together. It must give the same result whether it is applied at once or in steps.
+        """
         if batch is not None and self.has_batch(batch):
             return
         # Writing comes first, so that what other jobs add in the meantime is built upon and not lost.
-        part = self._write(rows, "parquet")
+        part = self._write(rows, "parquet", partition_by)
         empty = {"schema": rows.schema.jsonValue(), "format": "parquet", "parts": [], "follows": 0}
         record = self.versions.latest() or empty
         if record.setdefault("key", list(key)) != list(key):
@@ -128,22 +166,32 @@ class StoredTable:
         if (record["format"], stored) != ("parquet", dict(rows.dtypes)):
             raise ValueError(f"{self.versions.path} holds {record['format']} of {stored}, not of {dict(rows.dtypes)}")
         record["parts"].append(part)
-        if batch is not None:
-            record["batch"] = batch
+        given = {"batch": batch, "notes": notes, "partition_by": list(partition_by), "fold": fold}
+        record |= {name: value for name, value in given.items() if value is not None}
+        self._withdraw_plain_files("parquet")
         if len(record["parts"]) > _MAX_PARTS:
             record["parts"] = self._merge_small_parts(record)
         self.versions.publish(record)
 
+    def _withdraw_plain_files(self, file_format: str) -> None:
+        """Take rows that are about to be outdated back into the store, where they stay."""
+        plain = Location(self._spark, self.plain_path(file_format))
+        if plain.has(_ORIGIN):
+            plain.move_to(Location(self._spark, self._path(plain.read_text(_ORIGIN))))
+
     def _merge_small_parts(self, record: dict) -> list[str]:
         """An old part is rewritten only once the newer ones together have reached its size."""
         parts = record["parts"]
         sizes = [Location(self._spark, self._path(part)).size() for part in parts]
         first = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
-        return [*parts[:first], self._write(self._combine(record, parts[first:]), record["format"])]
+        merged = self._write(self._combine(record, parts[first:]), record["format"], record["partition_by"])
+        return [*parts[:first], merged]
 
     def _combine(self, record: dict, parts: list[str]) -> DataFrame:
         oldest, *newer = (self._scan(record, part) for part in parts)
         key = record.get("key")
+        if "fold" in record and newer:
+            return self._spark.sql(record["fold"], rows=reduce(DataFrame.unionByName, newer, oldest))
         if not key or not newer:
             return reduce(DataFrame.unionByName, newer, oldest)
         changes = newer[0] if len(newer) == 1 else _latest_per_key(newer, key)
@@ -151,7 +199,9 @@ class StoredTable:
 
     def _scan(self, record: dict, part: str) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
-        rows = self._spark.read.load(self._path(part), format=record["format"], schema=schema)
+        is_in_store = Location(self._spark, self._path(part)).exists()
+        path = self._path(part) if is_in_store else self.plain_path(record["format"])
+        rows = self._spark.read.load(path, format=record["format"], schema=schema)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
     def _write(self, rows: DataFrame, file_format: str, partition_by: Sequence[str] = ()) -> str:
@@ -163,6 +213,19 @@ class StoredTable:
         return f"{self.versions.path}/{part}"
 
 
+def as_notes(settings: dict) -> dict:
+    """Settings as they come back from a table's notes."""
+    return json.loads(json.dumps(settings, default=str))
+
+
+def require_same_settings(table: StoredTable, settings: dict) -> None:
+    """Fail, naming the differences, unless the table's notes record these settings."""
+    notes = table.notes()
+    differing = {name: notes.get(name) for name, value in as_notes(settings).items() if notes.get(name) != value}
+    if differing:
+        raise ValueError(f"{table.versions.path} was made with other settings, {differing}; use another output folder")
+
+
 def _latest_per_key(parts: list[DataFrame], key: list[str]) -> DataFrame:
     numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
     return (
