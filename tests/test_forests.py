@@ -4,6 +4,7 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from ratecast.plans import features, forests
 from ratecast.plans.features_sql import FEATURES
@@ -69,3 +70,29 @@ def test_short_and_constant_series_are_forecast_without_any_trees(spark, tmp_pat
     source = write_tables(tmp_path, daily_series=series_rows(1, range(6)) + series_rows(2, [4] * 7))
     forecast = forests.forest_multi_step_forecast(spark, source, horizon=1)
     assert rows_of(forecast, "item_id", "status", "mean") == [(1, "fallback", 5), (2, "fitted", 4)]
+
+
+def test_the_trees_are_grown_on_every_training_row_and_every_step(spark, tmp_path, monkeypatch):
+    fit, sizes = RandomForestRegressor.fit, []
+
+    def count_and_fit(forest, rows):
+        sizes.append(rows.count())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", count_and_fit)
+    source = write_tables(tmp_path, daily_series=series_rows(1, range(107)))
+    forests.forest_train_evaluate(spark, source)
+    forests.forest_multi_step_forecast(spark, source)
+    # Of the 101 origins with a week of history, 100 have a value one day later, 99 two days later, and so on.
+    assert sizes == [80, sum(range(91, 101))]
+
+
+def test_the_forest_tells_the_first_step_from_the_fifth(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    values = np.zeros((40, 150))
+    for t in range(1, 150):
+        values[:, t] = 0.6 * values[:, t - 1] + rng.normal(size=40)
+    values[:, -1] = 2.5
+    source = write_tables(tmp_path, daily_series=[row for item in range(40) for row in series_rows(item, values[item])])
+    by_step = frame(forests.forest_multi_step_forecast(spark, source)).groupby("step")["mean"].mean()
+    assert by_step[1] > by_step[5] + 0.3
