@@ -7,22 +7,27 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.models import arima
+from ratecast.models.arma import MAX_TERMS
 from ratecast.operators.scoring import interval_scores
 from ratecast.operators.series import restore_names, with_actuals
 from ratecast.operators.splits import earliest_periods
 from ratecast.plans.inputs import HOLIDAY_REGION, read_holidays, read_series
 from ratecast.session import cached
 from ratecast.settings import SeriesSpec
-from ratecast.sources.store import StoredTable
+from ratecast.sources.store import StoredTable, require_same_settings
 
 
 @dataclass(frozen=True)
 class ArimaSettings:
-    """The name of the stored models, the holidays that they know, and the share of each series they see."""
+    """The name of the stored models, the holidays that they know, and the share of each series they see.
+
+    Every order with p and q up to 5 and their sum up to ``max_terms`` is tried; 10 leaves none out.
+    """
 
     model_name: str = "arima_model"
     holiday_region: str = HOLIDAY_REGION
     train_rank: float = 0.8
+    max_terms: int = MAX_TERMS
 
 
 def arima_forecast(
@@ -93,7 +98,7 @@ def arima_holdout_scores(
 def _fit(spark: SparkSession, source: str, spec: SeriesSpec, model: ArimaSettings, table: StoredTable) -> DataFrame:
     calendar = read_holidays(spark, source, model.holiday_region, spec)
     with cached(earliest_periods(read_series(spark, source, spec).drop("n_rows"), model.train_rank)) as train:
-        return table.replace(arima.fit_models(train, calendar), notes={**asdict(model), "spec": asdict(spec)})
+        return table.replace(arima.fit_models(train, calendar, model.max_terms), notes=asdict(model) | asdict(spec))
 
 
 def _stored(
@@ -102,4 +107,5 @@ def _stored(
     table = StoredTable(spark, output_dir, model.model_name)
     if not table.exists():
         _fit(spark, source, spec, model, table)
+    require_same_settings(table, asdict(model) | asdict(spec))
     return table

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ratecast import SeriesSpec
 from ratecast.models import arima
 from ratecast.models.arma import fit_arima, kpss
 from ratecast.models.base import Task
@@ -168,3 +169,42 @@ def test_components_add_up_and_leave_little_unexplained(sampled):
     assert abs(weekly.first().groupby("item_id").sum()).max() < 1e-12
     past = parts.query("kind == 'history'")
     assert rms(past.remainder) <= 0.8 * rms(past.actual - past.groupby("item_id").actual.transform("mean"))
+
+
+@pytest.mark.parametrize(("slope", "gap"), [(0.2, 21), (0.5, 60)])
+def test_drift_and_intervals_follow_the_calendar_across_a_gap(spark, tmp_path, slope, gap):
+    rng = np.random.default_rng(gap)
+    full = [series_rows(item, weekly_values(rng, 200 + gap, slope=slope)) for item in range(50)]
+    source = write_tables(tmp_path, daily_series=[row for rows in full for row in rows[:80] + rows[80 + gap :]], holidays=[])
+    scores = frame(jobs.arima_holdout_scores(spark, source, output_dir=source))
+    assert 0.8 <= scores.coverage.mean() <= 0.98
+    assert scores.mae.mean() < 0.3
+    parts = frame(jobs.arima_explain(spark, source, output_dir=source))
+    drifts = parts.query("kind == 'forecast'").groupby("item_id").trend.agg(lambda trend: trend.diff().iloc[-1])
+    assert drifts.median() == pytest.approx(slope, rel=0.02)
+    assert set(parts.query("kind == 'history'").groupby("item_id").size()) == {160}
+    assert set(frame(jobs.arima_diagnostics(spark, source, output_dir=source)).n_train) == {160}
+
+
+def test_a_random_walk_is_not_charged_for_its_way_through_a_gap():
+    periods = np.r_[0:300, 600:900]
+    for seed in range(5):
+        fit = fit_arima(np.cumsum(simulate(seed, 900))[periods], periods)
+        assert fit.errors @ fit.errors / len(periods) == pytest.approx(1, abs=0.2)
+
+
+def test_a_gap_of_decades_is_crossed_in_bounded_work():
+    periods = np.r_[0:20, 20_000:20_020]
+    fit = fit_arima(0.5 * periods + simulate(1, 40), periods)
+    assert (fit.mean, len(fit.values)) == (pytest.approx(0.5, rel=0.01), 440)
+
+
+def test_the_bound_on_the_orders_is_a_setting():
+    values = simulate(2, 500, ar=0.6, ma=0.5)
+    assert [len(fit.ar) + len(fit.ma) for fit in (fit_arima(values, max_terms=n) for n in (0, 1, 2))] == [0, 1, 2]
+
+
+def test_stored_models_of_another_target_are_refused(planted):
+    planted(jobs.arima_diagnostics)
+    with pytest.raises(ValueError, match="other settings.*trip_per_user"):
+        planted(jobs.arima_holdout_scores, spec=SeriesSpec(target="fare_index"))
