@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ratecast.functions.calendar import DAY
-from ratecast.functions.expressions import double, named
+from ratecast.functions.expressions import double, named, quoted
 from ratecast.operators.series import IN_TIME, by_item, fill_periods, with_period
 
 WEEK = 7
@@ -40,6 +40,15 @@ def lag_features(series: DataFrame) -> DataFrame:
     return features.where("lag_7 IS NOT NULL")
 
 
+def lag_feature_query(table: str, target: str) -> str:
+    """``lag_features`` of a catalog table whose values are in the column ``target``, as SQL to define a view by."""
+    features = ", ".join(f"{sql} AS {name}" for name, sql in _LAGS.items())
+    return f"""
+        WITH series AS (SELECT item_id, ts, {quoted(target)} AS value FROM {table})
+        SELECT * FROM (SELECT item_id, ts, value AS {quoted(target)}, dayofweek(ts) AS day_of_week, {features} FROM series)
+        WHERE lag_7 IS NOT NULL"""
+
+
 def calendar_lag_features(days: DataFrame, lagged_inputs: dict[str, tuple[str, int]]) -> DataFrame:
     """Lag features that count calendar days, reading a gap as the last value before it.
 
@@ -68,21 +77,30 @@ def calendar_lag_features(days: DataFrame, lagged_inputs: dict[str, tuple[str, i
     )
 
 
-def next_day_features(series: DataFrame) -> DataFrame:
-    """Each item's lag features as they stand for the day after its latest value."""
-    newest_first = "PARTITION BY item_id ORDER BY ts DESC"
-    recent = f"if(recency <= {WEEK}, value, NULL)"
+def next_day_features(changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The lag features, for the day after their latest value, of the items that have ``changes``.
+
+    A change is a ``value`` for ``item_id`` and ``ts``, and ``is_new`` unless it corrects one. The result
+    keeps each item's ``latest`` seven values, so it can be passed as ``earlier`` in place of the history.
+    """
+    figures = named(n_days="count_if(is_new)", latest="collect_list(struct(ts, value))")
+    items = changes.groupBy("item_id").agg(*figures)
+    if earlier is not None:
+        held = earlier.selectExpr("item_id", "n_days AS held_days", "latest AS held")
+        unchanged = "filter(coalesce(held, array()), day -> NOT array_contains(latest.ts, day.ts))"
+        merged = named(n_days="n_days + coalesce(held_days, 0)", latest=f"concat(latest, {unchanged})")
+        items = items.join(held, "item_id", "left").select("item_id", *merged)
     return (
-        series.selectExpr("item_id", "ts", "value", f"row_number() OVER ({newest_first}) AS recency")
-        .groupBy("item_id")
+        items.selectExpr("item_id", "n_days", f"inline(slice(sort_array(latest, false), 1, {WEEK}))")
+        .groupBy("item_id", "n_days")
         .agg(
             *named(
-                n_days="count(*)",
                 next_day="date_add(max(ts), 1)",
-                lag_1="max(if(recency = 1, value, NULL))",
-                lag_7=f"max(if(recency = {WEEK}, value, NULL))",
-                rolling_mean_7=f"avg({recent})",
-                rolling_std_7=f"stddev_samp({recent})",
+                lag_1="max_by(value, ts)",
+                lag_7=f"if(count(*) = {WEEK}, min_by(value, ts), NULL)",
+                rolling_mean_7="avg(value)",
+                rolling_std_7="stddev_samp(value)",
+                latest="collect_list(struct(ts, value))",
             )
         )
     )

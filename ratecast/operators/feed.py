@@ -10,6 +10,11 @@ from ratecast.sources.tables import require_columns
 
 DAY_KEY = ["item_id", "ts"]
 
+# Of winning deliveries from several batches, the one that wins overall.
+LATEST_WINNERS = """
+    SELECT item_id, ts, winner.value, winner.received_at, winner.delivery_id
+    FROM (SELECT item_id, ts, max(struct(received_at, delivery_id, value)) AS winner FROM {rows} GROUP BY item_id, ts)"""
+
 _STATUS = """CASE
     WHEN item_id IS NULL THEN 'null_item'
     WHEN ts IS NULL THEN 'bad_time'
@@ -39,12 +44,8 @@ def rejected_deliveries(checked: DataFrame) -> DataFrame:
 
 def winning_deliveries(checked: DataFrame) -> DataFrame:
     """The valid delivery of each item and day that was received last; ties go to the greater id."""
-    return (
-        checked.where("status = 'ok'")
-        .groupBy("item_id", *named(ts="CAST(ts AS DATE)"))
-        .agg(*named(winner="max(struct(received_at, delivery_id, value))"))
-        .select(*DAY_KEY, "winner.value", "winner.received_at", "winner.delivery_id")
-    )
+    valid = checked.where("status = 'ok'").withColumn("ts", checked["ts"].cast("date"))
+    return checked.sparkSession.sql(LATEST_WINNERS, rows=valid)
 
 
 def as_merge_target(series: DataFrame) -> DataFrame:
@@ -56,14 +57,12 @@ def as_merge_target(series: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(stored: DataFrame | None, winners: DataFrame) -> DataFrame:
+def merge_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winners that beat what is stored, each with its ``outcome``: 'inserted' or 'updated'.
 
     Stored rows remember their delivery, so the end result is the same however the deliveries are
     batched, ordered or repeated. A day that a delivery inserted stays 'inserted' when corrected.
     """
-    if stored is None:
-        return winners.selectExpr("*", "'inserted' AS outcome")
     held = stored.selectExpr(*DAY_KEY, "struct(received_at, delivery_id) AS held", "outcome AS held_outcome")
     return (
         winners.join(held, DAY_KEY, "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,29 @@ HOT_SHARE = 0.002
 _SUMMARY_ROWS = 5000
 
 
+class HotKeys:
+    """The hot values of several keys of a table. They are found when first needed, in one pass without a shuffle."""
+
+    def __init__(self, table: DataFrame, *keys: Sequence[str]):
+        self._table, self._digests = table, [self._digest(key) for key in keys]
+
+    def condition(self, key: Sequence[str]) -> str:
+        """A condition that holds for every hot value of one of the keys."""
+        hot = self._hot_digests[self._digest(key)]
+        return f"{self._digest(key)} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+
+    @cached_property
+    def _hot_digests(self) -> dict[str, list[int]]:
+        digests = self._table.selectExpr(*(f"{sql} AS key_{number}" for number, sql in enumerate(self._digests)))
+        # Each partition contributes its candidates to the final merge, so their number is kept bounded.
+        hot = digests.coalesce(task_count(digests.sparkSession)).freqItems(digests.columns, HOT_SHARE).first()
+        return dict(zip(self._digests, hot))
+
+    @staticmethod
+    def _digest(key: Sequence[str]) -> str:
+        return f"xxhash64({', '.join(f'CAST({column} AS STRING)' for column in key)})"
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -23,7 +47,7 @@ def lookup_join(
     how: str = "inner",
     *,
     condition: str = "true",
-    profile: DataFrame | None = None,
+    profile: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few distinct rows per key, keeping hot keys spread out.
 
@@ -33,13 +57,14 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``condition`` further restricts
     the matches. Hot keys are looked for in ``profile`` if given: a table with the same keys, for
-    facts that are a stream or costly to compute twice.
+    facts that are a stream or costly to compute twice, or ``HotKeys`` that several joins share.
     """
     keys = list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     else:
-        is_hot = _hot_key_test(facts if profile is None else profile, keys)
+        profile = facts if profile is None else profile
+        is_hot = (profile if isinstance(profile, HotKeys) else HotKeys(profile, keys)).condition(keys)
         salts = task_count(lookup.sparkSession)
         if how in ("left_semi", "left_anti"):
             lookup = lookup.distinct()
@@ -67,12 +92,3 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size of the table, judged by its files, is within the session's broadcast limit."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _hot_key_test(table: DataFrame, keys: list[str]) -> str:
-    """A condition that holds for every hot key, found in one pass that shuffles no rows."""
-    digest = f"xxhash64({', '.join(f'CAST({key} AS STRING)' for key in keys)})"
-    # Each partition contributes its candidates to the final merge, so their number is kept bounded.
-    digests = table.selectExpr(f"{digest} AS digest").coalesce(task_count(table.sparkSession))
-    hot = digests.freqItems(["digest"], HOT_SHARE).first()[0]
-    return f"{digest} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"

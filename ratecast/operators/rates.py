@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ratecast.functions.counting import exact_distinct
 from ratecast.functions.expressions import named
 from ratecast.operators.cohorts import cohort_days, cohort_sizes, day_coverage
-from ratecast.operators.joins import lookup_join
+from ratecast.operators.joins import HotKeys, lookup_join
 from ratecast.operators.trips import join_memberships, real_trips
 from ratecast.session import materialize
 from ratecast.settings import CohortSettings
@@ -157,7 +157,8 @@ def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFram
     many cohorts, so trips are counted per rider and day before they are copied to the cohorts.
     """
     cell = ["experiment_date", "trip_date"]
-    own, shared = _by_owner(real_trips(trips, test_trips).select(*_TRIP, "user_id"), profile=trips)
+    hot_keys = HotKeys(trips, ["trip_id"], _TRIP, ["user_id"])
+    own, shared = _by_owner(real_trips(trips, test_trips, profile=hot_keys).select(*_TRIP, "user_id"), hot_keys)
     rider_days = (
         own.selectExpr("user_id", "trip_date", "1 AS trips")
         .unionByName(shared.selectExpr("user_id", "trip_date", "0 AS trips"))
@@ -168,7 +169,7 @@ def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFram
         *cell, "trips", "user_id IS NOT NULL AS is_rider"
     )
     shared_counts = (
-        lookup_join(shared, members, ["user_id"], "left", profile=trips)
+        lookup_join(shared, members, ["user_id"], "left", profile=hot_keys)
         .groupBy(cell)
         .agg(*named(trips="count(DISTINCT trip_id)", is_rider="false"))
     )
@@ -185,7 +186,7 @@ def calendar_activity(trips: DataFrame, test_trips: DataFrame, members: DataFram
     )
 
 
-def _by_owner(rides: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _by_owner(rides: DataFrame, profile: DataFrame | HotKeys) -> tuple[DataFrame, DataFrame]:
     """The distinct rows of trips with one rider or guest, and those of trips recorded under several.
 
     Counts of the first kind can be added up across riders. The second kind must keep their ids.

@@ -9,19 +9,29 @@ from pyspark.sql import DataFrame
 from ratecast.functions.calendar import HOUR
 from ratecast.functions.counting import distinct_sketch
 from ratecast.functions.expressions import named, not_null
-from ratecast.operators.joins import lookup_join
+from ratecast.operators.joins import HotKeys, lookup_join
 from ratecast.operators.series import fill_periods
 from ratecast.settings import CohortSettings
 
+# The latest record of each trip, with its earliest ``first_loaded_at``. Applying this in several steps
+# gives the same result as applying it at once.
+CURRENT_RECORDS = """
+    SELECT trip_id, latest.user_id, latest.trip_date, latest.rider_note, latest.loaded_at, first_loaded_at
+    FROM (
+        SELECT trip_id, max(struct(loaded_at, trip_date, user_id, rider_note)) AS latest,
+            min(first_loaded_at) AS first_loaded_at
+        FROM {rows} GROUP BY trip_id
+    )"""
 
-def real_trips(trips: DataFrame, test_trips: DataFrame, *, profile: DataFrame | None = None) -> DataFrame:
+_RIDER_BLOCK = ["user_id", "block"]
+
+
+def real_trips(trips: DataFrame, test_trips: DataFrame, *, profile: HotKeys | None = None) -> DataFrame:
     """The rows that have a ``trip_id`` which is not listed as a test ride.
 
     As with SQL's ``NOT IN``, a null in the list might be any trip, so then no trip counts. The null
     is looked for separately because Spark's own null-aware join broadcasts the list at any size.
     """
-    if profile is not None:
-        profile = profile.where("trip_id IS NOT NULL")
     identified = trips.where("trip_id IS NOT NULL")
     kept = lookup_join(identified, _listed_ids(test_trips), ["trip_id"], "left_anti", profile=profile)
     return kept.where(~test_trips.where("trip_id IS NULL").exists())
@@ -45,28 +55,26 @@ def attribute_trips(
         dated = rows.where(f"{cohort.in_range('trip_date')} AND {not_null('trip_id', 'user_id')}")
         return dated.select("trip_id", "user_id", "trip_date")
 
-    profile = usable(trips if profile is None else profile)
-    return real_trips(join_memberships(usable(trips), members, cohort, profile), test_trips, profile=profile)
+    hot_keys = HotKeys(_with_block(usable(trips if profile is None else profile), cohort), _RIDER_BLOCK, ["trip_id"])
+    return real_trips(join_memberships(usable(trips), members, cohort, hot_keys), test_trips, profile=hot_keys)
 
 
-def join_memberships(rides: DataFrame, members: DataFrame, cohort: CohortSettings, profile: DataFrame) -> DataFrame:
+def join_memberships(
+    rides: DataFrame, members: DataFrame, cohort: CohortSettings, profile: DataFrame | HotKeys
+) -> DataFrame:
     """Join rows to the memberships of their ``user_id`` that cover their ``trip_date``.
 
     The calendar is cut into blocks as long as a cohort, so that a membership touches at most two,
     and a row meets only the memberships of its own block.
     """
-
-    def block(day: str) -> str:
-        return f"datediff({day}, DATE '{cohort.first_day}') DIV {cohort.cohort_days}"
-
-    own_block = f"{block('trip_date')} AS block"
     last_covered = f"date_add(experiment_date, {cohort.cohort_days - 1})"
+    blocks = f"sequence({_block('experiment_date', cohort)}, {_block(last_covered, cohort)})"
     return lookup_join(
-        rides.selectExpr("*", own_block),
-        members.selectExpr("*", f"explode(sequence({block('experiment_date')}, {block(last_covered)})) AS block"),
-        ["user_id", "block"],
+        _with_block(rides, cohort),
+        members.selectExpr("*", f"explode({blocks}) AS block"),
+        _RIDER_BLOCK,
         condition=f"trip_date BETWEEN experiment_date AND {last_covered}",
-        profile=profile.selectExpr("*", own_block),
+        profile=profile if isinstance(profile, HotKeys) else _with_block(profile, cohort),
     ).drop("block")
 
 
@@ -148,23 +156,13 @@ def rolling_riders(sketches: DataFrame, spans: Sequence[int]) -> DataFrame:
     return sketches.select("market_id", "ts", *named(**estimates))
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """Reduce records to the latest one of each trip, keeping the earliest ``first_loaded_at``.
+def _listed_ids(test_trips: DataFrame) -> DataFrame:
+    return test_trips.where("trip_id IS NOT NULL").select("trip_id")
 
-    Reducing in several steps gives the same result as reducing at once.
-    """
-    return (
-        records.groupBy("trip_id")
-        .agg(
-            *named(
-                latest="max(struct(loaded_at, trip_date, user_id, rider_note))",
-                first_loaded_at="min(first_loaded_at)",
-            )
-        )
-        .select("trip_id", "latest.*", "first_loaded_at")
-        .select("trip_id", "user_id", "trip_date", "rider_note", "loaded_at", "first_loaded_at")
-    )
 
+def _block(day: str, cohort: CohortSettings) -> str:
+    return f"datediff({day}, DATE '{cohort.first_day}') DIV {cohort.cohort_days}"
 
-def _listed_ids(test_trips: DataFrame) -> DataFrame:
-    return test_trips.where("trip_id IS NOT NULL").select("trip_id")
+
+def _with_block(rides: DataFrame, cohort: CohortSettings) -> DataFrame:
+    return rides.selectExpr("*", f"{_block('trip_date', cohort)} AS block")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from pyspark.sql import functions as F
 from ratecast.functions.expressions import named
 from ratecast.operators.cohorts import cohort_sizes, draws, members
 from ratecast.operators.rates import rate_per_cohort
-from ratecast.operators.trips import attribute_trips, current_records, real_trips
+from ratecast.operators.trips import CURRENT_RECORDS, attribute_trips, real_trips
 from ratecast.plans.inputs import ExperimentData
 from ratecast.session import materialize, output_folder
 from ratecast.settings import CohortSettings
-from ratecast.sources.store import StoredTable
+from ratecast.sources.store import StoredTable, require_same_settings
 from ratecast.sources.tables import read_table, stream_table
 from ratecast.streaming.runner import keep_current
 
@@ -87,7 +89,8 @@ def stream_trip_ingest(
 ) -> DataFrame:
     """Ingest the trip stream into a table with the latest record of each trip, and no test rides.
 
-    Rows without a ``trip_id`` are quarantined. An older record never replaces a newer one.
+    Rows without a ``trip_id`` are quarantined. An older record never replaces a newer one. A batch
+    writes only its own latest records, which meet the earlier ones when the table is read or compacted.
     """
     folder = output_folder(spark, output_dir)
     clean = StoredTable(spark, folder, "clean_trips")
@@ -97,10 +100,7 @@ def stream_trip_ingest(
     def store(arrived: DataFrame, batch: int) -> None:
         quarantine.append(arrived.where("trip_id IS NULL").selectExpr("*", "'null_trip_id' AS reason"), batch=batch)
         records = real_trips(arrived, test_trips).selectExpr("*", "loaded_at AS first_loaded_at")
-        if clean.exists():
-            earlier = clean.read().join(arrived.select("trip_id").distinct(), "trip_id", "left_semi")
-            records = earlier.unionByName(records.select(earlier.columns))
-        clean.upsert(current_records(records), ["trip_id"], batch=batch)
+        clean.append(records.sparkSession.sql(CURRENT_RECORDS, rows=records), batch=batch, fold=CURRENT_RECORDS)
 
     return keep_current(clean, stream_table(spark, source, "trips"), store, interval)
 
@@ -115,18 +115,19 @@ def incremental_daily_rate(
 ) -> DataFrame:
     """Bring the stored control rate up to date load by load, revising earlier days for late trips.
 
-    Each cutoff ends one load, by ``loaded_at``, and the last load takes the rest. Loads that the
-    output folder records as done are skipped.
+    Each cutoff ends one load, by ``loaded_at``, and the last load takes the rest. The output folder
+    records each load that is done with its bounds and its number of rows. A load is skipped only if
+    both are unchanged, so rows that arrive after a run are counted by the next.
     """
     if list(load_cutoffs) != sorted(load_cutoffs):
         raise ValueError(f"The cutoffs of the loads must ascend: {load_cutoffs}")
     data = ExperimentData(spark, source, cohort)
     ledger = RateLedger(materialize(data.control_members()), data.table("test_trips"), cohort, output_dir)
-    remaining = data.table("trips")
-    for load, cutoff in enumerate(load_cutoffs, start=1):
-        ledger.apply(remaining.where(f"loaded_at < TIMESTAMP_NTZ '{cutoff}'"), load)
-        remaining = remaining.where(f"loaded_at >= TIMESTAMP_NTZ '{cutoff}'")
-    ledger.apply(remaining, len(load_cutoffs) + 1)
+    trips = data.table("trips")
+    loads = [_loaded_between(*bounds) for bounds in pairwise([None, *load_cutoffs, None])]
+    sizes = trips.selectExpr(*(f"count_if({condition})" for condition in loads)).first()
+    for load, (condition, n_rows) in enumerate(zip(loads, sizes), start=1):
+        ledger.apply(trips.where(condition), load, contents=f"{n_rows} rows where {condition}")
     return ledger.rates.read()
 
 
@@ -139,13 +140,16 @@ class RateLedger:
         self._members, self._test_trips, self._cohort = control, test_trips, cohort
         self._counted = StoredTable(spark, folder, "incremental_counted_trips")
         self.rates = StoredTable(spark, folder, "incremental_daily_rate")
+        if self._counted.exists():
+            require_same_settings(self._counted, asdict(cohort))
 
-    def apply(self, trips: DataFrame, load: int) -> None:
-        """Count a load's new trips and rewrite the days that they raise. Load numbers must ascend.
+    def apply(self, trips: DataFrame, load: int, contents: str) -> None:
+        """Count a load's new trips and rewrite the days that they raise, unless it is done with these ``contents``.
 
         The load is done once its rates are stored. If it stopped earlier, applying it again finishes it.
         """
-        if self.rates.has_batch(load):
+        done = self.rates.notes()
+        if done.get(str(load)) == contents:
             return
         # Days before the load's earliest cannot change, so their files are skipped.
         earliest = trips.where(self._cohort.in_range("trip_date")).agg(F.min("trip_date")).first()[0]
@@ -153,14 +157,21 @@ class RateLedger:
         new = attribute_trips(trips, self._test_trips, self._members, self._cohort).select(_COUNTED).distinct()
         if self._counted.exists():
             new = new.join(self._counted.read().where(is_affected), _COUNTED, "left_anti")
-        self._counted.append(new.withColumn("load", F.lit(load)).sortWithinPartitions("trip_date"), batch=load)
+        new = new.withColumn("load", F.lit(load)).sortWithinPartitions("trip_date")
+        self._counted.append(new, notes=asdict(self._cohort))
 
         raised = (
             self._counted.read()
             .where(is_affected)
             .groupBy(*named(ts="trip_date"))
-            .agg(*named(trip_count="count(*)", last_load="max(load)"))
-            .where(f"last_load = {load}")
+            .agg(*named(trip_count="count(*)", last_load="max(load)", is_raised=f"bool_or(load = {load})"))
+            .where("is_raised")
         )
         rates = rate_per_cohort(raised, cohort_sizes(self._members), self._cohort)
-        self.rates.upsert(rates.withColumn("last_load", F.lit(load)), _RATE_KEY, batch=load)
+        rates = rates.join(raised.select("ts", "last_load"), "ts")
+        self.rates.upsert(rates, _RATE_KEY, notes={**done, str(load): contents})
+
+
+def _loaded_between(start: date | None, end: date | None) -> str:
+    bounds = [f"loaded_at {test} TIMESTAMP_NTZ '{day}'" for test, day in ((">=", start), ("<", end)) if day]
+    return " AND ".join(bounds) or "true"

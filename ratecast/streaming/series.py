@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecast.functions.expressions import named
 from ratecast.operators import feed, scoring
 from ratecast.operators.features import next_day_features
 from ratecast.operators.series import with_actuals
 from ratecast.plans.inputs import read_forecasts
-from ratecast.session import output_folder
+from ratecast.session import materialize, output_folder
 from ratecast.sources.store import StoredTable
 from ratecast.sources.tables import stream_table
 from ratecast.streaming.runner import keep_current
@@ -20,7 +21,7 @@ def stream_latest_features(
 ) -> DataFrame:
     """Keep every series' features for its next prediction current, and quarantine invalid deliveries.
 
-    Only the series that a batch touches are recomputed.
+    A batch reads the stored values of its own days, and each series' latest seven from the features.
     """
     folder = output_folder(spark, output_dir)
     features = StoredTable(spark, folder, "latest_features")
@@ -29,11 +30,16 @@ def stream_latest_features(
 
     def store(checked: DataFrame, batch: int) -> None:
         quarantine.upsert(feed.rejected_deliveries(checked), ["delivery_id"], batch=batch)
-        touched = checked.where("status = 'ok'").select("item_id").distinct()
-        series = _merge(values, checked, batch).join(touched, "item_id", "left_semi")
-        features.upsert(next_day_features(series), ["item_id"], batch=batch)
+        winners = materialize(feed.winning_deliveries(checked))
+        held = _held_values(values, winners).join(winners, feed.DAY_KEY, "left_semi")
+        changes = _latest(held, winners).join(held.select(*feed.DAY_KEY, *named(is_new="false")), feed.DAY_KEY, "left")
+        current = next_day_features(changes.fillna({"is_new": True}), features.read() if features.exists() else None)
+        # The features go first, because which days are new shows only until the values are stored.
+        features.upsert(current, ["item_id"], batch=batch)
+        _store_values(values, winners, batch)
 
-    return keep_current(features, feed.check_deliveries(stream_table(spark, source, "series_feed")), store, interval)
+    deliveries = feed.check_deliveries(stream_table(spark, source, "series_feed"))
+    return keep_current(features, deliveries, store, interval).drop("latest")
 
 
 def stream_forecast_monitor(
@@ -41,7 +47,7 @@ def stream_forecast_monitor(
 ) -> DataFrame:
     """Keep each model's RMSE and band misses by window current while actuals stream in.
 
-    The days that a batch spans are scored afresh, so a corrected value leaves no trace. The forecasts
+    The days that a batch touches are scored afresh, so a corrected value leaves no trace. The forecasts
     and values of other days are not read.
     """
     folder = output_folder(spark, output_dir)
@@ -51,17 +57,29 @@ def stream_forecast_monitor(
     forecasts = read_forecasts(spark, source)
 
     def store(checked: DataFrame, batch: int) -> None:
-        first, last = checked.where("status = 'ok'").selectExpr("string(min(ts))", "string(max(ts))").first()
-        touched = F.col("ts").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-        matched = with_actuals(forecasts.where(touched), _merge(values, checked, batch).where(touched), "inner")
+        winners = materialize(feed.winning_deliveries(checked))
+        _store_values(values, winners, batch)
+        is_touched = _on_days_of(winners)
+        matched = with_actuals(forecasts.where(is_touched), values.read().where(is_touched), "inner")
         daily_sums.upsert(scoring.daily_error_sums(matched), ["model_name", "window_no", "ts"], batch=batch)
         scores.replace(scoring.totals_by_window(daily_sums.read()))
 
     return keep_current(scores, feed.check_deliveries(stream_table(spark, source, "series_feed")), store, interval)
 
 
-def _merge(values: StoredTable, checked: DataFrame, batch: int) -> DataFrame:
-    """Merge a batch of deliveries into the stored values, and return those."""
-    changes = feed.merge_changes(values.read() if values.exists() else None, feed.winning_deliveries(checked))
-    values.upsert(changes, feed.DAY_KEY, batch=batch)
-    return values.read()
+def _on_days_of(winners: DataFrame) -> Column:
+    """A condition of literal dates, by which Spark skips the folders of all other days."""
+    days = winners.selectExpr("collect_set(string(ts))").first()[0]
+    return F.expr(f"ts IN ({', '.join(f"DATE '{day}'" for day in days) or 'NULL'})")
+
+
+def _held_values(values: StoredTable, winners: DataFrame) -> DataFrame:
+    return values.read().where(_on_days_of(winners)) if values.exists() else winners.limit(0)
+
+
+def _latest(held: DataFrame, winners: DataFrame) -> DataFrame:
+    return held.sparkSession.sql(feed.LATEST_WINNERS, rows=held.unionByName(winners))
+
+
+def _store_values(values: StoredTable, winners: DataFrame, batch: int) -> None:
+    values.append(winners.hint("rebalance", "ts"), batch=batch, partition_by=["ts"], fold=feed.LATEST_WINNERS)

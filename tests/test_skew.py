@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ratecast import CohortSettings
 from ratecast.operators.joins import fits_broadcast, lookup_join
 from ratecast.operators.ranking import number_rows
-from ratecast.plans.cohorts import market_daily_rate
+from ratecast.plans.cohorts import control_series, market_daily_rate
+from ratecast.plans.inputs import ExperimentData
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import CONTROL, day, write_tables
 
@@ -73,3 +75,18 @@ def test_numbering_in_slices_agrees_with_a_window(facts):
 
 def test_numbering_splits_even_a_group_of_copies(facts, fixed_partitions):
     assert largest_share(number_rows(facts, ["key"], ["amount"], group_rows_per_task=100)) < 0.3
+
+
+def test_the_daily_rate_reads_trips_once_for_hot_keys_and_once_for_the_result(spark, odd_tables, no_broadcast, monkeypatch):
+    frame_type = type(spark.range(0))
+    find_frequent, passes = frame_type.freqItems, []
+
+    def counted(rows, *arguments):
+        passes.append(rows.columns)
+        return find_frequent(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "freqItems", counted)
+    series = control_series(ExperimentData(spark, odd_tables, CohortSettings()))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert len(passes) == 1
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "trip_date" in line]) == 1

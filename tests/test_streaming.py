@@ -1,12 +1,15 @@
 """Streams and loads reach the batch result through several batches, stops and restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratecast import CohortSettings
 from ratecast.sources.store import StoredTable, Versions
 from ratecast.streaming import cohorts, cohorts_sql, series, series_sql
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.made_up import day, moment, odd_rows, write_tables
+from tests.made_up import CONTROL, day, moment, odd_rows, write_tables
 
 
 class Stop(Exception):
@@ -103,7 +106,7 @@ def test_loads_resume_after_a_stop_and_are_applied_once(spark, odd_tables, tmp_p
         stop_at("incremental_daily_rate", after)
         with pytest.raises(Stop):
             run()
-    assert (rates.has_batch(1), rates.has_batch(2)) == (True, False)
+    assert list(rates.notes()) == ["1"]
 
     expected = run_sql(cohorts_sql.INCREMENTAL_DAILY_RATE, odd_tables)
     assert_same_rows(run(), expected)
@@ -111,3 +114,46 @@ def test_loads_resume_after_a_stop_and_are_applied_once(spark, odd_tables, tmp_p
     assert spark.read.parquet(written[-1]).count() == expected["last_load"].to_pylist().count(3) < expected.num_rows
     assert_same_rows(run(), expected)
     assert rates.versions.live_folders() == written
+
+
+def test_trips_that_arrive_after_the_last_load_are_counted_by_the_next_run(spark, tmp_path):
+    source = write_tables(tmp_path, assignments=[(1, day(0), CONTROL)], eligible_users=[(1, day(0))], test_trips=[])
+
+    def add_trip_and_run(trip_id, loaded_on, cutoffs, **settings):
+        write_tables(tmp_path, trips=[(trip_id, 1, day(1), 1, None, moment(loaded_on))])
+        settings |= {"load_cutoffs": tuple(map(day, cutoffs)), "output_dir": f"{source}/output"}
+        return rows_of(cohorts.incremental_daily_rate(spark, source, **settings), "trip_count", "last_load")
+
+    assert add_trip_and_run(1, 2, [5]) == [(1, 1)]
+    assert add_trip_and_run(2, 7, [5, 10]) == [(2, 2)]
+    assert add_trip_and_run(3, 12, [5, 10]) == [(3, 3)]
+    assert add_trip_and_run(4, 3, [5, 10]) == [(4, 3)]
+    with pytest.raises(ValueError, match="other settings.*cohort_days"):
+        add_trip_and_run(5, 12, [5, 10], cohort=CohortSettings(cohort_days=3))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql", "stored"),
+    [
+        (cohorts.stream_trip_ingest, cohorts_sql.STREAM_TRIP_INGEST, "clean_trips"),
+        (series.stream_latest_features, series_sql.STREAM_LATEST_FEATURES, "latest_features_values"),
+        (series.stream_forecast_monitor, series_sql.STREAM_FORECAST_MONITOR, "forecast_monitor_values"),
+    ],
+    ids=["ingest", "features", "monitor"],
+)
+def test_a_small_batch_does_not_read_the_rows_of_earlier_days(spark, tmp_path, job, sql, stored):
+    source, output = write_tables(tmp_path, **odd_rows()), str(tmp_path / "output")
+    job(spark, source, output_dir=output)
+    (folder,) = StoredTable(spark, output, stored).versions.live_folders()
+    earlier = {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    assert earlier
+
+    # The earlier files are corrupted on purpose, so that a batch that opened one would fail.
+    for path, content in earlier.items():
+        path.write_bytes(bytes(len(content)))
+    delivery = (9000, 1, str(day(170)), None, 0.5, moment(200))
+    write_tables(tmp_path, series_feed=[delivery], trips=[(1, 2, day(3), 1, None, moment(400))])
+    result = job(spark, source, output_dir=output)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    assert_same_rows(result, run_sql(sql, source))
