@@ -20,15 +20,17 @@ def number_rows(
     order: Sequence[str],
     *,
     group_rows_per_task: int = GROUP_ROWS_PER_TASK,
+    largest: int | None = None,
 ) -> DataFrame:
     """Add each row's ``row_position`` in its group, from 0, and the group's size ``n_rows``.
 
     Rows ascend by the ``order`` columns, nulls last; the ``keys`` must not be null. The groups are
-    counted first. If all are small, a window numbers them; otherwise they are cut into slices, so
-    that no task receives a whole group.
+    counted first, unless the size of the ``largest`` is given. If all are small, a window numbers them;
+    otherwise they are cut into slices, so that no task receives a whole group.
     """
     ascending = [F.asc_nulls_last(column) for column in order]
-    largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest is None:
+        largest = rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if largest > group_rows_per_task:
         return _number_in_slices(rows, list(keys), ascending)
     group = Window.partitionBy(*keys).orderBy(*ascending)

@@ -8,9 +8,11 @@ the calendar. That bound is what makes it safe to sort or fit one series within
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ratecast.functions.calendar import DAY, Frequency
 from ratecast.functions.expressions import ALL_ROWS, finite_or_null, is_finite, named, not_null, quoted, steady_mean
@@ -25,16 +27,20 @@ IN_TIME = "PARTITION BY item_id ORDER BY ts"
 WHOLE_ITEM = f"{IN_TIME} {ALL_ROWS}"
 
 
-def bind_columns(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = ()) -> DataFrame:
+def bind_columns(
+    table: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = (), carried: Sequence[Column] = ()
+) -> DataFrame:
     """All rows as ``item_id``, ``ts`` and ``value``, plus the ``inputs`` as doubles ``x0``, ``x1``, ...
 
-    Numbering the inputs keeps the user's column names from clashing with the library's.
+    Numbering the inputs keeps the user's column names from clashing with the library's. ``carried``
+    columns are added as they are.
     """
     require_columns(table.columns, dict.fromkeys([*spec.columns, *inputs]))
     numbers = {"value": spec.target, **dict(zip(input_slots(inputs), inputs))}
     return table.select(
         *named(item_id=quoted(spec.item), ts=spec.grid.floor(quoted(spec.time))),
         *named(**{slot: f"CAST({quoted(name)} AS DOUBLE)" for slot, name in numbers.items()}),
+        *carried,
     )
 
 
@@ -49,6 +55,12 @@ def restore_names(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = ())
     return rows.toDF(*(names.get(column, column) for column in rows.columns))
 
 
+def with_other_numbers(table: DataFrame, spec: SeriesSpec) -> SeriesSpec:
+    """The spec with every numeric column that has no role yet as a further past covariate."""
+    numeric = (field.name for field in table.schema if isinstance(field.dataType, NumericType))
+    return replace(spec, past_covariates=(*spec.past_covariates, *(name for name in numeric if name not in spec.columns)))
+
+
 def with_text_ids(table: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The table with its item ids as text."""
     require_columns(table.columns, spec.columns)
@@ -76,11 +88,12 @@ def period_means(table: DataFrame, spec: SeriesSpec, inputs: Sequence[str]) -> D
 
 
 def model_panel(table: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
-    """``period_means`` of the target and all covariates, as a model may see them.
+    """``period_means`` of the target and all covariates, as a model may see them."""
+    return delay_past_covariates(period_means(table, spec, spec.covariates), spec, horizon)
 
-    Past covariates are moved ``horizon`` periods later, so that they are known throughout a forecast.
-    """
-    periods = period_means(table, spec, spec.covariates)
+
+def delay_past_covariates(periods: DataFrame, spec: SeriesSpec, horizon: int) -> DataFrame:
+    """Move past covariates ``horizon`` periods later, so that they are known throughout a forecast."""
     past = input_slots(spec.covariates)[len(spec.known_covariates) :]
     if not past:
         return periods
@@ -126,6 +139,14 @@ def regularize(series: DataFrame, frequency: Frequency = DAY) -> DataFrame:
     )
 
 
+def fill_with_zeros(counts: DataFrame, frequency: Frequency, last_time: str) -> DataFrame:
+    """A series of counts with 0 for each absent period from an item's first through that of ``last_time``."""
+    ends = counts.select("item_id", *named(value="0D", period=frequency.period(last_time))).distinct()
+    periods = with_period(counts, frequency).select(ends.columns).union(ends).groupBy("item_id", "period")
+    filled = fill_periods(by_item(periods.agg(*named(value="sum(value)"))), ["item_id"])
+    return filled.select("item_id", *named(ts=frequency.start("period"), value="if(age = 0, value, 0)"))
+
+
 def resample(series: DataFrame, frequency: Frequency) -> DataFrame:
     """Average a series into longer periods, without holes. ``n_rows`` counts the values in each."""
     periods = by_item(series).groupBy("item_id", *named(ts=frequency.floor("ts")))

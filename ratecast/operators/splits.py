@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -33,20 +34,26 @@ def train_size(n_rows: str, test_size: float) -> str:
     return f"floor({n_rows} * {double(1.0 - test_size)})"
 
 
-def split_rows_by_item(rows: DataFrame, test_size: float) -> DataFrame:
-    """Flag each item's earliest raw rows as ``is_train``. Rows of one period are ordered by value."""
-    numbered = number_rows(_keyed_rows(rows), ["item_id"], ["ts", "value"])
+def split_rows_by_item(
+    rows: DataFrame, test_size: float, tie_breakers: Sequence[str] = (), largest: int | None = None
+) -> DataFrame:
+    """Flag each item's earliest raw rows as ``is_train``. Rows of one period are ordered by value, then as given.
+
+    ``largest``, from ``split_sizes``, spares counting the items' rows again.
+    """
+    numbered = number_rows(_keyed_rows(rows), ["item_id"], ["ts", "value", *tie_breakers], largest=largest)
     return numbered.selectExpr("*", f"row_position < {train_size('n_rows', test_size)} AS is_train")
 
 
 def split_sizes(rows: DataFrame, test_size: float) -> DataFrame:
-    """How many rows ``split_rows_by_item`` trains on, tests on and sets aside, found without sorting."""
+    """How many rows ``split_rows_by_item`` trains on, tests on and sets aside, and the most that an item has."""
     n_train = train_size("n_kept", test_size)
     sums = {"n_train": n_train, "n_test": f"n_kept - {n_train}", "n_set_aside": "n_rows - n_kept"}
+    totals = {name: f"coalesce(sum({amount}), 0)" for name, amount in sums.items()}
     return (
         rows.groupBy("item_id")
         .agg(*named(n_rows="count(*)", n_kept=f"count_if({HAS_KEYS})"))
-        .agg(*named(**{name: f"coalesce(sum({amount}), 0)" for name, amount in sums.items()}))
+        .agg(*named(**totals, largest="coalesce(max(n_kept), 0)"))
     )
 
 

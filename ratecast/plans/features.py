@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
-from ratecast.functions.expressions import named
-from ratecast.operators import features, splits
-from ratecast.operators.series import bind_columns, input_slots, period_means, restore_names
+from ratecast.functions.expressions import named, quoted
+from ratecast.operators import features, feed, splits
+from ratecast.operators.series import HAS_KEYS, bind_columns, input_slots, period_means, restore_names
 from ratecast.plans.inputs import HOLIDAY_REGION, PAST_COVARIATES, read_holidays, read_series
-from ratecast.session import materialize
+from ratecast.session import materialize, output_folder
 from ratecast.settings import SeriesSpec
+from ratecast.sources.catalog import publish_table, publish_view
 from ratecast.sources.store import StoredTable, Versions
 from ratecast.sources.tables import read_table
 
@@ -29,18 +33,44 @@ def temporal_split(
 ) -> DataFrame:
     """Flag each item's earliest rows for training and the rest for testing, and log how many there are.
 
-    Rows without an item or time are set aside. Given an ``output_dir``, the two sides are stored
-    there as the tables ``train`` and ``test``.
+    Rows without an item or time are set aside. The two sides are stored with all the table's columns,
+    as ``train`` and ``test``.
     """
-    rows = bind_columns(read_table(spark, source, spec.table), spec, spec.covariates)
-    log.info("%d training rows, %d test rows, %d set aside", *splits.split_sizes(rows, test_size).first())
-    flagged = splits.split_rows_by_item(rows, test_size)
-    if output_dir:
-        flagged = materialize(flagged)
-        _store_sides(flagged.select(*rows.columns, "is_train"), spec, output_dir)
+    table = read_table(spark, source, spec.table)
+    flagged, sizes = _split_by_item(_whole_rows(table, spec), test_size)
+    log.info("%d training rows, %d test rows, %d set aside", *sizes)
+    _store_sides(splits.separate(flagged)._asdict(), table, output_dir)
     return restore_names(flagged.select("item_id", "row_position", "ts", "value", "n_rows", "is_train"), spec)
 
 
+def train_test_export(
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    test_size: float = 0.1,
+    table_prefix: str = "series",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Hand the training, test and set-aside rows, with every column, to other tools as plain Parquet.
+
+    Each ``side`` lies at ``<side>.parquet`` in the output folder, and the first two also get the catalog
+    names ``<table_prefix>_train`` and ``<table_prefix>_test``. An earlier export stays in place until
+    all three sides are written. NaN becomes null.
+    """
+    table = read_table(spark, source, spec.table)
+    rows = _whole_rows(table, spec)
+    flagged, sizes = _split_by_item(rows, test_size)
+    sides = {**splits.separate(flagged)._asdict(), "set_aside": rows.where(f"NOT ({HAS_KEYS})")}
+    paths = _store_sides(sides, table, output_dir)
+    for side in splits.Split._fields:
+        publish_table(spark, f"{table_prefix}_{side}", paths[side])
+    for (side, path), n_rows in zip(paths.items(), sizes):
+        log.info("%s: %d rows at %s", side, n_rows, path)
+    exported = (spark.read.parquet(path).select(F.lit(side).alias("side"), "*") for side, path in paths.items())
+    return reduce(DataFrame.union, exported)
+
+
 def percent_rank_split(
     spark: SparkSession, source: str, *, spec: SeriesSpec = SeriesSpec(), train_rank: float = 0.8
 ) -> DataFrame:
@@ -59,11 +89,11 @@ def sequential_holdout(
 ) -> DataFrame:
     """Hold out the latest rows of the whole table at one date shared by all items; return the calendar.
 
-    Given an ``output_dir``, the two sides are stored there as the tables ``train`` and ``test``.
+    The two sides are stored with all the table's columns, as ``train`` and ``test``.
     """
-    rows = bind_columns(read_table(spark, source, spec.table), spec, spec.covariates)
-    if output_dir:
-        _store_sides(splits.split_at_shared_date(rows, holdout), spec, output_dir)
+    table = read_table(spark, source, spec.table)
+    rows = _whole_rows(table, spec)
+    _store_sides(splits.separate(splits.split_at_shared_date(rows, holdout))._asdict(), table, output_dir)
     return restore_names(splits.holdout_calendar(rows, holdout), spec)
 
 
@@ -75,6 +105,33 @@ def lag_feature_view(
     return spark.table(view_name)
 
 
+def durable_feature_view(
+    spark: SparkSession,
+    source: str,
+    *,
+    table_name: str = "current_series",
+    view_name: str = "current_features",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the series as a named table under a lasting view of its lag features, then merge the feed in.
+
+    The view stores no rows, so it shows every new or corrected day at once. Later processes open both
+    by name, as tables of the source ``catalog:``. Returns the view as a new session reads it.
+    """
+    spec, stored = SeriesSpec(), StoredTable(spark, output_dir, table_name)
+    series = stored.replace(restore_names(read_series(spark, source).drop("n_rows"), spec))
+    publish_table(spark, table_name, stored.plain_path())
+    publish_view(spark, view_name, features.lag_feature_query(table_name, spec.target), [table_name])
+
+    winners = feed.winning_deliveries(feed.check_deliveries(read_table(spark, source, "series_feed")))
+    delivered = restore_names(winners, spec).select(series.columns)
+    stored.replace(series.join(delivered, feed.DAY_KEY, "left_anti").unionByName(delivered))
+    spark.catalog.refreshTable(table_name)
+    later_session = spark.newSession()
+    later_session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return later_session.table(view_name)
+
+
 def scaled_features(
     spark: SparkSession,
     source: str,
@@ -116,6 +173,30 @@ def calendar_lag_features(
     return restore_names(flagged, spec)
 
 
-def _store_sides(flagged: DataFrame, spec: SeriesSpec, output_dir: str) -> None:
-    for name, side in splits.separate(flagged)._asdict().items():
-        StoredTable(flagged.sparkSession, output_dir, name).replace(restore_names(side, spec, spec.covariates))
+def _whole_rows(table: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """``bind_columns``, beside all the table's own columns under numbered names, with NaN as null."""
+
+    def without_nan(name: str, kind: str) -> Column:
+        column = F.col(quoted(name))
+        return F.when(~F.isnan(column), column) if kind in ("float", "double") else column
+
+    carried = [without_nan(*column).alias(slot) for column, slot in zip(table.dtypes, input_slots(table.columns))]
+    return bind_columns(table, spec, carried=carried)
+
+
+def _split_by_item(rows: DataFrame, test_size: float) -> tuple[DataFrame, list[int]]:
+    """The flagged rows, and the numbers of training, test and set-aside rows. Ties go by the other columns."""
+    *sizes, largest = splits.split_sizes(rows, test_size).first()
+    carried = rows.drop("item_id", "ts", "value").schema
+    sortable = [each.name for each in carried if isinstance(each.dataType, AtomicType) and each.dataType != VariantType()]
+    return materialize(splits.split_rows_by_item(rows, test_size, sortable, largest)), sizes
+
+
+def _store_sides(sides: dict[str, DataFrame], table: DataFrame, output_dir: str | None) -> dict[str, str]:
+    """Write all sides with the table's columns before any replaces an earlier one, and return their paths."""
+    folder, slots = output_folder(table.sparkSession, output_dir), input_slots(table.columns)
+    stored = {side: StoredTable(table.sparkSession, folder, side) for side in sides}
+    staged = {side: stored[side].stage(rows.select(slots).toDF(*table.columns)) for side, rows in sides.items()}
+    for side, record in staged.items():
+        stored[side].commit(record)
+    return {side: stored[side].plain_path() for side in sides}

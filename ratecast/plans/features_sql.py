@@ -1,6 +1,6 @@
 """The results of the split and feature jobs under their default settings, stated in DuckDB SQL."""
 
-from ratecast.plans.series_sql import SERIES
+from ratecast.plans.series_sql import SERIES, SERIES_UPSERT
 
 KEYED_ROWS = """
 keyed AS (
@@ -35,8 +35,25 @@ SELECT ts, count(*) AS n_rows, (sum(count(*)) OVER (ORDER BY ts))::BIGINT AS run
     running_rows <= floor(0.8 * sum(count(*)) OVER ()) AS is_train
 FROM daily_series WHERE ts IS NOT NULL GROUP BY ts"""
 
+TRAIN_TEST_EXPORT = """
+WITH cleaned AS (
+    SELECT * REPLACE (
+        if(isnan(trip_per_user), NULL, trip_per_user) AS trip_per_user,
+        if(isnan(promo_depth), NULL, promo_depth) AS promo_depth,
+        if(isnan(fare_index), NULL, fare_index) AS fare_index
+    )
+    FROM daily_series
+)
+SELECT CASE WHEN item_id IS NULL OR ts IS NULL THEN 'set_aside'
+    WHEN row_number() OVER (item ORDER BY ts, trip_per_user NULLS LAST, cleaned)
+        <= floor(count(*) OVER item * (1 - 0.1::DOUBLE)) THEN 'train'
+    ELSE 'test' END AS side, *
+FROM cleaned WINDOW item AS (PARTITION BY item_id, ts IS NULL)"""
+
 LAG_FEATURE_VIEW = f"WITH {FEATURES} FROM features"
 
+DURABLE_FEATURE_VIEW = f"WITH merged AS ({SERIES_UPSERT}), {FEATURES.replace('daily_series', 'merged')} FROM features"
+
 
 def _scaled(feature: str) -> str:
     training = f"({feature}) FILTER (is_train) OVER ()"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.functions.calendar import frequency_named
 from ratecast.functions.expressions import named, quoted
-from ratecast.operators import decomposition, diagnostics, feed, gaps, profiles
+from ratecast.operators import anomalies, decomposition, diagnostics, feed, gaps, profiles
 from ratecast.operators.series import bind_columns, input_slots, regularize, resample, restore_names
 from ratecast.plans.inputs import COVARIATES, HOLIDAY_REGION, read_holidays, read_series
 from ratecast.session import materialize, output_folder
@@ -93,7 +93,7 @@ def series_upsert(spark: SparkSession, source: str, *, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     merged = StoredTable(spark, folder, "merged_series")
     if not merged.exists():
-        merged.replace(feed.as_merge_target(read_series(spark, source)))
+        merged.upsert(feed.as_merge_target(read_series(spark, source)), feed.DAY_KEY)
     checked = feed.check_deliveries(read_table(spark, source, "series_feed"))
     StoredTable(spark, folder, "merged_series_quarantine").upsert(feed.rejected_deliveries(checked), ["delivery_id"])
     merged.upsert(feed.merge_changes(merged.read(), feed.winning_deliveries(checked)), feed.DAY_KEY)
@@ -128,6 +128,32 @@ def trend_weekly_decomposition(
     return restore_names(decomposition.decompose(read_series(spark, source, spec), calendar), spec)
 
 
+def spike_dip_cleaning(
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    holiday_region: str = HOLIDAY_REGION,
+    scales: float = 5.0,
+) -> DataFrame:
+    """Find one-day spikes and dips in every daily series and give a cleaned value to train on; holidays stay."""
+    calendar = read_holidays(spark, source, holiday_region, spec)
+    return restore_names(anomalies.clean_spikes(read_series(spark, source, spec), calendar, scales), spec)
+
+
+def level_shift_detection(
+    spark: SparkSession,
+    source: str,
+    *,
+    spec: SeriesSpec = SeriesSpec(),
+    holiday_region: str = HOLIDAY_REGION,
+    min_side: int = 28,
+) -> DataFrame:
+    """Find each daily series' strongest lasting change of level, before which its history would mislead a model."""
+    calendar = read_holidays(spark, source, holiday_region, spec)
+    return restore_names(anomalies.strongest_shifts(read_series(spark, source, spec), calendar, min_side), spec)
+
+
 def training_input_profile(
     spark: SparkSession,
     source: str,

@@ -170,3 +170,52 @@ SELECT item_id, input_name, count(x) AS n_values, count(*) - count(x) AS null_co
     max(x) AS max_value, avg(x) AS mean_value, median(x) AS median_value, stddev_samp(x) AS std_value
 FROM (SELECT *, CASE WHEN isfinite(raw) THEN raw END AS x FROM inputs)
 GROUP BY ALL"""
+
+ORDINARY_DAYS = f"""
+{SERIES},
+ordinary AS (FROM series WHERE ts NOT IN (SELECT holiday_date FROM holidays WHERE region_code = 'TW'))"""
+
+SPIKE_DIP_CLEANING = f"""
+WITH {ORDINARY_DAYS},
+medians AS (
+    SELECT a.item_id, a.ts, median(b.y) AS expected
+    FROM ordinary a JOIN ordinary b ON a.item_id = b.item_id AND abs(a.ts - b.ts) IN (7, 14, 21, 28)
+    GROUP BY ALL HAVING count(*) >= 3
+),
+scaled AS (
+    SELECT *, 1.4826 * median(abs(y - expected)) OVER (PARTITION BY item_id) AS scale
+    FROM series LEFT JOIN medians USING (item_id, ts)
+)
+SELECT item_id, ts, y AS trip_per_user, expected,
+    CASE WHEN scale >= 1e-12 AND abs(y - expected) > 5 * scale THEN if(y > expected, 'spike', 'dip')
+        ELSE 'normal' END AS kind,
+    if(kind = 'normal', y, expected) AS cleaned
+FROM scaled"""
+
+LEVEL_SHIFT_DETECTION = f"""
+WITH {ORDINARY_DAYS},
+days AS (
+    SELECT item_id, ts, y, ts - DATE '2025-01-01' AS t,
+        row_number() OVER (PARTITION BY item_id ORDER BY ts) AS place, count(*) OVER (PARTITION BY item_id) AS n_days
+    FROM ordinary QUALIFY n_days >= 56
+),
+designs AS (
+    SELECT c.item_id, c.ts AS shift_day, d.y - avg(d.y) OVER like_days AS y, d.t - avg(d.t) OVER like_days AS t,
+        (d.ts >= c.ts)::INT - avg((d.ts >= c.ts)::INT) OVER like_days AS s, d.y AS raw
+    FROM days c JOIN days d USING (item_id) WHERE c.place > 28 AND c.n_days - c.place >= 27
+    WINDOW like_days AS (PARTITION BY c.item_id, c.ts, dayofweek(d.ts))
+),
+moments AS (
+    SELECT item_id, shift_day, sum(t * t) AS tt, sum(s * s) AS ss, sum(s * t) AS st, sum(t * y) AS ty,
+        sum(s * y) AS sy, sum(y * y) AS yy, sum(raw * raw) AS squares
+    FROM designs GROUP BY ALL
+),
+fits AS (
+    SELECT item_id, shift_day, (sy * tt - ty * st) / (ss * tt - st * st) AS shift_size,
+        1 - (yy - shift_size * sy - (ty - shift_size * st) / tt * ty) / (yy - ty * ty / tt) AS gain
+    FROM moments WHERE ss - st * st / tt > 1e-9 AND yy - ty * ty / tt > 1e-12 * squares
+),
+best AS (FROM fits QUALIFY gain >= max(gain) OVER (PARTITION BY item_id) - 1e-9)
+SELECT item_id, n_days, min(shift_day) AS shift_day, arg_min(shift_size, shift_day) AS shift_size,
+    arg_min(gain, shift_day) AS gain
+FROM (SELECT DISTINCT item_id, n_days FROM days) LEFT JOIN best USING (item_id) GROUP BY item_id, n_days"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.functions.expressions import named
 from ratecast.functions.quantiles import QUANTILES
+from ratecast.sources.catalog import open_named
 from ratecast.sources.files import Location
 from ratecast.sources.store import StoredTable
 
@@ -87,7 +88,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     the source folder, comes as it is.
     """
     if source.startswith(_CATALOG):
-        return _conform(spark.table(_catalog_name(source, name)), name)
+        return _conform(open_named(spark, _catalog_name(source, name)), name)
     path = _parquet_path(source, name)
     location = Location(spark, path)
     if not location.exists():

@@ -2,16 +2,23 @@
 
 import logging
 import math
+import os
+import subprocess
+import sys
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+import ratecast
+from ratecast import SeriesSpec
 from ratecast.functions.expressions import named
 from ratecast.operators import splits
 from ratecast.operators.features import FeatureScaler, lag_features
 from ratecast.plans import features
 from ratecast.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
-from tests.made_up import as_series, day, series_rows, write_tables
+from tests.made_up import as_series, day, moment, series_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -45,7 +52,7 @@ def test_the_split_stores_both_sides_and_reports_their_sizes(spark, tmp_path, ca
     with caplog.at_level(logging.INFO, "ratecast"):
         features.temporal_split(spark, source, test_size=0.25, output_dir=source)
     assert "3 training rows, 1 test rows, 2 set aside" in caplog.text
-    assert rows_of(read_table(spark, source, "train")) == series_rows(1, range(3))
+    assert rows_of(read_table(spark, source, "train"), "item_id", "ts", "trip_per_user") == series_rows(1, range(3))
     assert rows_of(read_table(spark, source, "test"), "trip_per_user") == [(3,)]
 
 
@@ -56,6 +63,65 @@ def test_the_holdout_stores_both_sides(spark, tmp_path):
     assert read_table(spark, source, "test").count() == 4
 
 
+@pytest.mark.parametrize(("job", "n_train"), [(features.temporal_split, 9), (features.sequential_holdout, 8)])
+def test_a_split_always_delivers_both_sides_with_every_column(spark, tmp_path, caplog, job, n_train):
+    rows = [(1, day(n), n / 2, 0.25, 1.5, 100 + n) for n in range(10)]
+    with caplog.at_level(logging.INFO, "ratecast"):
+        job(spark, write_tables(tmp_path, daily_series=rows))
+    (folder,) = (record.args[0] for record in caplog.records if record.name == "ratecast.session")
+    train, test = (spark.read.parquet(f"{folder}/{side}.parquet") for side in ("train", "test"))
+    assert train.columns == ["item_id", "ts", "trip_per_user", "promo_depth", "fare_index", "user_count"]
+    assert (rows_of(train), rows_of(test)) == (rows[:n_train], rows[n_train:])
+
+
+def test_a_second_export_takes_the_place_of_the_first_under_the_same_paths_and_names(spark, tmp_path):
+    output = tmp_path / "output"
+    output.mkdir()
+    (output / "notes.txt").write_text("keep me")
+    for n_rows, unusable in ((20, [(None, day(0), math.nan)]), (10, [])):
+        source = write_tables(tmp_path / str(n_rows), daily_series=series_rows(n_rows, range(n_rows)) + unusable)
+        features.train_test_export(spark, source, table_prefix="twice", output_dir=str(output))
+    exported = [pq.read_table(output / f"{side}.parquet")["item_id"].to_pylist() for side in ("train", "test", "set_aside")]
+    assert exported == [[10] * 9, [10], []]
+    assert rows_of(spark.table("twice_test"), "item_id", "ts") == [(10, day(9))]
+    assert (output / "notes.txt").read_text() == "keep me"
+
+
+def test_an_export_keeps_the_names_and_types_of_any_table(spark, tmp_path):
+    columns = ["'a' AS `sku.id`", "timestamp_seconds(id * 86400) AS at", "int(id) AS x0", "map(1, id) AS value", "id AS ts"]
+    spark.range(10).selectExpr(*columns).write.parquet(str(tmp_path / "sales.parquet"))
+    spec = SeriesSpec("sales", item="sku.id", time="at", target="x0")
+    exported = features.train_test_export(spark, str(tmp_path), spec=spec, table_prefix="sales")
+    assert exported.dtypes[1:] == read_table(spark, str(tmp_path), "sales").dtypes
+    assert exported.where("side = 'test'").select("x0", "value", "ts").collect() == [(9, {1: 9}, 9)]
+    with pytest.raises(ValueError, match="trip_per_user"):
+        features.train_test_export(spark, str(tmp_path), spec=SeriesSpec("sales"))
+
+
+def test_an_export_does_not_drop_someone_elses_table(spark, odd_tables):
+    spark.range(3).write.saveAsTable("theirs_train")
+    with pytest.raises(FileExistsError, match="theirs_train"):
+        features.train_test_export(spark, odd_tables, table_prefix="theirs")
+    assert spark.table("theirs_train").count() == 3
+
+
+def test_the_durable_view_shows_corrections_to_a_later_process(spark, tmp_path):
+    deliveries = [(n, 1, str(day(n)), None, 50.0 + n, moment(9)) for n in (0, 7)]
+    source = write_tables(tmp_path, daily_series=series_rows(1, range(7)), series_feed=deliveries)
+    view = features.durable_feature_view(spark, source, table_name="kept_series", view_name="kept_features")
+    assert rows_of(view, "trip_per_user", "lag_1", "lag_7") == [(57, 6, 50)]
+    later_process = f"""
+from pyspark.sql import SparkSession
+from ratecast.sources.tables import read_table
+
+settings = {{"spark.ui.enabled": "false", "spark.sql.warehouse.dir": {spark.conf.get("spark.sql.warehouse.dir")!r}}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert read_table(spark, "catalog:", "kept_features").first().lag_7 == 50
+"""
+    environment = {**os.environ, "PYTHONPATH": str(Path(ratecast.__file__).parents[1])}
+    subprocess.run([sys.executable, "-c", later_process], cwd=tmp_path, env=environment, check=True, timeout=300)
+
+
 def test_the_feature_view_drops_its_warm_up_rows(spark, tmp_path):
     source = write_tables(tmp_path, daily_series=series_rows(1, range(1, 11)) + series_rows(2, range(7)))
     features.lag_feature_view(spark, source, view_name="ten_days")
