@@ -38,6 +38,7 @@ class Forecaster(ABC):
     name: ClassVar[str]
     needs: ClassVar[tuple[str, ...]] = ()
     effort: ClassVar[int] = 0
+    takes_covariates: ClassVar[bool] = False
 
     def __init__(self, task: Task):
         self.task = task

@@ -25,6 +25,8 @@ from ratecast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+_POINT = ["window_no", "item_id", "ts", "step"]
+
 COMPARED_SETTINGS = {
     "default": BacktestSettings(test_size=0.2, horizon=7),
     "shipped": BacktestSettings(test_size=0.1, horizon=10),
@@ -72,7 +74,7 @@ def baseline_backtest(
 ) -> DataFrame:
     """Backtest four baselines, log their RMSE by window and on average, and return every forecast."""
     models = [Naive, SeasonalNaive, Average, Drift]
-    forecasts = materialize(_backtest(read_series(spark, source, spec), spec, backtest, models))
+    forecasts = _by_model(materialize(_backtest(read_series(spark, source, spec), spec, backtest, models)))
     by_model = scoring.window_errors(forecasts).groupBy("model_name")
     report = by_model.agg(*named(average="avg(rmse)", windows="sort_array(collect_list(struct(window_no, rmse)))"))
     for model in report.collect():
@@ -90,7 +92,7 @@ def backtest_settings_comparison(
     """Backtest three baselines under each of several named settings, and compare their errors."""
     series = read_series(spark, source, spec)
     runs = (
-        _backtest(series, spec, backtest, [Naive, SeasonalNaive, Average]).withColumn("setting", F.lit(name))
+        _by_model(_backtest(series, spec, backtest, [Naive, SeasonalNaive, Average])).withColumn("setting", F.lit(name))
         for name, backtest in settings.items()
     )
     return scoring.average_errors(scoring.window_errors(reduce(DataFrame.unionByName, runs), ["setting"]), ["setting"])
@@ -126,9 +128,10 @@ def _backtest(
     origins = running_summary(lay_out(series, backtest), spec.grid).drop("ts")
     steps = steps_ahead(origins.selectExpr("*", "explode(windows) AS window_no"), backtest.horizon, spec.grid)
     means = {model.name: model(Task(spec.grid, backtest.horizon)).mean() for model in models}
-    point = ["window_no", "item_id", "ts", "step"]
-    return (
-        with_actuals(steps.select(*point, *named(**means)), series)
-        .unpivot([*point, "actual"], list(means), "model_name", "mean")
-        .select("model_name", *point, "mean", "actual")
-    )
+    return with_actuals(steps.select(*_POINT, *named(**means)), series)
+
+
+def _by_model(backtested: DataFrame) -> DataFrame:
+    """One row for each of the models that ``_backtest`` puts side by side."""
+    rows = backtested.unpivot([*_POINT, "actual"], None, "model_name", "mean")
+    return rows.select("model_name", *_POINT, "mean", "actual")

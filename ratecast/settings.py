@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 from datetime import date
 
 from ratecast.functions.calendar import Frequency, frequency_named
@@ -117,3 +118,6 @@ class RunSettings:
 
     def __post_init__(self) -> None:
         require_positive("chart_history", self.chart_history)
+
+    def with_id(self) -> RunSettings:
+        return replace(self, run_id=self.run_id or uuid.uuid4().hex)
