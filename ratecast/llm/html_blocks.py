@@ -31,29 +31,30 @@ _IMPLIED_ENDS = {
 # Elements, ARIA roles and words of class names and ids by which authors mark the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CONTENT_TAGS = frozenset(["article", "main"])
-_COMMENT_NAMES = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
-_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent
-    contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header legal login masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo recommended related search share sharing side
-    sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget""".split()
+_FURNITURE_NAMES = frozenset(
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header
+    legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related replies reply respond responses search share sharing side sidebar signup social sponsor sponsored
+    subscribe tags toolbar topbar trending widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 # A class such as "has-sidebar" describes the layout, not the element that carries it.
-_LAYOUT_CLASS = re.compile(r"\S*\b(?:has|no|with|without|tag|category)[-_]\S+")
+_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``mark`` is what its own markup says: ``content``, ``furniture``, ``comments`` or nothing."""
+    """Its own markup may call it content, furniture or both. ``container`` is the nearest block element."""
 
     tag: str
     parent: Element | None = None
     depth: int = 0
-    mark: str | None = None
+    called_content: bool = False
+    called_furniture: bool = False
     hidden: bool = False
     in_link: bool = False
     container: Element | None = None
@@ -131,7 +132,7 @@ class _BlockParser(HTMLParser):
         parent = self._current
         hidden = parent.hidden or tag in _WITHOUT_PROSE or bool(attributes) and _is_hidden(attributes)
         in_link = parent.in_link or tag == "a" and "href" in attributes
-        element = Element(tag, parent, parent.depth + 1, _mark(tag, attributes), hidden, in_link, parent.container)
+        element = Element(tag, parent, parent.depth + 1, *_called(tag, attributes), hidden, in_link, parent.container)
         if tag in _BLOCKS:
             element.container = element
         self.elements.append(element)
@@ -170,15 +171,10 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or hiding_style is not None
 
 
-def _mark(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if tag not in _BLOCKS or tag in ("html", "body"):
-        return None
+def _called(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether the markup calls an element content, and whether it calls it furniture."""
     names: set[str] = set()
-    if attributes:
+    if attributes and tag not in ("html", "body", "a"):
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names = {part.lower() for part in _NAME_PART.findall(_LAYOUT_CLASS.sub("", labels))}
-    if names & _COMMENT_NAMES:
-        return "comments"
-    if tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES:
-        return "furniture"
-    return "content" if tag in _CONTENT_TAGS or names & _CONTENT_NAMES else None
+    return tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES), tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from ratecast.llm.chat import format_conversations
 from ratecast.llm.decontamination import find_benchmark_items
 from ratecast.llm.frames import doc_id, text_of
-from ratecast.llm.main_text import extract_main_text
+from ratecast.llm.main_text import extract_main_text, fit_weights
 from ratecast.llm.mixing import plan_mixture
 from ratecast.llm.near_duplicates import near_duplicate_groups
 from ratecast.llm.quality_classifier import QualityClassifier
@@ -21,6 +23,8 @@ from ratecast.llm.token_store import TokenStore
 from ratecast.session import output_folder
 from ratecast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one that stays."""
@@ -41,13 +45,15 @@ def contamination_report(spark: SparkSession, source: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
-    pages = extract_main_text(read_table(spark, source, "pages"))
-    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+    pages = read_table(spark, source, "pages")
+    extracted = extract_main_text(pages, fit_weights(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def quality_rule_report(spark: SparkSession, source: str) -> DataFrame:
     """Every document's word, symbol and line counts, and whether it passes the quality rules."""
-    return apply_rules(read_table(spark, source, "documents"))
+    report = apply_rules(read_table(spark, source, "documents"))
+    return report.withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
 def formatted_conversations(spark: SparkSession, source: str) -> DataFrame:
@@ -97,6 +103,22 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
 
 
 def store_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_file: str | None = None) -> TokenStore:
-    """Write a token store below ``output_dir``, by default with the byte-level tokenizer in ``TOKENIZER_DIR``."""
+    """Write a token store to a new folder of the output, by default with a tokenizer from ``TOKENIZER_DIR``."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return TokenStore.write(docs, f"{output_folder(docs.sparkSession, output_dir)}/tokens", tokenizer_file)
+    folder = f"{output_folder(docs.sparkSession, output_dir)}/tokens-{uuid.uuid4().hex}"
+    log.info("Token files go to %s", folder)
+    return TokenStore.write(docs, folder, tokenizer_file)
+
+
+JOBS = (
+    near_duplicate_report,
+    contamination_report,
+    page_texts,
+    quality_rule_report,
+    formatted_conversations,
+    shard_assignment,
+    quality_scores,
+    repeated_span_report,
+    token_files,
+    source_mixture,
+)

@@ -1,6 +1,6 @@
 """Extracting the main text of web pages, by minimum-cut labelling of their blocks.
 
-A linear classifier gives each block log-odds of being content, and these become its capacity to the
+A logistic classifier gives each block log-odds of being content, and these become its capacity to the
 source or the sink. Blocks that follow each other or lie close in the element tree are tied together.
 The minimum cut then keeps a short line inside the article, and drops a long one among the furniture.
 """
@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratecast.llm.frames import arrow_function, decodable_text_of
 from ratecast.llm.html_blocks import Block, Element, split_page
 from ratecast.llm.min_cut import cheapest_labels
+from ratecast.session import map_batches
 
 
 class Evidence(NamedTuple):
-    """The features of a block, or the classifier's weight for each."""
+    """The features of a block, or the classifier's weight for each. The last three come from the markup."""
 
     constant: float
     log_words: float
@@ -34,7 +37,9 @@ class Evidence(NamedTuple):
     outside_marked_content: float
 
 
-DEFAULT_WEIGHTS = Evidence(
+_N_SHAPE_FEATURES = Evidence._fields.index("marked_content")
+
+PRIOR_WEIGHTS = Evidence(
     constant=-3.6,
     log_words=0.7,
     ends_sentence=0.5,
@@ -52,12 +57,41 @@ _FARTHEST_RELATIVE = 8
 
 # Length stops being evidence here: a long notice or comment is as wordy as a paragraph.
 _WORDY = 40
+_SHORTEST_ARTICLE = 200
 
 _CAPACITY_PER_LOG_ODDS = 100
 _TEXT_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
 
-def extract_main_text(pages: DataFrame, weights: Evidence = DEFAULT_WEIGHTS) -> DataFrame:
+def fit_weights(pages: DataFrame, sample_pages: int = 2000, prior_strength: float = 0.5) -> Evidence:
+    """Train the classifier on a pseudo-random sample of about ``sample_pages`` pages, without hand labels.
+
+    Pages that mark both their content and their furniture label their own blocks. From those, logistic
+    regression learns what either looks like, which carries over to pages without such markup. The
+    weights are drawn towards ``PRIOR_WEIGHTS``, and are those if no page is marked.
+    """
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for html in (html for batch in batches for html in batch["html"].to_pylist()):
+            marked = [each for each in _evidence(*split_page(html)) if each.marked_content or each.marked_furniture]
+            if len({each.marked_content for each in marked}) == 2:
+                # Rounding bounds the number of distinct examples, however long the pages are.
+                yield pa.record_batch({"example": list(np.round(np.array(marked, float), 1))})
+
+    one_in = max(math.ceil(pages.count() / sample_pages), 1)
+    htmls = pages.select(decodable_text_of("html").alias("html"))
+    sample = htmls.where(F.xxhash64("html") % one_in == 0).distinct()
+    counted = sorted(map_batches(sample, label, "example array<double>").groupBy("example").count().collect())
+    if not counted:
+        return PRIOR_WEIGHTS
+    examples, counts = map(np.array, zip(*counted))
+    shapes, is_content = examples[:, :_N_SHAPE_FEATURES], examples[:, _N_SHAPE_FEATURES]
+    prior = np.array(PRIOR_WEIGHTS[:_N_SHAPE_FEATURES])
+    learned = _logistic_regression(shapes, is_content, counts / counts.sum(), prior, prior_strength)
+    return Evidence(*learned.tolist(), *PRIOR_WEIGHTS[_N_SHAPE_FEATURES:])
+
+
+def extract_main_text(pages: DataFrame, weights: Evidence = PRIOR_WEIGHTS) -> DataFrame:
     """The pages with the main ``text`` of their ``html``, which replaces any column of that name.
 
     Each page is handled alone and whole, so nothing is shuffled and repeated rows get the same text.
@@ -70,7 +104,7 @@ def extract_main_text(pages: DataFrame, weights: Evidence = DEFAULT_WEIGHTS) ->
     return pages.withColumn("text", arrow_function(extract, "string")(decodable_text_of("html")))
 
 
-def main_text(html: str, weights: Evidence = DEFAULT_WEIGHTS) -> str:
+def main_text(html: str, weights: Evidence = PRIOR_WEIGHTS) -> str:
     """The content blocks of one page in order, with an empty line between them."""
     blocks, elements = split_page(html)
     log_odds = (math.sumprod(evidence, weights) for evidence in _evidence(blocks, elements))
@@ -81,22 +115,35 @@ def main_text(html: str, weights: Evidence = DEFAULT_WEIGHTS) -> str:
     return "\n\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
 
 
+def _logistic_regression(
+    features: np.ndarray, labels: np.ndarray, shares: np.ndarray, prior: np.ndarray, strength: float
+) -> np.ndarray:
+    """Newton steps under a fixed upper bound of the curvature, which never overshoot."""
+    curvature = features.T * shares @ features / 4 + strength * np.eye(len(prior))
+    weights, step = prior, np.inf
+    while np.max(np.abs(step)) > 1e-6:
+        surprise = (1 + np.tanh(features @ weights / 2)) / 2 - labels
+        step = np.linalg.solve(curvature, features.T @ (shares * surprise) + strength * (weights - prior))
+        weights = weights - step
+    return weights
+
+
 def _evidence(blocks: list[Block], elements: list[Element]) -> Iterator[Evidence]:
     region = _regions(blocks, elements)
-    densest = _densest_part([block for block in blocks if region[block.element] != "furniture"], elements, region)
-    has_marked_content = any(region[block.element] == "content" and block.element in densest for block in blocks)
+    holder = _main_holder([block for block in blocks if region[block.element] != "furniture"], region)
+    densest, article = _subtree(holder, elements), _subtree(_marked_article(holder), elements)
     for block in blocks:
-        mark = region[block.element]
+        mark, is_title = region[block.element], block.element.tag == "h1"
         yield Evidence(
             constant=1,
             log_words=math.log(min(block.text.count(" ") + 1, _WORDY)),
             ends_sentence=block.text[-1] in '.!?:"”。',
-            is_title=block.element.tag == "h1",
+            is_title=is_title,
             link_share=block.link_share,
             in_densest_part=block.element in densest,
-            marked_content=mark == "content",
+            marked_content=mark == "content" and block.element in article,
             marked_furniture=mark == "furniture",
-            outside_marked_content=has_marked_content and mark is None,
+            outside_marked_content=bool(article) and block.element not in article and not (is_title and mark),
         )
 
 
@@ -113,19 +160,20 @@ def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element, str
 
     region: dict[Element, str | None] = {elements[0]: None}
     for element in elements[1:]:
-        outer, mark = region[element.parent], element.mark
-        # Some sites wrap the whole page in a form, or name the wrapper after a menu.
-        if mark == "furniture" and element in titled and prose[element] > 0.7 * prose[elements[0]]:
-            mark = None
+        outer, is_furniture = region[element.parent], element.called_furniture
+        # Some sites wrap the article in a form, or name its wrapper after a menu or its comments.
+        if is_furniture and (element in titled or element.tag == "form") and prose[element] > _SHORTEST_ARTICLE:
+            is_furniture = prose[element] < prose[elements[0]] * (0.3 if element.tag == "article" else 0.7)
         # An article's own header is furniture, except for the title.
         if element.tag == "h1" and element.depth > 1 and region[element.parent.parent] == "content":
-            outer = "content" if element.parent.tag in ("header", "div") and element.parent.mark != "comments" else outer
-        region[element] = "furniture" if mark == "comments" or "furniture" in (outer, mark) else mark or outer
+            outer = "content" if element.parent.tag in ("header", "div") else outer
+        is_furniture = is_furniture or outer == "furniture"
+        region[element] = "furniture" if is_furniture else "content" if element.called_content else outer
     return region
 
 
-def _densest_part(blocks: list[Block], elements: list[Element], region: dict[Element, str | None]) -> set[Element]:
-    """The element whose own paragraphs hold most prose, with everything in it."""
+def _main_holder(blocks: list[Block], region: dict[Element, str | None]) -> Element | None:
+    """The element whose own paragraphs hold most prose. A title or a mark as content counts in its favour."""
     score: dict[Element, float] = defaultdict(float)
     titled = set()
     for block in blocks:
@@ -141,7 +189,20 @@ def _densest_part(blocks: list[Block], elements: list[Element], region: dict[Ele
     def appeal(element: Element) -> float:
         return score[element] * (3 if element in titled else 1) * (8 if region[element] == "content" else 1)
 
-    inside = {max(score, key=appeal)} if score else set()
+    return max(score, key=appeal, default=None)
+
+
+def _marked_article(holder: Element | None) -> Element | None:
+    """The ``article`` around an element, or else the nearest element around it that is called content."""
+    marked = []
+    while holder:
+        marked += [holder] * holder.called_content
+        holder = holder.parent
+    return min(marked, key=lambda element: element.tag != "article", default=None)
+
+
+def _subtree(top: Element | None, elements: list[Element]) -> set[Element]:
+    inside = {top} if top else set()
     for element in elements:
         if element.parent in inside:
             inside.add(element)

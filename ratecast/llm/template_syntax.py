@@ -14,8 +14,14 @@ import ast
 import re
 from typing import NamedTuple
 
-_TAG = re.compile(r"""\{\#.*?\#\}|\{([{%])(-?)((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^'"])*?)(-?)[}%]\}""", re.DOTALL)
-_TOKEN = re.compile(r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|not in\b|\w+|[=!<>]=|\S""", re.DOTALL)
+_STRING = r"""(?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*')"""
+_TOKEN = re.compile(rf"{_STRING}|not in\b|\w+|[=!<>]=|\S", re.DOTALL)
+_TAG = re.compile(
+    r"\{(?:(?P<comment>#)|(?P<output>\{)|%)(?P<trim_before>-?)"
+    rf"""(?P<inside>(?(comment).*?|(?:{_STRING}|[^'"])*?))"""
+    r"(?P<trim_after>-?)(?(comment)#|(?(output)\}|%))\}",
+    re.DOTALL,
+)
 _KEYWORD_VALUES = {"true": True, "false": False, "none": None}
 
 # Binary operators, from the loosest binding to the tightest. ``not`` binds just looser than comparisons.
@@ -51,10 +57,10 @@ def _split(source: str) -> list[str | _Tag]:
         if re.search(r"\{[{%#]", text):
             raise TemplateError(f"A tag is not closed in {text!r}")
         text = text.lstrip() if trim_next else text
-        pieces.append(text.rstrip() if tag and tag[2] else text)
+        pieces.append(text.rstrip() if tag and tag["trim_before"] else text)
         if tag:
-            position, trim_next = tag.end(), bool(tag[4])
-            pieces += [_Tag(tag[3], is_output=tag[1] == "{")] if tag[1] else []
+            position, trim_next = tag.end(), bool(tag["trim_after"])
+            pieces += [] if tag["comment"] else [_Tag(tag["inside"], is_output=bool(tag["output"]))]
     return pieces
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
@@ -63,11 +64,13 @@ class TokenStore:
         spark, folder = docs.sparkSession, folder.rstrip("/")
         if Location(spark, folder).has(_MANIFEST):
             raise FileExistsError(f"{folder} already holds a token store")
+        # A subfolder of its own keeps this write from touching the files of one that did not finish.
+        subfolder = f"shards-{uuid.uuid4().hex}"
         definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
         def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, (keys, ids, offsets) in enumerate(_encode(batches, definition.value, end_id, shard_tokens)):
-                name = f"shard-{TaskContext.get().partitionId():07d}-{number:05d}"
+                name = f"{subfolder}/{TaskContext.get().partitionId():07d}-{number:05d}"
                 write_shard(f"{folder}/{name}", keys, ids, offsets)
                 first_key, last_key = (int(keys[0]), int(keys[-1])) if len(keys) else (None, None)
                 shard = Shard(name, first_key, last_key, len(offsets) - 1, len(ids))
