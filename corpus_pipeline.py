@@ -6,6 +6,8 @@ tables. All but the last return documents with their columns unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratecast.llm.decontamination import drop_contaminated
@@ -53,7 +55,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next."""
-    folder, docs = output_folder(spark, None), read_table(spark, sf_dir, "documents")
+    folder = f"{output_folder(spark, None)}/corpus-{uuid.uuid4().hex}"
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
