@@ -13,7 +13,7 @@ from ratecast.llm.arrays import binary_array, flat_bytes
 _REMEMBERED_PIECES = 500_000
 
 # The bytes with which white space can begin in UTF-8, control characters included.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _IS_LETTER = np.array([chr(byte).isascii() and chr(byte).isalpha() for byte in range(256)])
 
 
@@ -30,12 +30,15 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
         self._cuts_words = _keeps_words_apart(self._tokenizer)
+        # White space before an added token is encoded as it is at the end of a text.
+        added_starts = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = ~np.isin(np.arange(256), _SPACE_STARTS + added_starts)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, one text after the other, and each text's bounds in them."""
         data, bounds = flat_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._cuts_words else np.unique(bounds)
+        cuts = _word_cuts(data, bounds, self._starts_word) if self._cuts_words else np.unique(bounds)
         pieces = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         if len(self._known) > _REMEMBERED_PIECES or not self._cuts_words:
@@ -60,17 +63,17 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     """Positions at which the byte-level pattern splits whatever comes before and after.
 
-    These are: before a space or line break that is followed by a visible character, after such a line
+    These are: before a space or line break that is followed by the start of a word, after such a line
     break, and between a letter and a full stop or comma.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
     before, after = data[:-1], data[1:]
-    visible_follows = ~_MAY_START_SPACE[after] & ~is_cut[1:-1]
-    breaks_line = (before == ord("\n")) & visible_follows
-    is_cut[:-2] |= ((before == ord(" ")) & visible_follows) | breaks_line
+    word_follows = starts_word[after] & ~is_cut[1:-1]
+    breaks_line = (before == ord("\n")) & word_follows
+    is_cut[:-2] |= ((before == ord(" ")) & word_follows) | breaks_line
     is_cut[1:-1] |= breaks_line | (_IS_LETTER[before] & ((after == ord(".")) | (after == ord(","))))
     return np.flatnonzero(is_cut)
