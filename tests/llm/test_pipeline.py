@@ -37,7 +37,8 @@ def test_each_stage_drops_its_own_kind_of_document_and_no_clean_one(spark, tmp_p
     assert all(stage.dtypes == docs.dtypes for stage in written)
     passing, unique, uncontaminated, mixed = ([key for (key,) in rows_of(stage, "doc_id")] for stage in written)
     assert (passing, unique, uncontaminated) == ([None, 1, 1, 2, 4, 20, 21, 30], [None, 1, 2, 4, 30], [None, 1, 2, 4])
-    assert mixed in ([None, None, 1, 1, 2, 2, 4], [None, 1, 1, 2, 2, 4, 4])
+    # Of the 1,200 words, source a gives its limit of 800, and the null source its own 400.
+    assert mixed == [None, 1, 1, 2, 2, 4]
     assert [key for (key,) in rows_of(tokens, "doc_id")] == mixed
 
 
