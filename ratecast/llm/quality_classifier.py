@@ -40,8 +40,8 @@ class FitSettings:
     """``cost`` weighs the hinge loss against the norm of the weights, and ``smoothing`` is added to every count.
 
     The log-count ratios come from all labelled texts. The support vector machine is fitted to a
-    pseudo-random sample of at most ``max_examples`` of them, fewer if they would exceed about
-    ``max_example_bytes``.
+    pseudo-random sample of at most ``max_examples`` ids with one text each, fewer if they would exceed
+    about ``max_example_bytes``.
     """
 
     cost: float = 1.0
@@ -67,7 +67,8 @@ class QualityClassifier:
         out on a tie. Without any labelled text, the model scores everything 0.5.
         """
         texts = docs.select(doc_id(), decodable_text_of().alias("text"))
-        votes = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy(doc_id()).agg(F.avg("label").alias("mean"))
+        usable = labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+        votes = usable.groupBy(doc_id()).agg(F.avg("label").alias("mean"))
         votes = settle(votes.where("mean != 0.5").selectExpr("doc_id", "mean > 0.5 AS is_good"))
         lookup = F.broadcast(votes) if votes.count() <= _BROADCAST_LABELS else votes.hint("shuffle_hash")
         counts, n_texts, n_bytes = _count_features(texts.join(lookup, "doc_id"))
@@ -76,8 +77,9 @@ class QualityClassifier:
 
         n_examples = min(settings.max_examples, settings.max_example_bytes * n_texts // max(n_bytes, 1) + 1)
         rank = F.xxhash64(F.lit(settings.seed), "doc_id")
-        sample = texts.join(F.broadcast(votes.orderBy(rank).limit(n_examples)), "doc_id").distinct()
-        solution = _fit_sample(sample.repartition(1).sortWithinPartitions(rank, "text"), n_examples, ratios, settings)
+        drawn = texts.join(F.broadcast(votes.orderBy(rank).limit(n_examples)), "doc_id")
+        sample = drawn.groupBy("doc_id", "is_good").agg(F.min("text").alias("text"))
+        solution = _fit_sample(sample.repartition(1).sortWithinPartitions("doc_id"), ratios, settings)
         return cls(ratios, solution[:-1], float(solution[-1]))
 
     def score(self, column: str = "text") -> Column:
@@ -139,11 +141,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     by_shape[1:] += continues & (by_spelling[1:] == by_spelling[:-1])
     pairs = []
     for hashes in (by_spelling, by_shape):
-        pairs.append(numbers << _FEATURE_BITS | hashes.view(np.int64) & _N_FEATURES - 1)
-        pairs.append((numbers[1:] << _FEATURE_BITS | ngram_hashes(hashes, 2).view(np.int64) & _N_FEATURES - 1)[continues])
+        for owners, grams in ((numbers, hashes), (numbers[1:][continues], ngram_hashes(hashes, 2)[continues])):
+            pairs.append(owners << _FEATURE_BITS | grams.view(np.int64) & (_N_FEATURES - 1))
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[is_run_start(pairs)]
-    return pairs >> _FEATURE_BITS, pairs & _N_FEATURES - 1
+    return pairs >> _FEATURE_BITS, pairs & (_N_FEATURES - 1)
 
 
 def _count_features(labelled: DataFrame) -> tuple[np.ndarray, int, int]:
@@ -162,7 +164,7 @@ def _count_features(labelled: DataFrame) -> tuple[np.ndarray, int, int]:
     return totals[:-2].reshape(2, -1), int(totals[-2]), int(totals[-1])
 
 
-def _fit_sample(sample: DataFrame, n_examples: int, ratios: np.ndarray, settings: FitSettings) -> np.ndarray:
+def _fit_sample(sample: DataFrame, ratios: np.ndarray, settings: FitSettings) -> np.ndarray:
     """The weights, followed by the bias, fitted within the one task that holds the sample."""
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +175,11 @@ def _fit_sample(sample: DataFrame, n_examples: int, ratios: np.ndarray, settings
             for is_good, (first, end) in zip(batch["is_good"].to_pylist(), pairwise(bounds)):
                 values = ratios[features[first:end]]
                 values = np.append(values / max(np.linalg.norm(values), 1e-9), 1) * (1 if is_good else -1)
-                examples.append((np.append(features[first:end], _N_FEATURES).astype(np.int32), values.astype(np.float32)))
+                positions = np.append(features[first:end], _N_FEATURES)
+                examples.append((positions.astype(np.int32), values.astype(np.float32)))
         yield _sparse(fit_hinge(examples, _N_FEATURES + 1, settings.cost, settings.seed))
 
-    solution = map_batches(sample.limit(n_examples), fit, "position bigint, value double")
+    solution = map_batches(sample, fit, "position bigint, value double")
     return _dense(solution, _N_FEATURES + 1).astype(np.float32)
 
 
