@@ -52,11 +52,12 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the first rows of its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, by default one of ``all_jobs``, and print the first rows of its result."""
+    jobs = jobs or all_jobs()
+    parser = _parser(jobs)
     given = vars(parser.parse_args(arguments))
-    job = all_jobs()[given.pop("job")]
+    job = jobs[given.pop("job")]
     source, config, n_shown, result_dir = (given.pop(name) for name in ("source", "config", "show", "result_dir"))
     try:
         keywords = job_keywords(job, {**read_config(config), **given})
@@ -89,10 +90,10 @@ def job_keywords(job: Job, options: dict[str, object]) -> dict[str, object]:
     return keywords
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratecast", description="Cohort metrics and forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("source", help="a folder of NAME.parquet tables, or catalog:DATABASE")

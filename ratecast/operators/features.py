@@ -44,9 +44,9 @@ def lag_feature_query(table: str, target: str) -> str:
     """``lag_features`` of a catalog table whose values are in the column ``target``, as SQL to define a view by."""
     features = ", ".join(f"{sql} AS {name}" for name, sql in _LAGS.items())
     return f"""
-        WITH series AS (SELECT item_id, ts, {quoted(target)} AS value FROM {table})
-        SELECT * FROM (SELECT item_id, ts, value AS {quoted(target)}, dayofweek(ts) AS day_of_week, {features} FROM series)
-        WHERE lag_7 IS NOT NULL"""
+        WITH series AS (SELECT item_id, ts, {quoted(target)} AS value FROM {table}),
+        lagged AS (SELECT item_id, ts, value AS {quoted(target)}, dayofweek(ts) AS day_of_week, {features} FROM series)
+        SELECT * FROM lagged WHERE lag_7 IS NOT NULL"""
 
 
 def calendar_lag_features(days: DataFrame, lagged_inputs: dict[str, tuple[str, int]]) -> DataFrame:

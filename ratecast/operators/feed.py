@@ -13,7 +13,9 @@ DAY_KEY = ["item_id", "ts"]
 # Of winning deliveries from several batches, the one that wins overall.
 LATEST_WINNERS = """
     SELECT item_id, ts, winner.value, winner.received_at, winner.delivery_id
-    FROM (SELECT item_id, ts, max(struct(received_at, delivery_id, value)) AS winner FROM {rows} GROUP BY item_id, ts)"""
+    FROM (
+        SELECT item_id, ts, max(struct(received_at, delivery_id, value)) AS winner FROM {rows} GROUP BY item_id, ts
+    )"""
 
 _STATUS = """CASE
     WHEN item_id IS NULL THEN 'null_item'

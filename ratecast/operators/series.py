@@ -58,7 +58,8 @@ def restore_names(rows: DataFrame, spec: SeriesSpec, inputs: Sequence[str] = ())
 def with_other_numbers(table: DataFrame, spec: SeriesSpec) -> SeriesSpec:
     """The spec with every numeric column that has no role yet as a further past covariate."""
     numeric = (field.name for field in table.schema if isinstance(field.dataType, NumericType))
-    return replace(spec, past_covariates=(*spec.past_covariates, *(name for name in numeric if name not in spec.columns)))
+    others = tuple(name for name in numeric if name not in spec.columns)
+    return replace(spec, past_covariates=(*spec.past_covariates, *others))
 
 
 def with_text_ids(table: DataFrame, spec: SeriesSpec) -> DataFrame:

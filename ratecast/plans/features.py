@@ -187,8 +187,8 @@ def _whole_rows(table: DataFrame, spec: SeriesSpec) -> DataFrame:
 def _split_by_item(rows: DataFrame, test_size: float) -> tuple[DataFrame, list[int]]:
     """The flagged rows, and the numbers of training, test and set-aside rows. Ties go by the other columns."""
     *sizes, largest = splits.split_sizes(rows, test_size).first()
-    carried = rows.drop("item_id", "ts", "value").schema
-    sortable = [each.name for each in carried if isinstance(each.dataType, AtomicType) and each.dataType != VariantType()]
+    atomic = (field for field in rows.drop("item_id", "ts", "value").schema if isinstance(field.dataType, AtomicType))
+    sortable = [field.name for field in atomic if field.dataType != VariantType()]
     return materialize(splits.split_rows_by_item(rows, test_size, sortable, largest)), sizes
 
 

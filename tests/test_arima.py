@@ -175,7 +175,8 @@ def test_components_add_up_and_leave_little_unexplained(sampled):
 def test_drift_and_intervals_follow_the_calendar_across_a_gap(spark, tmp_path, slope, gap):
     rng = np.random.default_rng(gap)
     full = [series_rows(item, weekly_values(rng, 200 + gap, slope=slope)) for item in range(50)]
-    source = write_tables(tmp_path, daily_series=[row for rows in full for row in rows[:80] + rows[80 + gap :]], holidays=[])
+    gapped = [row for rows in full for row in rows[:80] + rows[80 + gap :]]
+    source = write_tables(tmp_path, daily_series=gapped, holidays=[])
     scores = frame(jobs.arima_holdout_scores(spark, source, output_dir=source))
     assert 0.8 <= scores.coverage.mean() <= 0.98
     assert scores.mae.mean() < 0.3

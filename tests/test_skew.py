@@ -77,7 +77,7 @@ def test_numbering_splits_even_a_group_of_copies(facts, fixed_partitions):
     assert largest_share(number_rows(facts, ["key"], ["amount"], group_rows_per_task=100)) < 0.3
 
 
-def test_the_daily_rate_reads_trips_once_for_hot_keys_and_once_for_the_result(spark, odd_tables, no_broadcast, monkeypatch):
+def test_the_daily_rate_reads_trips_only_for_hot_keys_and_the_result(spark, odd_tables, no_broadcast, monkeypatch):
     frame_type = type(spark.range(0))
     find_frequent, passes = frame_type.freqItems, []
 

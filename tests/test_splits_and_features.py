@@ -81,15 +81,15 @@ def test_a_second_export_takes_the_place_of_the_first_under_the_same_paths_and_n
     for n_rows, unusable in ((20, [(None, day(0), math.nan)]), (10, [])):
         source = write_tables(tmp_path / str(n_rows), daily_series=series_rows(n_rows, range(n_rows)) + unusable)
         features.train_test_export(spark, source, table_prefix="twice", output_dir=str(output))
-    exported = [pq.read_table(output / f"{side}.parquet")["item_id"].to_pylist() for side in ("train", "test", "set_aside")]
-    assert exported == [[10] * 9, [10], []]
+    for side, items in {"train": [10] * 9, "test": [10], "set_aside": []}.items():
+        assert pq.read_table(output / f"{side}.parquet")["item_id"].to_pylist() == items
     assert rows_of(spark.table("twice_test"), "item_id", "ts") == [(10, day(9))]
     assert (output / "notes.txt").read_text() == "keep me"
 
 
 def test_an_export_keeps_the_names_and_types_of_any_table(spark, tmp_path):
-    columns = ["'a' AS `sku.id`", "timestamp_seconds(id * 86400) AS at", "int(id) AS x0", "map(1, id) AS value", "id AS ts"]
-    spark.range(10).selectExpr(*columns).write.parquet(str(tmp_path / "sales.parquet"))
+    columns = ["'a' AS `sku.id`", "timestamp_seconds(id * 86400) AS at", "int(id) AS x0", "map(1, id) AS value"]
+    spark.range(10).selectExpr(*columns, "id AS ts").write.parquet(str(tmp_path / "sales.parquet"))
     spec = SeriesSpec("sales", item="sku.id", time="at", target="x0")
     exported = features.train_test_export(spark, str(tmp_path), spec=spec, table_prefix="sales")
     assert exported.dtypes[1:] == read_table(spark, str(tmp_path), "sales").dtypes

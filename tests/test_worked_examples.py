@@ -32,7 +32,7 @@ EXPERIMENT = {
 }
 
 # The series is 2, 4 and 9 on days 0, 1 and 4.
-GAPPY = {"daily_series": [(1, day(0), 1), (1, day(0), 3), (1, day(1), 4), (1, day(2), nan), (1, day(4), 9), (1, None, 5)]}
+GAPPY = {"daily_series": [*series_rows(1, [1, 4, nan]), (1, day(0), 3), (1, day(4), 9), (1, None, 5)]}
 
 # A line of slope 2, which holidays raise by 7 on day 5 and by 3 on day 10.
 FESTIVE = {
