@@ -177,4 +177,5 @@ def _called(tag: str, attributes: dict[str, str | None]) -> tuple[bool, bool]:
     if attributes and tag not in ("html", "body", "a"):
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         names = {part.lower() for part in _NAME_PART.findall(_LAYOUT_CLASS.sub("", labels))}
-    return tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES), tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES)
+    is_content = tag in _CONTENT_TAGS or bool(names & _CONTENT_NAMES)
+    return is_content, tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES)

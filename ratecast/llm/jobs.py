@@ -74,7 +74,8 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     held_out = F.expr("coalesce(crc32(string(doc_id)) % 3 = 1, false)")
     docs = read_table(spark, source, "documents")
     labels = read_table(spark, source, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
-    scored = docs.select(doc_id(), held_out.alias("held_out"), QualityClassifier.fit(docs, labels).score().alias("score"))
+    model = QualityClassifier.fit(docs, labels)
+    scored = docs.select(doc_id(), held_out.alias("held_out"), model.score().alias("score"))
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 

@@ -92,4 +92,5 @@ class Similarity:
         """The square matrix of which signatures are within ``max_distance`` of each other."""
         step = max(2**21 // signatures.size, 1)
         blocks = (signatures[first : first + step, None] for first in range(0, len(signatures), step))
-        return np.concatenate([(rows != signatures).sum(axis=2, dtype=np.uint16) for rows in blocks]) <= self.max_distance
+        distances = [(rows != signatures).sum(axis=2, dtype=np.uint16) for rows in blocks]
+        return np.concatenate(distances) <= self.max_distance

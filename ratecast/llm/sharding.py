@@ -81,7 +81,8 @@ def assign_shards(docs: DataFrame, n_shards: int = 40, tolerance: float = 0.01)
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = 40, tolerance: float = 0.01) -> None:
     """Write the result of ``assign_shards`` as Parquet to a new folder, with a subfolder for each shard."""
-    assign_shards(docs, n_shards, tolerance).sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    in_order = assign_shards(docs, n_shards, tolerance).sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 def _find_splitters(keys: DataFrame, n_pieces: int, slack: float) -> list[_Splitter]:
@@ -122,8 +123,12 @@ def _count_below(ascending: list[str], key: Column) -> Column:
     if not ascending:
         return F.lit(0)
     values = _array_literal(ascending)
-    steps = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) < key, n + step).otherwise(n))
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(values, count + step - 1) < key, count + step).otherwise(count)
+
+    steps = [2**power for power in reversed(range(len(ascending).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _array_literal(values: list) -> Column:

@@ -40,8 +40,8 @@ def _item(container: object, key: object) -> object:
     """An entry of a dictionary, list or text; none if there is no such entry."""
     if isinstance(container, dict):
         return container.get(key)
-    is_position = isinstance(container, (list, str)) and isinstance(key, int) and -len(container) <= key < len(container)
-    return container[key] if is_position else None
+    is_position = isinstance(container, (list, str)) and isinstance(key, int)
+    return container[key] if is_position and -len(container) <= key < len(container) else None
 
 
 _OPERATIONS: Operations = {

@@ -155,7 +155,8 @@ class _Tag:
             return Node("apply", "not", (self._operation(level),))
         left = self._operation(level + 1)
         while operator := self.accept(*_PRECEDENCE[level]):
-            left = Node(operator if operator in ("and", "or") else "apply", operator, (left, self._operation(level + 1)))
+            kind = operator if operator in ("and", "or") else "apply"
+            left = Node(kind, operator, (left, self._operation(level + 1)))
         return left
 
     def _postfix(self) -> Node:

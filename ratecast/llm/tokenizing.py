@@ -59,7 +59,8 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(each.lstrip or each.rstrip or each.single_word or set(each.content) & set(" \n.,") for each in added)
+        and not any(each.lstrip or each.rstrip or each.single_word for each in added)
+        and not any(set(each.content) & set(" \n.,") for each in added)
     )
 
 

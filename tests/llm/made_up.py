@@ -24,7 +24,8 @@ def prose(seed: object, n_words: int) -> str:
     """Words of which every third is a stop word, and in which hardly any phrase repeats."""
     rng = random.Random(str(seed))
     stop_words = ["the", "of", "and", "with"]
-    return " ".join(rng.choice(stop_words) if n % 3 == 1 else "".join(rng.choices(_SYLLABLES, k=3)) for n in range(n_words))
+    words = (rng.choice(stop_words) if n % 3 == 1 else "".join(rng.choices(_SYLLABLES, k=3)) for n in range(n_words))
+    return " ".join(words)
 
 
 def reworded(text: str, n_words: int, rng: random.Random) -> str:

@@ -14,7 +14,8 @@ from ratecast.session import local_table
 from tests.comparison import rows_of, run_sql
 from tests.llm.made_up import with_clashing_columns
 
-TRICKY_TEXTS = st.lists(st.sampled_from([*INSTRUCTION_FORMAT.control_strings, *"\\\\[<\n é", "INST]", "/s>"])).map("".join)
+FRAGMENTS = [*INSTRUCTION_FORMAT.control_strings, *"\\\\[<\n é", "INST]", "/s>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def audit_of(turns):
@@ -87,7 +88,7 @@ def test_a_formatted_conversation_worked_out_by_hand(spark):
 def test_odd_and_overlong_conversations_are_read_back_whole(spark):
     long = [("user" if n % 2 else "assistant", f"turn {n}") for n in range(60_000)]
     rows = [(0, n, *turn) for n, turn in enumerate(long)] + [(None, 0, "assistant", "x" * 2_000_000)]
-    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a"), (2, 1, None, None)]
+    rows += [(2, None, "user", "last"), (2, 5, "user", "b"), *[(2, 5, "user", "a")] * 2, (2, 1, None, None)]
     formatted = format_conversations(with_clashing_columns(turns_table(spark, rows)))
     assert formatted.where("conv_id = 0").count() == 30
     tied = [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]

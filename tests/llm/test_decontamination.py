@@ -53,7 +53,8 @@ def test_items_with_all_the_edits_allowed_reach_the_target_recall_at_their_exact
     rng = random.Random(1)
     planted = [number % len(ITEMS) for number in range(1100)]
     allowed = [EditTolerance().edits_for(len(item.split())) for item in ITEMS]
-    texts = [f"{prose(n, 9)} {edited(ITEMS[item], allowed[item], rng)} {prose(-n, 9)}" for n, item in enumerate(planted)]
+    passages = [edited(ITEMS[item], allowed[item], rng) for item in planted]
+    texts = [f"{prose(n, 9)} {passage} {prose(-n, 9)}" for n, passage in enumerate(passages)]
     found = index.search(pa.array(texts))
     assert sum(map(len, found)) >= 0.99 * len(texts)
     for item, text, matches in zip(planted[:200], texts, found):
@@ -62,7 +63,8 @@ def test_items_with_all_the_edits_allowed_reach_the_target_recall_at_their_exact
 
 def test_one_edit_too_many_half_an_item_and_an_item_across_two_texts_do_not_match(index):
     words = ITEMS[6].split()
-    texts = [reworded(ITEMS[6], 7, random.Random(2)), " ".join(words[:15]), " ".join(words[15:]), prose(5, 5000), "", "..."]
+    halves = [" ".join(words[:15]), " ".join(words[15:])]
+    texts = [reworded(ITEMS[6], 7, random.Random(2)), *halves, prose(5, 5000), "", "..."]
     assert index.search(pa.array(texts)) == [{}] * 6
     assert index.search(pa.array(["", " "])) == [{}, {}]
 

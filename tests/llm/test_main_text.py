@@ -27,6 +27,8 @@ STYLES = {
     "anonymous": {},
 }
 
+FRAGMENTS = [*"<>/!-[&#;= x", "<p>", "</p>", "<li>", "<a href>", "<h1>", "<form>", "<script>", "<![x"]
+
 
 def made_up_page(style, seed):
     """A page with all kinds of furniture, and the blocks of its article."""
@@ -46,7 +48,8 @@ def made_up_page(style, seed):
     blocks[2:2] = [("h2", words(1, 4)), ("p", "Yes."), ("blockquote", words(5, 20))]
     article = [f"<{tag}>{text}</{tag}>" for tag, text in blocks]
     article.insert(4, part("advert", f"{words(8, 20)}." if style != "anonymous" else f"<a href=/>{words(8, 20)}</a>"))
-    comments = [part("comment", f"<a href=/u>{words(1, 2)}</a><p>{words(10, 70)}.</p>") for _ in range(rng.randint(0, 9))]
+    n_comments = rng.randint(0, 9)
+    comments = [part("comment", f"<a href=/u>{words(1, 2)}</a><p>{words(10, 70)}.</p>") for _ in range(n_comments)]
     html = "".join(
         [
             f"<html><head><title>{words(3, 5)}</title><script>a='<p>b</p>'</script></head><body>",
@@ -103,13 +106,14 @@ def test_small_pages_worked_out_by_hand(html, expected):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/!-[&#;= x", "<p>", "</p>", "<li>", "<a href>", "<h1>", "<form>", "<script>", "<![x"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_the_extraction_fail(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 
 
 def test_weights_learned_from_marked_pages_carry_over_to_unmarked_ones(spark):
-    weights = fit_weights(pages_table(spark, [made_up_page("semantic", seed)[0] for seed in range(60)]), sample_pages=30)
+    marked = pages_table(spark, [made_up_page("semantic", seed)[0] for seed in range(60)])
+    weights = fit_weights(marked, sample_pages=30)
     assert weights != PRIOR_WEIGHTS == fit_weights(pages_table(spark, [None, "<p>unmarked</p>"]))
     for html, article in (made_up_page("anonymous", seed) for seed in range(100, 200)):
         assert main_text(html, weights) == article
@@ -119,7 +123,8 @@ def test_odd_rows_and_huge_pages(spark):
     paragraphs = [f"{prose(n, 12)}." for n in range(20_000)]
     htmls = [None, "", "<p>same</p>", "<p>same</p>", "<div>" * 20_000 + "deep", "<p>".join(["<article>", *paragraphs])]
     extracted = extract_main_text(with_clashing_columns(pages_table(spark, htmls)).selectExpr("*", "1 AS text"))
-    assert rows_of(extracted, "page_id", "text") == list(enumerate(["", "", "same", "same", "deep", "\n\n".join(paragraphs)]))
+    expected = ["", "", "same", "same", "deep", "\n\n".join(paragraphs)]
+    assert rows_of(extracted, "page_id", "text") == list(enumerate(expected))
 
 
 def test_the_sample_pages_give_what_is_in_their_article_element(spark, sample_tables):

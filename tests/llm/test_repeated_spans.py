@@ -67,8 +67,8 @@ def test_odd_rows_and_borderline_lengths(spark):
 
 def test_crowded_buckets_are_split_without_changing_the_result(spark):
     passage, line = prose("passage", 20), prose("line", 7)
-    texts = [f"{prose(n % 50, 4)} {passage} {prose(n, 6)} {line} {prose(-n, 8)}" for n in range(60)] + [prose(99, 30)] * 30
-    rows = list(enumerate(texts))
+    texts = [f"{prose(n % 50, 4)} {passage} {prose(n, 6)} {line} {prose(-n, 8)}" for n in range(60)]
+    rows = list(enumerate(texts + [prose(99, 30)] * 30))
     assert_like_brute_force(documents(spark, rows), rows, window=64, bucket_limit=5)
 
 

@@ -50,7 +50,8 @@ def test_encoding_by_pieces_gives_the_ids_of_the_whole_texts(name):
 
 
 def test_odd_rows_round_trip_through_many_shards(spark, tmp_path, ids_of):
-    rows = [(key, prose(key, 20)) for key in range(-20, 60, 2)] + [(7, "twice")] * 2 + [(7, "other"), (9, None), (11, "")]
+    rows = [(key, prose(key, 20)) for key in range(-20, 60, 2)]
+    rows += [(7, "twice"), (7, "twice"), (7, "other"), (9, None), (11, "")]
     rows += [(None, "no id"), (None, "no id"), (2**63 - 1, prose("long", 100_000))]
     docs = with_clashing_columns(documents(spark, rows))
     TokenStore.write(docs, tmp_path.as_uri(), tokenizer_file(), shard_tokens=100_000)
