@@ -4,6 +4,14 @@ from ratecast.llm.quality_rules import STOP_WORDS
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _STOP_WORDS = sorted({spelling for word in STOP_WORDS for spelling in (word, word.capitalize(), word.upper())})
+_PLACED = """placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+)"""
+
+
+def _phrase(n_words: int) -> str:
+    return f"concat_ws(' ', {', '.join(f'lead(word, {n}) OVER onward' for n in range(n_words))})"
+
 
 NEAR_DUPLICATE_REPORT = f"""
 WITH RECURSIVE split AS (
@@ -11,13 +19,12 @@ WITH RECURSIVE split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), {_WORD}) AS words
     FROM documents
 ),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)
-    ]) AS shingles
-    FROM split
+{_PLACED},
+shingles AS (
+    SELECT DISTINCT doc_id, {_phrase(5)} AS shingle FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
 ),
-held AS (SELECT doc_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
+held AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
@@ -26,8 +33,9 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)"""
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id, doc_id = min(other) AS kept
+FROM reached GROUP BY doc_id"""
 
 QUALITY_RULE_REPORT = rf"""
 WITH split AS (
@@ -35,10 +43,10 @@ WITH split AS (
         [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ),
+{_PLACED},
 phrases AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-        unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS phrase
-    FROM split
+    SELECT doc_id, place, {_phrase(3)} AS phrase FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= n_words - 2
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n
@@ -47,7 +55,8 @@ repeats AS (
 counts AS (
     SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-        coalesce(repeats.n, 0) AS n_repeat_words, len([w FOR w IN words IF w IN {_STOP_WORDS}]) AS n_stop_words,
+        coalesce(repeats.n, 0) AS n_repeat_words,
+        (SELECT count(*) FROM placed p WHERE p.doc_id = split.doc_id AND word IN {tuple(_STOP_WORDS)}) AS n_stop_words,
         len(lines) AS n_lines, len([l FOR l IN lines IF regexp_matches(l, '^\s*[-*•]\s')]) AS n_bullet_lines,
         len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)\s*$')]) AS n_ellipsis_lines
     FROM split LEFT JOIN repeats USING (doc_id)
