@@ -1,5 +1,6 @@
 """Whole jobs on tables small enough that every expected value was worked out by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from math import nan, sqrt
 
@@ -235,8 +236,22 @@ EXAMPLES = [
 ]
 
 
-@pytest.mark.parametrize(("job", "tables", "shown", "expected"), EXAMPLES, ids=[each[0].__name__ for each in EXAMPLES])
-def test_a_job_gives_the_values_worked_out_by_hand(spark, tmp_path, job, tables, shown, expected):
-    rows = rows_of(job(spark, write_tables(tmp_path, **tables)).where(shown))
-    for row, leading in zip(rows, expected, strict=True):
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory):
+    """The jobs run side by side, since on such small tables each leaves most cores idle."""
+
+    def run(job, source, shown):
+        return rows_of(job(spark, source).where(shown))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(run, job, write_tables(tmp_path_factory.mktemp(job.__name__), **tables), shown)
+            for job, tables, shown, _ in EXAMPLES
+        }
+
+
+@pytest.mark.parametrize("example", EXAMPLES, ids=lambda example: example[0].__name__)
+def test_a_job_gives_the_values_worked_out_by_hand(results, example):
+    job, _, _, expected = example
+    for row, leading in zip(results[job].result(), expected, strict=True):
         assert row[: len(leading)] == pytest.approx(leading, abs=1e-6)
