@@ -20,6 +20,8 @@ from ratecast.session import map_batches
 # some of its candidates and returns those that it is linked with.
 LinkTest = Callable[[pa.RecordBatch], tuple[np.ndarray, Callable[[int, np.ndarray], np.ndarray]]]
 
+BLOCK_WEIGHT = 2**20
+
 _LINKS = "node bigint, root bigint"
 
 # How many members of a large group are copied to all its blocks, to tie the blocks together.
@@ -50,60 +52,70 @@ def connected_components(links: DataFrame, links_per_task: int = 2**20) -> DataF
     return settle(map_batches(links.coalesce(1), _contract, _LINKS))
 
 
-def connect_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+def connect_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest, scouted: str = "true") -> DataFrame:
     """The components, as in ``connected_components``, of all links that ``test`` finds between members of a group.
 
-    ``members`` has ``group``, ``node`` and ``weight``, the share of a block that the node fills.
+    ``members`` has ``group``, ``node`` and an integer ``weight``, of which a block holds ``BLOCK_WEIGHT``.
     ``payloads`` has ``node`` and the columns that the test reads. Tasks return spanning trees, never pairs.
 
-    A group that outweighs one block is cut into blocks, which are first connected separately. A few
-    anchors in all of them join the bulk of a group of copies at linear cost. Only members left outside
-    the group's main component then meet every other block, so no link between components is missed.
+    A first pass cuts groups into blocks and connects each block by itself. A few anchors in all blocks
+    of a group join the bulk of its copies at linear cost. In the second pass, only the members outside
+    a group's main component meet every other block, so no link between components is missed.
+
+    Where groups overlap, the condition ``scouted`` picks some for the first pass. The others then add
+    only links between the components found so far, instead of finding the same ones again.
     """
-    totals = members.groupBy("group").agg(*named(n_members="count(*)", n_blocks="ceil(sum(weight))"))
-    members = settle(members.join(totals, "group"))
+    scouts = members.where(scouted)
+    totals = scouts.groupBy("group").agg(*named(n_members="count(*)", n_blocks=_blocks("sum(weight)")))
     is_anchor = f"pmod(xxhash64(node, group), n_members) < {_ANCHORS}"
     blocks = f"if({is_anchor}, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
-    tiles = members.selectExpr("group", "node", f"explode({blocks}) AS tile")
+    tiles = scouts.join(totals, "group").selectExpr("group", "node", "node AS root", f"explode({blocks}) AS tile")
     roots = connected_components(_spanning_trees(tiles, payloads, test))
 
-    large = members.where("n_blocks > 1")
-    if large.isEmpty():
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    unfinished = settle(_layouts(members).where(f"if(n_blocks = 1, NOT ({scouted}), stray_blocks > 0)"))
+    if unfinished.isEmpty():
         return roots
-    return connected_components(roots.union(_spanning_trees(_tiles_for_strays(large, roots), payloads, test)))
+    tiles = _remaining_tiles(members.join(unfinished, "group"))
+    return connected_components(roots.union(_spanning_trees(tiles, payloads, test)))
 
 
-def _tiles_for_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair each block of members outside their group's main component with every block of the group."""
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    layout = (
-        members.groupBy("group", "root")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("group")
-        .agg(
-            *named(
-                n_components="count(*)",
-                main_root="max_by(root, struct(weight, root))",
-                main_blocks="ceil(max(weight))",
-                stray_blocks="ceil(sum(weight) - max(weight))",
-            )
-        )
-    )
-    block = "if(root = main_root, stray_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), stray_blocks))"
-    partners = "explode(sequence(0L, stray_blocks + if(root = main_root, 0, main_blocks) - 1))"
-    return (
-        members.join(layout.where("n_components > 1"), "group")
-        .select("group", "node", *named(block=block, partner=partners))
-        .selectExpr("group", "node", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
+def _blocks(weight: str) -> str:
+    return f"ceil(({weight}) / {BLOCK_WEIGHT})"
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each group's main component, and how many blocks it, the other members and the whole group fill."""
+    figures = named(
+        main_root="max_by(root, struct(weight, root))",
+        main_blocks=_blocks("max(weight)"),
+        stray_blocks=_blocks("sum(weight) - max(weight)"),
+        n_blocks=_blocks("sum(weight)"),
     )
+    return members.groupBy("group", "root").agg(F.sum("weight").alias("weight")).groupBy("group").agg(*figures)
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """A small group is one tile. In a large one, each block of strays forms a tile with every block."""
+    block = """CASE
+        WHEN n_blocks = 1 THEN 0
+        WHEN root = main_root THEN stray_blocks + pmod(xxhash64(node), main_blocks)
+        ELSE pmod(xxhash64(node), stray_blocks)
+    END"""
+    n_partners = "if(n_blocks = 1, 1, stray_blocks + if(root = main_root, 0, main_blocks))"
+    paired = members.select("*", *named(block=block, partner=f"explode(sequence(0L, {n_partners} - 1))"))
+    tile = "shiftleft(least(block, partner), 32) + greatest(block, partner)"
+    return paired.select("group", "node", "root", *named(tile=tile))
 
 
 def _spanning_trees(tiles: DataFrame, payloads: DataFrame, test: LinkTest) -> DataFrame:
+    """Links between the ``root`` of members that are connected within a tile."""
+
     def span(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches, ["group", "tile"]):
             firsts = [first + _first_reached(*test(rows[first:end])) for first, end in pairwise(bounds.tolist())]
-            nodes = rows["node"].to_numpy()
-            yield _stars(nodes, nodes[np.concatenate(firsts)])
+            roots = rows["root"].to_numpy()
+            yield _stars(roots, roots[np.concatenate(firsts)])
 
     filled = tiles.join(payloads, "node").repartition("group", "tile").sortWithinPartitions("group", "tile")
     return map_batches(filled, span, _LINKS)

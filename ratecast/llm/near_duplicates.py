@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.expressions import named
 from ratecast.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, text_batches
-from ratecast.llm.components import connect_within_groups
+from ratecast.llm.components import BLOCK_WEIGHT, connect_within_groups
 from ratecast.llm.frames import doc_id, join_to_documents, settle, text_hash, text_of, unused_names
 from ratecast.llm.minhash import Similarity
 from ratecast.session import map_batches, task_count
 
-# A task compares at most two blocks at a time, each of about this many nodes and shingles or fewer.
+# A task compares at most two blocks at a time, each of about this many nodes, or fewer if their sets are large.
 BLOCK_NODES = 512
-_BLOCK_SHINGLES = 2**20
+
+# The buckets with the lowest eighth of the keys already connect most near copies.
+_SCOUTED = f"group < {-3 * 2**61}"
 
 
 def near_duplicate_groups(
@@ -81,7 +83,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_nodes: int) ->
     linked = settle(linked.select("root", "set_digest", "first_row"))
     leaders = linked.join(linked.groupBy("root").agg(F.min("first_row").alias("leader")), "root")
     leader_of_set = nodes.join(leaders.select("set_digest", "leader"), "set_digest", "left")
-    return sketches.join(settle(leader_of_set.select("set_digest", "leader", "first_row")), "set_digest", "left").select(
+    leader_of_set = settle(leader_of_set.select("set_digest", "leader", "first_row"))
+    return sketches.join(leader_of_set, "set_digest", "left").select(
         "doc_id", "text_hash", "n_shingles", F.expr(f"coalesce(leader, first_row, {this_row}) AS leader")
     )
 
@@ -127,7 +130,8 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_nodes: int)
         .agg(F.min("group").alias("group"))
     )
     members = settle(entries.join(settle(buckets.select("group")).hint("shuffle_hash"), "group", "left_semi"))
-    return connect_within_groups(members.withColumn("weight", F.lit(1 / block_nodes)), signatures, by_signature)
+    members = members.withColumn("weight", F.lit(BLOCK_WEIGHT // block_nodes))
+    return connect_within_groups(members, signatures, by_signature, _SCOUTED)
 
 
 def _confirm(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
@@ -156,7 +160,7 @@ def _confirm(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, bl
     wanted = neighbours.select("doc_id", "text_hash", "node", "signature")
     fetched = join_to_documents(texts, wanted, "inner").select("node", "signature", "text")
     sets = settle(map_batches(fetched, shingle, "node bigint, signature binary, shingles binary").distinct())
-    weight = F.greatest(F.lit(1 / block_nodes), F.least(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1.0)))
+    weight = F.greatest(F.lit(BLOCK_WEIGHT // block_nodes), F.least("n_shingles", F.lit(BLOCK_WEIGHT)))
     members = neighbours.select(F.col("root").alias("group"), "node", weight.alias("weight"))
     return connect_within_groups(members, sets, by_full_sets)
 
