@@ -54,7 +54,7 @@ class Versions:
         return record
 
     def live_folders(self) -> list[str]:
-        """The folders that the current record lists, as ``parts`` or as ``attachments``."""
+        """The folders of the store that the current record lists. Rows at the plain path return to theirs later."""
         record = self.require_latest()
         return [f"{self.path}/{folder}" for folder in record.get("parts", []) + record.get("attachments", [])]
 

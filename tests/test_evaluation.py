@@ -42,8 +42,7 @@ def test_the_leaderboard_is_json_in_rank_order_and_an_empty_one_does_not_replace
     evaluation.quantile_loss_leaderboard(spark, flat_forecasts(tmp_path / "a", 4, z=4, b=5, B=5), output_dir=output)
     with pytest.raises(ValueError, match="empty"):
         evaluation.quantile_loss_leaderboard(spark, flat_forecasts(tmp_path / "b", 0, z=4), output_dir=output)
-    (folder,) = StoredTable(spark, output, "leaderboard").versions.live_folders()
-    (file,) = Path(folder).glob("*.json")
+    (file,) = Path(output, "leaderboard.json").glob("*.json")
     assert [json.loads(line)["model_name"] for line in file.read_text().splitlines()] == ["z", "B", "b"]
 
 
