@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratecast.llm.arrays import GOLDEN, is_run_start, ranges
+from ratecast.llm.arrays import GOLDEN, bounds_of, is_run_start, ranges
 from ratecast.llm.words import Words, ngram_hashes
 
 # Items up to this much longer than the shortest of them share one window size.
 _SIZE_RATIO = 1.15
 
+_SCREENING_NGRAMS = (2, 3)
 _SAMPLED_COORDINATES = 3
 _TRIALS = 1000
 _KEYS_AT_ONCE = 2**16
@@ -114,8 +115,9 @@ class ItemIndex:
         self._tolerance = tolerance
         words = _plain_words(items)
         self._words, self._bounds = words.hashes(), words.bounds
-        self._is_known_pair = np.zeros(32 << len(self._words).bit_length(), bool)
-        self._is_known_pair[self._pair_slots(self._words)] = True
+        self._is_known = {n: np.zeros(16 << len(self._words).bit_length(), bool) for n in _SCREENING_NGRAMS}
+        for n, is_known in self._is_known.items():
+            is_known[self._slots(self._words, n)] = True
 
         self._classes = []
         lengths = np.diff(self._bounds)
@@ -148,29 +150,23 @@ class ItemIndex:
     def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """A text, an item, and the first and last start of a cluster of windows that collide with the item.
 
-        An edit spoils at most two pairs of neighbouring words. A window with too few pairs that occur in
-        any item therefore matches none, and need not be embedded.
+        An edit spoils at most n of a window's n-grams. A window with too few n-grams that occur in any
+        item therefore matches none, and need not be embedded.
         """
-        known_before = np.zeros(len(words) + 1, np.int32)
-        np.cumsum(self._is_known_pair[self._pair_slots(words)], out=known_before[1 : len(words)])
+        known_before = {n: bounds_of(is_known[self._slots(words, n)]) for n, is_known in self._is_known.items()}
+        text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         for size in self._classes:
-            counts = np.pad(known_before[: max(len(words), 1)], (0, size.window), mode="edge")
-            needed = size.window - 1 - 2 * size.n_edits
-            (starts,) = (counts[size.window - 1 :][: len(words)] - counts[: len(words)] >= needed).nonzero()
-            texts = np.searchsorted(bounds, starts, side="right") - 1
-            ends = np.minimum(starts + size.window, bounds[texts + 1])
-            (likely,) = (counts[ends - 1] - counts[starts] >= needed).nonzero()
-
+            starts = _screen(size, known_before, bounds, text_of)
             step = max(_KEYS_AT_ONCE // len(size.walks.coins), 1)
-            for chosen in (likely[first : first + step] for first in range(0, len(likely), step)):
-                items, windows = _collisions(size, _windows(words, starts[chosen], ends[chosen], size.window))
-                text, start = texts[chosen[windows]], starts[chosen[windows]]
+            for chosen in (starts[first : first + step] for first in range(0, len(starts), step)):
+                items, windows = _collisions(size, _windows(words, chosen, bounds[text_of[chosen] + 1], size.window))
+                text, start = text_of[chosen[windows]], chosen[windows]
                 opens = is_run_start(items, text) | (np.diff(start, prepend=0) > size.window)
                 columns = (text[opens], items[opens], start[opens], start[np.roll(opens, -1)])
                 yield from zip(*(column.tolist() for column in columns))
 
-    def _pair_slots(self, words: np.ndarray) -> np.ndarray:
-        return ngram_hashes(words, 2).view(np.int64) & (len(self._is_known_pair) - 1)
+    def _slots(self, words: np.ndarray, n: int) -> np.ndarray:
+        return ngram_hashes(words, n).view(np.int64) & (len(self._is_known[n]) - 1)
 
 
 def least_edits(pattern: Sequence[int], text: Sequence[int]) -> int:
@@ -190,6 +186,20 @@ def least_edits(pattern: Sequence[int], text: Sequence[int]) -> int:
     return least
 
 
+def _screen(
+    size: _SizeClass, known_before: dict[int, np.ndarray], bounds: np.ndarray, text_of: np.ndarray
+) -> np.ndarray:
+    """The starts of the windows that have enough known n-grams, of every length, before the end of their text."""
+    needed = {n: size.window - n + 1 - n * size.n_edits for n in known_before}
+    # A first look at pairs ignores the ends of the texts, which lets it compare whole arrays.
+    pairs = np.pad(known_before[2], (0, size.window), mode="edge")
+    (starts,) = (pairs[size.window - 1 :][: len(text_of)] - pairs[: len(text_of)] >= needed[2]).nonzero()
+    for n, counts in known_before.items():
+        ends = np.maximum(np.minimum(starts + size.window, bounds[text_of[starts] + 1]) - n + 1, starts)
+        starts = starts[counts.take(ends, mode="clip") - counts.take(starts, mode="clip") >= needed[n]]
+    return starts
+
+
 def _collisions(size: _SizeClass, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of an item and a window that have a key in common, ascending."""
     keys = size.walks.keys(windows).ravel()
