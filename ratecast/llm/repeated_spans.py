@@ -85,7 +85,7 @@ def _shared_buckets(texts: DataFrame, window: int, bucket_limit: int) -> DataFra
 
 
 def _cut_segments(texts: DataFrame, window: int) -> DataFrame:
-    """Each text's distinct segments in shared buckets, with all the places in the text where they start."""
+    """Each text's distinct segments in shared buckets, with the places in the text where they start."""
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,11 @@ def _cut_segments(texts: DataFrame, window: int) -> DataFrame:
             is_shared = np.isin(found.bucket, batch["buckets"].flatten().to_numpy())
             raw, firsts, starts = data.tobytes(), bounds.tolist(), defaultdict(list)
             for text, start, end, anchor, bucket in zip(*(column[is_shared].tolist() for column in found)):
-                starts[text, bucket, raw[start:end], anchor - start].append(start - firsts[text])
+                places = starts[text, bucket, raw[start:end], anchor - start]
+                places.append(start - firsts[text])
+                # In periodic text, a copy between two that touch covers nothing more.
+                if len(places) > 2 and places[-1] - places[-3] <= end - start:
+                    del places[-2]
 
             crowded = set(batch["crowded"].flatten().to_pylist())
             names = list(zip(batch["doc_id"].to_pylist(), batch["text_hash"].to_pylist()))
@@ -187,7 +191,8 @@ def _covered(segments: pa.RecordBatch, window: int) -> np.ndarray:
 
 def _merge_spans(ranges: DataFrame) -> DataFrame:
     """Join each text's ranges where they touch. Ranges that ascend by start also ascend by end."""
-    placed = ranges.select("place.doc_id", "place.text_hash", "first", "end", F.explode("place.starts").alias("at"))
+    # Unpacking comes first, or every exploded row would carry a copy of all the starts.
+    placed = ranges.select("place.*", "first", "end").withColumn("at", F.explode("starts")).drop("starts")
     packed = placed.groupBy("doc_id", "text_hash").agg(
         F.expr("sort_array(collect_set(shiftleft(bigint(at + first), 32) + at + end)) AS packed")
     )

@@ -72,6 +72,11 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark):
     assert_like_brute_force(documents(spark, rows), rows, window=64, bucket_limit=5)
 
 
+def test_a_long_run_of_one_letter_takes_linear_work(spark):
+    removed = remove_repeated_spans(documents(spark, [(1, f"<{'a' * 1_000_000}>")]))
+    assert rows_of(removed, "spans", "kept") == [([(1, 1_000_001)], b"<>")]
+
+
 def test_a_window_shorter_than_an_anchor_is_refused(spark):
     with pytest.raises(ValueError, match="window"):
         remove_repeated_spans(documents(spark, []), 8)
