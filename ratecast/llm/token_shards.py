@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -114,6 +114,7 @@ def _created(location: str) -> Iterator[pa.NativeFile]:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a location as Hadoop writes it, with its scheme."""
     if location.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(location) if ":/" in location else (fs.LocalFileSystem(), os.path.abspath(location))
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))

@@ -61,7 +61,8 @@ class TokenStore:
         the end id alone. Rows that share an id are all stored, ordered by a hash of their text. Rows
         with a null id come last, and can be read but not looked up. Other columns are ignored.
         """
-        spark, folder = docs.sparkSession, folder.rstrip("/")
+        spark = docs.sparkSession
+        folder = Location(spark, folder).absolute()
         if Location(spark, folder).has(_MANIFEST):
             raise FileExistsError(f"{folder} already holds a token store")
         # A subfolder of its own keeps this write from touching the files of one that did not finish.
@@ -83,8 +84,9 @@ class TokenStore:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> TokenStore:
-        manifest = json.loads(Location(spark, folder).read_text(_MANIFEST))
-        return cls(folder.rstrip("/"), tuple(Shard(**line) for line in manifest["shards"]))
+        location = Location(spark, folder)
+        manifest = json.loads(location.read_text(_MANIFEST))
+        return cls(location.absolute(), tuple(Shard(**line) for line in manifest["shards"]))
 
     def find(self, key: int) -> list[np.ndarray]:
         """The ids of each document with this ``doc_id``; none if there is no such document. Needs no Spark job."""
