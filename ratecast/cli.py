@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from ratecast.plans import arima, backtests, cohorts, evaluation, experiments, features, forecasts, forests, series
 from ratecast.session import build_session
+from ratecast.sources.catalog import publish_table
 from ratecast.sources.store import StoredTable
 from ratecast.streaming import cohorts as cohort_streams
 from ratecast.streaming import series as series_streams
@@ -58,7 +59,8 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
     parser = _parser(jobs)
     given = vars(parser.parse_args(arguments))
     job = jobs[given.pop("job")]
-    source, config, n_shown, result_dir = (given.pop(name) for name in ("source", "config", "show", "result_dir"))
+    source, config, n_shown = (given.pop(name) for name in ("source", "config", "show"))
+    result_dir, result_table = given.pop("result_dir"), given.pop("result_table")
     try:
         keywords = job_keywords(job, {**read_config(config), **given})
     except (OSError, ValueError) as problem:
@@ -68,8 +70,11 @@ def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = N
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"ratecast {job.__name__}")
     result = job(spark, source, **keywords)
-    if result_dir:
-        result = StoredTable(spark, result_dir, job.__name__).replace(result)
+    if result_dir or result_table:
+        stored = StoredTable(spark, result_dir, job.__name__)
+        result = stored.replace(result)
+        if result_table:
+            publish_table(spark, result_table, stored.plain_path())
     result.show(n_shown, truncate=40)
 
 
@@ -100,6 +105,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--config", help="a TOML file of options; those on the command line win")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         command.add_argument("--result-dir", help="store the whole result in this folder, under the job's name")
+        command.add_argument("--result-table", help="store the whole result, and give it this name in the catalog")
         for option, kind, default in _options(job):
             is_list = typing.get_origin(kind) is tuple
             command.add_argument(

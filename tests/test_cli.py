@@ -41,6 +41,12 @@ def test_the_command_line_wins_over_the_file(spark, tmp_path):
     assert rows_of(StoredTable(spark, source, "zero_shot_forecast").read(), "ts", "mean") == [(day(2), 5)]
 
 
+def test_a_result_can_be_given_a_name_in_the_catalog(spark, tmp_path):
+    source = write_tables(tmp_path, daily_series=series_rows(1, [4, 6]))
+    cli.main(["zero_shot_forecast", source, "--horizon", "1", "--result-table", "tomorrow"])
+    assert rows_of(spark.table("tomorrow"), "ts", "mean") == [(day(2), 5)]
+
+
 def test_the_example_configuration_is_valid():
     options = cli.read_config(str(ROOT / "examples" / "experiment.toml"))
     settings = cli.job_keywords(cli.all_jobs()["forecast_experiment"], options)
