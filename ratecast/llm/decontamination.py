@@ -62,7 +62,7 @@ def _search(block: DataFrame, tolerance: EditTolerance) -> Column:
     index, item_ids = ItemIndex(items["text"].combine_chunks(), tolerance), items["item_id"].to_pylist()
 
     def search(texts: pa.Array) -> pa.Array:
-        found = (each for rows in text_slices(texts, 2**22) for each in index.search(texts[rows]))
+        found = (each for rows in text_slices(texts, 2**21) for each in index.search(texts[rows]))
         matches = [[(n_edits, item_ids[item]) for item, n_edits in each.items()] for each in found]
         return pa.array(matches, pa.list_(pa.struct({"n_edits": pa.int32(), "item_id": pa.int64()})))
 

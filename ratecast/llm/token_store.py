@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import accumulate
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from tokenizers import Tokenizer
 
 from ratecast.llm.arrays import bounds_of, text_batches
 from ratecast.llm.frames import decodable_text_of, doc_id
@@ -67,10 +67,11 @@ class TokenStore:
             raise FileExistsError(f"{folder} already holds a token store")
         # A subfolder of its own keeps this write from touching the files of one that did not finish.
         subfolder = f"shards-{uuid.uuid4().hex}"
-        definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+        # A worker loads a broadcast once. A tokenizer loaded for each task would leave its cache behind.
+        tokenizer = spark.sparkContext.broadcast(Tokenizer.from_file(tokenizer_file))
 
         def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, (keys, ids, offsets) in enumerate(_encode(batches, definition.value, end_id, shard_tokens)):
+            for number, (keys, ids, offsets) in enumerate(_encode(batches, tokenizer.value, end_id, shard_tokens)):
                 name = f"{subfolder}/{TaskContext.get().partitionId():07d}-{number:05d}"
                 write_shard(f"{folder}/{name}", keys, ids, offsets)
                 first_key, last_key = (int(keys[0]), int(keys[-1])) if len(keys) else (None, None)
@@ -140,20 +141,19 @@ def _in_key_order(docs: DataFrame, shard_tokens: int) -> DataFrame:
 
 
 def _encode(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int, shard_tokens: int
+    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, shard_tokens: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The keys, ids and offsets of one shard after the other."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, parts = None, []
+    encoder, parts = TextEncoder(tokenizer), []
 
     def shard() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         keys, ids, lengths = map(np.concatenate, zip(*parts))
         parts.clear()
         return keys, ids, bounds_of(lengths)
 
-    for batch in text_batches(batches, min(shard_tokens, 2**22)):
-        encoder = encoder or TextEncoder(definition)
+    for batch in text_batches(batches, min(shard_tokens, 2**21)):
         ids, bounds = encoder.encode(batch["text"])
         parts.append((batch["doc_id"].drop_null().to_numpy(), np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1))
         if sum(len(part[1]) for part in parts) >= shard_tokens:

@@ -24,8 +24,8 @@ class TextEncoder:
     there and each distinct piece is encoded once, which takes about a third of the time.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")

@@ -37,7 +37,7 @@ def test_the_hash_is_minimal_and_perfect(n_keys):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_pieces_gives_the_ids_of_the_whole_texts(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoder = TextEncoder(tokenizer.to_str())
+    encoder = TextEncoder(tokenizer)
 
     @settings(database=None, deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
