@@ -27,6 +27,9 @@ _LINKS = "node bigint, root bigint"
 # How many members of a large group are copied to all its blocks, to tie the blocks together.
 _ANCHORS = 12
 
+# A group with more blocks than this outside its main component is a crowd.
+_CROWD_BLOCKS = 4
+
 
 def connected_components(links: DataFrame, links_per_task: int = 2**20) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for all nodes but the roots themselves.
@@ -52,32 +55,52 @@ def connected_components(links: DataFrame, links_per_task: int = 2**20) -> DataF
     return settle(map_batches(links.coalesce(1), _contract, _LINKS))
 
 
-def connect_within_groups(members: DataFrame, payloads: DataFrame, test: LinkTest, scouted: str = "true") -> DataFrame:
+def with_roots(components: DataFrame) -> DataFrame:
+    """The result of ``connected_components``, with a row for each root as well."""
+    return components.union(components.select(F.col("root").alias("node"), "root").distinct())
+
+
+def connect_within_groups(
+    members: DataFrame,
+    payloads: DataFrame,
+    test: LinkTest,
+    scouted: str = "true",
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The components, as in ``connected_components``, of all links that ``test`` finds between members of a group.
 
     ``members`` has ``group``, ``node`` and an integer ``weight``, of which a block holds ``BLOCK_WEIGHT``.
     ``payloads`` has ``node`` and the columns that the test reads. Tasks return spanning trees, never pairs.
 
     A first pass cuts groups into blocks and connects each block by itself. A few anchors in all blocks
-    of a group join the bulk of its copies at linear cost. In the second pass, only the members outside
-    a group's main component meet every other block, so no link between components is missed.
+    of a group, among them any node that it is named after, join the bulk of its copies at linear cost.
+    In the second pass, only the members outside a group's main component meet every other block, so no
+    link between components is missed.
+
+    That is quadratic work in a crowd, where many members stay outside. ``link_crowds`` may take such
+    groups over: it gets each member's ``node``, ``root`` and ``main_root``, and returns links.
 
     Where groups overlap, the condition ``scouted`` picks some for the first pass. The others then add
     only links between the components found so far, instead of finding the same ones again.
     """
     scouts = members.where(scouted)
     totals = scouts.groupBy("group").agg(*named(n_members="count(*)", n_blocks=_blocks("sum(weight)")))
-    is_anchor = f"pmod(xxhash64(node, group), n_members) < {_ANCHORS}"
+    is_anchor = f"node = group OR pmod(xxhash64(node, group), n_members) < {_ANCHORS}"
     blocks = f"if({is_anchor}, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks)))"
     tiles = scouts.join(totals, "group").selectExpr("group", "node", "node AS root", f"explode({blocks}) AS tile")
     roots = connected_components(_spanning_trees(tiles, payloads, test))
 
     members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     unfinished = settle(_layouts(members).where(f"if(n_blocks = 1, NOT ({scouted}), stray_blocks > 0)"))
-    if unfinished.isEmpty():
-        return roots
-    tiles = _remaining_tiles(members.join(unfinished, "group"))
-    return connected_components(roots.union(_spanning_trees(tiles, payloads, test)))
+    is_crowd = F.col("stray_blocks") > _CROWD_BLOCKS if link_crowds else F.lit(False)
+    n_unfinished, n_crowds = unfinished.agg(F.count("*"), F.count_if(is_crowd)).first()
+    links = roots
+    if n_unfinished > n_crowds:
+        tiles = _remaining_tiles(members.join(unfinished.where(~is_crowd), "group"))
+        links = links.union(_spanning_trees(tiles, payloads, test))
+    if n_crowds:
+        links = links.union(link_crowds(members.join(unfinished.where(is_crowd), "group")))
+    return connected_components(links) if n_unfinished else roots
 
 
 def _blocks(weight: str) -> str:

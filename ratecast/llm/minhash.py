@@ -49,6 +49,10 @@ class Similarity:
     def max_distance(self) -> int:
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    def is_enough(self, n_shared: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes are linked by sharing this many shingles."""
+        return 100 * n_shared >= self.percent * (size + other_size - n_shared)
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as ascending 64-bit hashes, and the bounds of the sets.
 
@@ -90,7 +94,9 @@ class Similarity:
 
     def within_distance(self, signatures: np.ndarray) -> np.ndarray:
         """The square matrix of which signatures are within ``max_distance`` of each other."""
-        step = max(2**21 // signatures.size, 1)
-        blocks = (signatures[first : first + step, None] for first in range(0, len(signatures), step))
-        distances = [(rows != signatures).sum(axis=2, dtype=np.uint16) for rows in blocks]
+        # With the positions outermost, the differences add up as whole rows of bytes.
+        by_position, counter = np.ascontiguousarray(signatures.T), np.min_scalar_type(self.signature_length)
+        step = max(2**19 // signatures.size, 1)
+        blocks = (by_position[:, first : first + step, None] for first in range(0, len(signatures), step))
+        distances = [(rows != by_position[:, None]).view(np.uint8).sum(axis=0, dtype=counter) for rows in blocks]
         return np.concatenate(distances) <= self.max_distance

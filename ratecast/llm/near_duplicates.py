@@ -4,6 +4,9 @@
 2. Nodes are bucketed by their index keys. Those within the signature distance form neighbourhoods.
 3. Only nodes in a neighbourhood fetch their full sets, on which the links are confirmed.
 
+A bucket crowded with texts that are alike but not copies, such as pages around one long passage, becomes
+a neighbourhood as a whole. ``rare_shingles`` then splits it without comparing pairs or losing a link.
+
 ``minhash.Similarity`` has the thresholds and the guarantee of the index.
 """
 
@@ -20,9 +23,10 @@ from pyspark.sql import functions as F
 
 from ratecast.functions.expressions import named
 from ratecast.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, text_batches
-from ratecast.llm.components import BLOCK_WEIGHT, connect_within_groups
+from ratecast.llm.components import BLOCK_WEIGHT, connect_within_groups, with_roots
 from ratecast.llm.frames import doc_id, join_to_documents, settle, text_hash, text_of, unused_names
 from ratecast.llm.minhash import Similarity
+from ratecast.llm.rare_shingles import split_by_rare_shingles
 from ratecast.session import map_batches, task_count
 
 # A task compares at most two blocks at a time, each of about this many nodes, or fewer if their sets are large.
@@ -78,8 +82,8 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_nodes: int) ->
         .repartition(task_count(docs.sparkSession), "set_digest")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    neighbours = _with_roots(_neighbourhoods(nodes, similarity, block_nodes)).join(nodes, "node")
-    linked = _with_roots(_confirm(neighbours, texts, similarity, block_nodes)).join(nodes, "node")
+    neighbours = with_roots(_neighbourhoods(nodes, similarity, block_nodes)).join(nodes, "node")
+    linked = with_roots(_confirm(neighbours, texts, similarity, block_nodes)).join(nodes, "node")
     linked = settle(linked.select("root", "set_digest", "first_row"))
     leaders = linked.join(linked.groupBy("root").agg(F.min("first_row").alias("leader")), "root")
     leader_of_set = nodes.join(leaders.select("set_digest", "leader"), "set_digest", "left")
@@ -109,7 +113,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The components of the pairs whose signatures are within the distance."""
+    """Components that hold every pair whose signatures are within the distance."""
 
     def list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,6 +123,9 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_nodes: int)
     def by_signature(tile: pa.RecordBatch):
         return similarity.within_distance(_signatures(tile)), lambda member, candidates: candidates
 
+    def as_a_whole(crowds: DataFrame) -> DataFrame:
+        return crowds.where("root != main_root").select("root", "main_root")
+
     signatures = nodes.select("node", "signature")
     entries = map_batches(signatures, list_keys, "group bigint, node bigint")
     # Near copies share dozens of keys. Of buckets with the same members, one is enough.
@@ -131,7 +138,7 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity, block_nodes: int)
     )
     members = settle(entries.join(settle(buckets.select("group")).hint("shuffle_hash"), "group", "left_semi"))
     members = members.withColumn("weight", F.lit(BLOCK_WEIGHT // block_nodes))
-    return connect_within_groups(members, signatures, by_signature, _SCOUTED)
+    return connect_within_groups(members, signatures, by_signature, _SCOUTED, link_crowds=as_a_whole)
 
 
 def _confirm(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
@@ -144,7 +151,7 @@ def _confirm(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, bl
 
     def by_full_sets(tile: pa.RecordBatch):
         data, bounds = flat_bytes(tile["shingles"])
-        distinct, shingles = np.unique(data.view(np.uint64), return_inverse=True)
+        distinct, shingles, n_holders = np.unique(data.view(np.uint64), return_inverse=True, return_counts=True)
         firsts, sizes = bounds[:-1] // 8, np.diff(bounds) // 8
 
         def confirm(member: int, candidates: np.ndarray) -> np.ndarray:
@@ -152,9 +159,16 @@ def _confirm(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, bl
             is_own[shingles[firsts[member] :][: sizes[member]]] = True
             is_shared = is_own[shingles[ranges(firsts[candidates], sizes[candidates])]]
             shared = np.add.reduceat(is_shared, bounds_of(sizes[candidates])[:-1])
-            return candidates[100 * shared >= similarity.percent * (sizes[member] + sizes[candidates] - shared)]
+            return candidates[similarity.is_enough(shared, sizes[member], sizes[candidates])]
+
+        # A shingle that only one member has cannot be shared, which rules out most pairs that are merely alike.
+        sharable = np.add.reduceat(n_holders[shingles] > 1, firsts)
+        is_possible = similarity.is_enough(np.minimum.outer(sharable, sharable), sizes[:, None], sizes)
+        return is_possible & similarity.within_distance(_signatures(tile)), confirm
 
-        return similarity.within_distance(_signatures(tile)), confirm
+    def in_smaller_groups(crowds: DataFrame) -> DataFrame:
+        groups = split_by_rare_shingles(sets.join(crowds, "node", "left_semi"), similarity.percent)
+        return connect_within_groups(groups.select("group", "node", weight.alias("weight")), sets, by_full_sets)
 
     neighbours = settle(neighbours.select("root", "node", "n_shingles", "signature", "first_row.*"))
     wanted = neighbours.select("doc_id", "text_hash", "node", "signature")
@@ -162,11 +176,7 @@ def _confirm(neighbours: DataFrame, texts: DataFrame, similarity: Similarity, bl
     sets = settle(map_batches(fetched, shingle, "node bigint, signature binary, shingles binary").distinct())
     weight = F.greatest(F.lit(BLOCK_WEIGHT // block_nodes), F.least("n_shingles", F.lit(BLOCK_WEIGHT)))
     members = neighbours.select(F.col("root").alias("group"), "node", weight.alias("weight"))
-    return connect_within_groups(members, sets, by_full_sets)
-
-
-def _with_roots(components: DataFrame) -> DataFrame:
-    return components.union(components.select(F.col("root").alias("node"), "root").distinct())
+    return connect_within_groups(members, sets, by_full_sets, link_crowds=in_smaller_groups)
 
 
 def _signatures(rows: pa.RecordBatch) -> np.ndarray:

@@ -1,15 +1,17 @@
 """Near-duplicate groups agree with comparing all pairs, also where groups are large."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from ratecast.llm import jobs, jobs_sql
+from ratecast.llm import jobs, jobs_sql, near_duplicates
 from ratecast.llm.components import connected_components
 from ratecast.llm.minhash import Similarity
 from ratecast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ratecast.llm.rare_shingles import split_by_rare_shingles
 from ratecast.session import local_table
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm import brute_force
@@ -68,6 +70,36 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert rows_of(found) == brute_force.near_duplicate_groups(dict(enumerate(texts)))
 
 
+def test_a_crowd_around_one_passage_is_split_and_loses_no_link(spark, monkeypatch):
+    rng, passage, groups = random.Random(4), prose("passage", 100), []
+    texts = [f"{passage} {prose(n, rng.randint(20, 60))}" for n in range(300)]
+    texts += [reworded(text, rng.randint(1, 5), rng) for text in texts[:60]]
+
+    def recorded_split(sets, percent):
+        split = split_by_rare_shingles(sets, percent)
+        groups.extend(rows_of(split.groupBy("group").count(), "count"))
+        return split
+
+    monkeypatch.setattr(near_duplicates, "split_by_rare_shingles", recorded_split)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_nodes=8)
+    assert rows_of(found) == brute_force.near_duplicate_groups(dict(enumerate(texts)))
+    assert set(groups) == {(2,)}
+
+
+def test_splitting_by_rare_shingles_never_parts_similar_sets(spark):
+    rng = random.Random(5)
+    # Each family draws from eight shingles of its own and three common ones, so many pairs are at exactly 75%.
+    pools = [[*range(8 * family, 8 * family + 8), -1, -2, -3] for family in range(200)]
+    sets = [set(rng.sample(pool, rng.randint(1, 11))) for pool in pools for _ in range(6)]
+    rows = [(node, np.array(list(each), np.int64).tobytes()) for node, each in enumerate(sets)]
+    split = split_by_rare_shingles(local_table(spark, rows, "node bigint, shingles binary"), 75)
+    group_of = dict(rows_of(split, "node", "group"))
+    links = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 4 * len(x & y) >= 3 * len(x | y)]
+    assert len(links) > 200
+    assert all(group_of[a] == group_of[b] for a, b in links)
+    assert all(len(sets[group]) <= len(sets[node]) for node, group in group_of.items())
+
+
 def test_odd_rows_have_defined_groups(spark):
     long = prose("long", 200_000)
     cases = [
