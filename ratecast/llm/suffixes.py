@@ -56,7 +56,8 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.nd
     and each position points to the start of its bucket. Sorting a bucket by the pointers at a later
     offset then splits it as if that many more bytes had been compared. Every round reuses the pointers
     that the last one updated, so the depth doubles. A suffix leaves once it is alone in its bucket or
-    would run past the end of its segment.
+    would run past the end of its segment. Its pointer is still read after that, so pointers are places in
+    the whole suffix array, not among the suffixes that remain: a bucket is split within its own range.
     """
     if len(data) > MAX_SORTED_BYTES:
         raise ValueError(f"At most {MAX_SORTED_BYTES} bytes can be sorted at once")
@@ -73,7 +74,8 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.nd
         has_company = ~(opens_bucket & np.append(opens_bucket[1:], True))
         if depth == window:
             return suffixes[has_company]
-        buckets = np.maximum.accumulate(np.arange(len(keys)) * opens_bucket)
+        parents = pointers[suffixes]
+        buckets = parents + _run_firsts(opens_bucket) - _run_firsts(is_run_start(parents))
         pointers[suffixes] = buckets
         offset = min(depth, window - depth)
         depth += offset
@@ -82,6 +84,11 @@ def repeated_windows(data: np.ndarray, bounds: np.ndarray, window: int) -> np.nd
         keys = buckets[stays] << _POSITION_BITS | pointers[suffixes + offset]
 
 
+def _run_firsts(opens_run: np.ndarray) -> np.ndarray:
+    """For each row, the first row of its run."""
+    return np.maximum.accumulate(np.arange(len(opens_run)) * opens_run)
+
+
 def _anchor_runs(data: np.ndarray, first: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For one stripe of windows, small enough for the cache: where the anchor changes, to what, and its hash."""
     hashes = scramble(_overlapping_words(data[first : first + _STRIPE + window - 1], "<u8").copy())

@@ -65,6 +65,15 @@ def test_odd_rows_and_borderline_lengths(spark):
     assert_like_brute_force(with_clashing_columns(documents(spark, rows)), rows)
 
 
+def test_windows_that_differ_in_one_byte_are_not_repeats(spark):
+    rng, texts = random.Random(2), []
+    for _ in range(5):
+        letters = "".join(rng.choices("abcdefghij", k=260))
+        texts += [f"{letters[:at]}{rng.choice('XYZ')}{letters[at + 1 :]}" for at in rng.choices(range(260), k=6)]
+    rows = list(enumerate(texts))
+    assert_like_brute_force(documents(spark, rows), rows)
+
+
 def test_crowded_buckets_are_split_without_changing_the_result(spark):
     passage, line = prose("passage", 20), prose("line", 7)
     texts = [f"{prose(n % 50, 4)} {passage} {prose(n, 6)} {line} {prose(-n, 8)}" for n in range(60)]
