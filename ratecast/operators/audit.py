@@ -1,7 +1,7 @@
 """Quality checks of the raw experiment tables, as rows of ``table_name``, ``check_name``, ``n_found``.
 
-Each table is read once. Tables that refer to each other are stacked and grouped by their common
-key, which finds unmatched keys without a join.
+Tables that refer to each other are stacked and grouped by their common key, which finds repeated
+rows and unmatched keys in one shuffle, without a join.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ratecast.functions.expressions import named, not_null
+from ratecast.operators.grouping import summarize_by_key
 
 _KEY_COLUMNS = ("trip_id", "user_id", "trip_date", "experiment_date")
 
@@ -42,7 +43,7 @@ def audit_assignments(assignments: DataFrame, eligible: DataFrame) -> DataFrame:
 def _audit(
     tables: dict[str, DataFrame], key: list[str], conflict: str, key_checks: dict[tuple[str, str], str]
 ) -> DataFrame:
-    first, second = (_distinct_rows(name, table) for name, table in tables.items())
+    first, second = (_tagged(name, table) for name, table in tables.items())
     row_checks = {"rows": "copies", "repeated_rows": "copies - 1", "null_keys": "if(has_keys, 0, copies)"}
     per_key = {
         f"{name}_{check}": f"sum(if(table_name = '{name}', {amount}, 0))"
@@ -55,15 +56,18 @@ def _audit(
         f"struct('{name}' AS table_name, '{check}' AS check_name, {total} AS n_found)"
         for (name, check), total in totals.items()
     )
+
+    def check_keys(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy(rows.columns).agg(*named(copies="count(*)"))
+        return distinct.groupBy(key).agg(*named(has_conflict=conflict, **per_key))
+
     return (
-        first.unionByName(second, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(*named(has_conflict=conflict, **per_key))
+        summarize_by_key(first.unionByName(second, allowMissingColumns=True), key, check_keys)
         .selectExpr(f"array({findings}) AS findings")
         .selectExpr("inline(findings)")
     )
 
 
-def _distinct_rows(name: str, table: DataFrame) -> DataFrame:
+def _tagged(name: str, table: DataFrame) -> DataFrame:
     keys = [column for column in _KEY_COLUMNS if column in table.columns]
-    return table.groupBy(table.columns).agg(*named(copies="count(*)", table_name=f"'{name}'", has_keys=not_null(*keys)))
+    return table.select("*", *named(table_name=f"'{name}'", has_keys=not_null(*keys)))
