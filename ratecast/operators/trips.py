@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ratecast.functions.calendar import HOUR
 from ratecast.functions.counting import distinct_sketch
 from ratecast.functions.expressions import named, not_null
+from ratecast.operators.grouping import deal, summarize_by_key
 from ratecast.operators.joins import HotKeys, lookup_join
 from ratecast.operators.series import fill_periods
 from ratecast.settings import CohortSettings
@@ -118,14 +119,19 @@ def hourly_counts(trips: DataFrame, test_trips: DataFrame, cohort: CohortSetting
         f"""market_id IS NOT NULL
         AND started_at >= TIMESTAMP_NTZ '{cohort.first_day}'
         AND started_at < TIMESTAMP_NTZ '{cohort.last_day}' + INTERVAL 1 DAY"""
-    )
-    busy_hours = (
-        real_trips(started, test_trips)
-        .groupBy("market_id", *named(period=HOUR.period("started_at")))
-        .agg(*named(trips="count(DISTINCT trip_id)", riders="count(DISTINCT user_id)"))
-    )
+    ).select("trip_id", "user_id", "market_id", *named(period=HOUR.period("started_at")))
+    key = ["market_id", "period"]
+
+    def count_ids(rows: DataFrame) -> DataFrame:
+        # Two distinct counts in one aggregation would shuffle the rows twice more.
+        ids = rows.selectExpr(*key, "stack(2, trip_id, NULL, NULL, user_id) AS (trip_id, user_id)")
+        return ids.distinct().groupBy(key).agg(*named(trips="count(trip_id)", riders="count(user_id)"))
+
+    busy_hours = summarize_by_key(real_trips(started, test_trips), key, count_ids, profile=started)
+    n_markets = started.selectExpr("approx_count_distinct(market_id)").first()[0]
+    n_hours = ((cohort.last_day - cohort.first_day).days + 1) * HOUR.season
     trip_count = "if(age = 0, trips, 0)"
-    return fill_periods(busy_hours, ["market_id"]).select(
+    return fill_periods(deal(busy_hours, ["market_id"], n_markets * n_hours), ["market_id"]).select(
         "market_id",
         *named(
             hour_start=HOUR.start("period"),
